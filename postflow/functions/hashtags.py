@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -16,7 +18,7 @@ def entity_tags(entities="hashtag_entities") -> Column:
     """Entity texts in list order, case and repeats kept, NULL or '' dropped; [] for NULL."""
     texts = F.transform(_col(entities), lambda e: e["text"])
     kept = F.filter(texts, lambda t: t.isNotNull() & (t != F.lit("")))
-    return F.coalesce(kept, _EMPTY)
+    return F.coalesce(kept, _empty())
 
 
 def lower_tags(entities="hashtag_entities") -> Column:
@@ -33,4 +35,4 @@ def pack_tags(tags) -> Column:
 
 def unpack_tags(packed) -> Column:
     """Split at '|' and drop empty items: 'a|b|' and '|a||b' both give [a, b]."""
-    return F.coalesce(F.array_remove(F.split(_col(packed), r"\|"), ""), _EMPTY)
+    return F.coalesce(F.array_remove(F.split(_col(packed), r"\|"), ""), _empty())

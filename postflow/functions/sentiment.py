@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from postflow.functions.text import tokens as text_tokens
 from postflow.schema import SENTIMENT_LABELS
 
-_LABELS = F.array(*[F.lit(x) for x in SENTIMENT_LABELS])
+
+def _labels() -> Column:
+    return F.array(*[F.lit(x) for x in SENTIMENT_LABELS])
 
 
 def weight_map(pairs) -> Column:
@@ -38,7 +40,7 @@ def token_score(token_array: Column, weights: Column) -> Column:
 
 def label_of(score: Column) -> Column:
     """Class name of a clamped score -2..2."""
-    return F.element_at(_LABELS, (score + 3).cast("int"))
+    return F.element_at(_labels(), (score + 3).cast("int"))
 
 
 def sentence_label(sentence: Column, weights: Column) -> Column:

@@ -39,7 +39,11 @@ def normal_form(c) -> Column:
 
 
 def shingles(token_array: Column, width: int = 3) -> Column:
-    """Distinct runs of ``width`` consecutive tokens, joined by a space."""
+    """Distinct runs of ``width`` consecutive tokens, joined by a space.
+
+    Pass a column reference, not an expression: the array is read inside a
+    lambda, where Spark would re-evaluate an expression for every element.
+    """
     n = F.size(token_array)
     starts = F.sequence(F.lit(1), F.greatest(n - (width - 1), F.lit(1)))
     runs = F.transform(starts, lambda i: F.array_join(F.slice(token_array, i, width), " "))

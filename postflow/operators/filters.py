@@ -43,8 +43,12 @@ def matches_phrases(token_col: Column, phrases: Iterable[str]) -> Column:
 
 
 def filter_keywords(df: DataFrame, phrases: Iterable[str] = DEFAULT_PHRASES, col: str = "text") -> DataFrame:
-    """Keep rows whose text matches any tracked phrase (whole tokens, any order, any case)."""
-    return df.filter(matches_phrases(tokens(col), list(phrases)))
+    """Keep rows whose text matches any tracked phrase (whole tokens, any order, any case).
+
+    Tokens are computed once into a column, then tested against every phrase.
+    """
+    keep = matches_phrases(F.col("__tokens"), list(phrases))
+    return df.withColumn("__tokens", tokens(col)).filter(keep).drop("__tokens")
 
 
 def filter_has_hashtags(df: DataFrame, col: str = "hashtags") -> DataFrame:

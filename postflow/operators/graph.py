@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.session import checkpoint_root
+from postflow.session import checkpoint_root, reliable_checkpoint
 
 
 def undirected(edges: DataFrame, weight: str | None = None) -> DataFrame:
@@ -30,12 +30,12 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    adj = undirected(edges.select("src", "dst")).checkpoint(eager=True)
-    labels = adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    adj = reliable_checkpoint(undirected(edges.select("src", "dst")))
+    labels = reliable_checkpoint(adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for i in range(max_iterations):
         offers = adj.join(labels, adj["src"] == labels["node"]).select(F.col("dst").alias("node"), F.col("label"))
         new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
+        new = reliable_checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
         changed = new.join(labels.withColumnRenamed("label", "__old"), "node").where(F.col("label") != F.col("__old")).limit(1).count()
         labels = new
         if changed == 0:
@@ -61,11 +61,11 @@ def pagerank(
     checkpoint_root(spark)
     adj = undirected(edges, "weight")
     out_w = adj.groupBy("src").agg(F.sum("weight").alias("__total"))
-    trans = adj.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("__total")).alias("p")).checkpoint(eager=True)
-    nodes = trans.select(F.col("src").alias("node")).distinct().checkpoint(eager=True)
+    trans = reliable_checkpoint(adj.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("__total")).alias("p")))
+    nodes = reliable_checkpoint(trans.select(F.col("src").alias("node")).distinct())
     n = nodes.count()
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    ranks = reliable_checkpoint(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     done = 0
     while done < max_iterations:
         new = ranks
@@ -77,7 +77,7 @@ def pagerank(
                 "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("__s"), F.lit(0.0))).alias("rank")
             )
             done += 1
-        new = new.checkpoint(eager=True)
+        new = reliable_checkpoint(new)
         delta = new.join(ranks.withColumnRenamed("rank", "__old"), "node").agg(
             F.max(F.abs(F.col("rank") - F.col("__old")) / F.col("rank")).alias("d")
         ).first()["d"]
@@ -96,8 +96,8 @@ def label_propagation(edges: DataFrame, max_iterations: int = 20) -> DataFrame:
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    adj = undirected(edges, "weight").checkpoint(eager=True)
-    labels = adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    adj = reliable_checkpoint(undirected(edges, "weight"))
+    labels = reliable_checkpoint(adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_iterations):
         votes = (
             adj.join(labels, adj["src"] == labels["node"])
@@ -108,9 +108,9 @@ def label_propagation(edges: DataFrame, max_iterations: int = 20) -> DataFrame:
         choice = votes.join(top, "node").where(F.col("w") == F.col("__w")).groupBy("node").agg(
             F.min("label").alias("label")
         )
-        new = labels.select("node").join(choice, "node", "left").select(
+        new = reliable_checkpoint(labels.select("node").join(choice, "node", "left").select(
             "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
-        ).checkpoint(eager=True)
+        ))
         changed = new.join(labels.withColumnRenamed("label", "__old"), "node").where(F.col("label") != F.col("__old")).limit(1).count()
         labels = new
         if changed == 0:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions import timeparts as tp
 from postflow.functions.hashtags import pack_tags, unpack_tags
-from postflow.session import checkpoint_root
+from postflow.session import checkpoint_root, reliable_checkpoint
 from postflow.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, PARSED_COLUMNS, PARSED_SCHEMA
 
 JSON_OPTIONS = {
@@ -199,11 +199,10 @@ def sequence_keys(ids: DataFrame, partitions: int | None = None) -> DataFrame:
     spark = ids.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
+    ordered = reliable_checkpoint(
         ids.select("post_id").where(F.col("post_id").isNotNull()).distinct()
         .repartitionByRange(n, "post_id").sortWithinPartitions("post_id")
         .select("post_id", F.monotonically_increasing_id().alias("__mid"))
-        .checkpoint(eager=True)
     )
     local = ordered.select(
         "post_id",

@@ -19,7 +19,7 @@ from postflow.operators.snapshots import latest_rows
 from postflow.plans import common
 from postflow.plans.labels import majority, votes
 from postflow.schema import SENTIMENT_LABELS
-from postflow.session import checkpoint_root, run_dir
+from postflow.session import checkpoint_root, reliable_checkpoint, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,10 @@ def near_duplicates(latest: DataFrame, threshold: float = 0.8) -> DataFrame:
     Pairs whose texts have the same normal form are not reported.
     """
     ids = latest.select(
-        F.col("id").alias("post_id"), normal_form("text").alias("norm"), shingles(tokens("text")).alias("sh")
-    ).where(F.size("sh") > 0).select("post_id", "norm", F.array_sort("sh").alias("shingles"))
+        F.col("id").alias("post_id"), normal_form("text").alias("norm"), tokens("text").alias("__tok")
+    ).select("post_id", "norm", shingles(F.col("__tok")).alias("sh")).where(F.size("sh") > 0).select("post_id", "norm", F.array_sort("sh").alias("shingles"))
     # Used six times below: saved once with a reliable checkpoint instead of recomputed.
-    ids = ids.withColumn("doc", F.xxhash64("shingles")).checkpoint(eager=True)
+    ids = reliable_checkpoint(ids.withColumn("doc", F.xxhash64("shingles")))
     docs = ids.groupBy("doc").agg(F.first("shingles").alias("shingles"))
     forms = ids.select("doc", "norm").distinct()
 

@@ -23,7 +23,7 @@ from postflow.operators.sentiment import Lexicon
 from postflow.plans import common
 from postflow.plans.topic import ingested_rows
 from postflow.schema import LEGACY_COLUMNS, PARSED_COLUMNS, PARSED_SCHEMA, STORED_SCHEMA
-from postflow.session import run_dir, unique_name
+from postflow.session import reliable_checkpoint, run_dir, unique_name
 from postflow.sources import streams, tables
 
 
@@ -243,7 +243,7 @@ def migrate_job(legacy: DataFrame, table: str, table_path: str, quarantine_path:
     read the same rows without scanning the legacy table twice.
     """
     spark = legacy.sparkSession
-    rows = migrate_legacy(legacy).checkpoint(eager=True)
+    rows = reliable_checkpoint(migrate_legacy(legacy))
     good = rows.where(F.col("_corrupt_record").isNull())
     bad = rows.where(F.col("_corrupt_record").isNotNull())
     tables.declare_table(spark, table, PARSED_SCHEMA, table_path)

@@ -72,3 +72,19 @@ def bounded_rows(df: DataFrame, limit: int = INLINE_ROW_LIMIT):
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Save ``df`` to the checkpoint folder and return a DataFrame reading it back.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the files.  The result
+    survives lost executors and has no lineage before the checkpoint.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
