@@ -16,11 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _seeded_hash(seed: int):
+    # One-argument function: ``transform`` passes the element index to two-argument lambdas.
+    def h(s: Column) -> Column:
+        return F.xxhash64(s, F.lit(seed))
+
+    return h
+
+
 def minhashes(shingle_set: Column, n: int) -> Column:
     """``n`` MinHash values of a string set, one seeded 64-bit hash per position."""
-    return F.array(*[
-        F.array_min(F.transform(shingle_set, lambda s, seed=i: F.xxhash64(s, F.lit(seed)))) for i in range(n)
-    ])
+    return F.array(*[F.array_min(F.transform(shingle_set, _seeded_hash(i))) for i in range(n)])
 
 
 def band_keys(signature: Column, bands: int, rows: int) -> Column:
