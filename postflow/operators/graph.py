@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-8,
+    tol: float = 1e-6,
     max_iterations: int = 300,
     block: int = 10,
 ) -> DataFrame:
