@@ -189,20 +189,16 @@ def trending_hashtag_alerts(
 ) -> DataFrame:
     """(hour, hashtag) whose distinct posts reach ``min_posts`` and ``factor`` x the previous hour.
 
-    The previous hour is found by an equi-join on (hashtag, hour - 1h) instead of
-    a per-tag window, so a hot tag's hours are not sorted in one task.
+    The window runs over the hourly counts, so a hashtag's partition holds at
+    most one row per hour of the period, however many posts carry it.
     """
     counts = counts_by_hour(_posts(spark, data_dir))
-    prev = counts.select(
-        F.col("hashtag").alias("__t"),
-        (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("__h"),
-        F.col("posts").alias("prev_posts"),
-    )
-    joined = counts.join(prev, (F.col("hashtag") == F.col("__t")) & (F.col("hour") == F.col("__h")), "left")
-    prev_posts = F.coalesce(F.col("prev_posts"), F.lit(0)).cast("long")
-    return joined.filter((F.col("posts") >= min_posts) & (F.col("posts") >= F.lit(factor) * prev_posts)).select(
-        "hour", "hashtag", "posts", prev_posts.alias("prev_posts")
-    )
+    w = Window.partitionBy("hashtag").orderBy("hour")
+    prev_hour, prev_count = F.lag("hour").over(w), F.lag("posts").over(w)
+    adjacent = prev_hour == F.col("hour") - F.expr("INTERVAL 1 HOUR")
+    prev_posts = F.when(adjacent, prev_count).otherwise(F.lit(0)).cast("long")
+    out = counts.select("hour", "hashtag", "posts", prev_posts.alias("prev_posts"))
+    return out.where((F.col("posts") >= min_posts) & (F.col("posts") >= F.lit(factor) * F.col("prev_posts")))
 
 
 def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from postflow.operators.sentiment import Lexicon
 from postflow.plans import common
 from postflow.plans.topic import ingested_rows
 from postflow.schema import LEGACY_COLUMNS, PARSED_COLUMNS, PARSED_SCHEMA, STORED_SCHEMA
-from postflow.session import reliable_checkpoint, run_dir, unique_name
+from postflow.session import run_dir, unique_name
 from postflow.sources import streams, tables
 
 
@@ -236,28 +236,27 @@ def migrate_legacy(legacy: DataFrame) -> DataFrame:
     )
 
 
-def migrate_job(legacy: DataFrame, table: str, table_path: str, quarantine_path: str) -> None:
-    """Write converted rows to the posts table and unconvertible rows to a quarantine folder.
+def migrate_job(legacy: DataFrame, table: str, base_path: str) -> tuple[str, str]:
+    """Convert the legacy table in one pass, writing converted and quarantined rows side by side.
 
-    The conversion is materialised once (reliable checkpoint) so both writes
-    read the same rows without scanning the legacy table twice.
+    Rows land under ``<base>/quarantined=false`` and ``<base>/quarantined=true``;
+    the posts table is declared over the first folder, and the second is the
+    quarantine folder.  Returns both paths.
     """
     spark = legacy.sparkSession
-    rows = reliable_checkpoint(migrate_legacy(legacy))
-    good = rows.where(F.col("_corrupt_record").isNull())
-    bad = rows.where(F.col("_corrupt_record").isNotNull())
-    tables.declare_table(spark, table, PARSED_SCHEMA, table_path)
-    tables.table_overwrite(good, table)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    rows = migrate_legacy(legacy).withColumn("quarantined", F.col("_corrupt_record").isNotNull())
+    rows.write.mode("overwrite").partitionBy("quarantined").parquet(base_path)
+    good, bad = f"{base_path}/quarantined=false", f"{base_path}/quarantined=true"
+    for path in (good, bad):
+        spark.createDataFrame([], PARSED_SCHEMA).write.mode("append").parquet(path)
+    tables.declare_table(spark, table, PARSED_SCHEMA, good)
+    return good, bad
 
 
 def migrate_legacy_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the old posts table; return the converted rows and the quarantined ones."""
-    from postflow.session import checkpoint_root
-
-    checkpoint_root(spark)
     base = run_dir(spark, "migrate_legacy")
     name = unique_name("migrated_posts")
-    migrate_job(common.legacy_posts(spark, data_dir), name, f"{base}/posts", f"{base}/quarantine")
-    quarantined = spark.read.schema(PARSED_SCHEMA).parquet(f"{base}/quarantine")
+    _, bad = migrate_job(common.legacy_posts(spark, data_dir), name, f"{base}/rows")
+    quarantined = spark.read.schema(PARSED_SCHEMA).parquet(bad)
     return spark.table(name).select(*PARSED_COLUMNS).unionByName(quarantined.select(*PARSED_COLUMNS))
