@@ -48,7 +48,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-6,
     max_iterations: int = 300,
-    block: int = 10,
+    block: int = 5,
 ) -> DataFrame:
     """Weighted PageRank over undirected weighted edges ``(src, dst, weight)``; ranks sum to 1.
 
@@ -70,11 +70,9 @@ def pagerank(
     while done < max_iterations:
         new = ranks
         for _ in range(min(block, max_iterations - done)):
-            contrib = trans.join(new, trans["src"] == new["node"]).groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("p")).alias("__s")
-            )
-            new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("__s"), F.lit(0.0))).alias("rank")
+            # Links are undirected, so every node receives from its neighbours: no outer join needed.
+            new = trans.join(new, trans["src"] == new["node"]).groupBy(F.col("dst").alias("node")).agg(
+                (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank")
             )
             done += 1
         new = reliable_checkpoint(new)

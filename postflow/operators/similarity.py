@@ -1,7 +1,7 @@
 """Near-duplicate texts by MinHash with banded locality-sensitive hashing.
 
 Each document is its set of word 3-shingles.  ``bands * rows`` MinHash values
-are computed inside each row; documents sharing all ``rows`` values of some
+are computed per document; documents sharing all ``rows`` values of some
 band become candidates, and candidates are kept only when their exact Jaccard
 similarity reaches the threshold.  With 5 bands of 4 rows a pair at
 similarity 0.9 becomes a candidate with probability 0.995, one at 0.3 with
@@ -16,17 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _seeded_hash(seed: int):
-    # One-argument function: ``transform`` passes the element index to two-argument lambdas.
-    def h(s: Column) -> Column:
-        return F.xxhash64(s, F.lit(seed))
+def signatures(docs: DataFrame, n: int) -> DataFrame:
+    """``(doc, sig)``: ``n`` MinHash values of each document's shingle set.
 
-    return h
-
-
-def minhashes(shingle_set: Column, n: int) -> Column:
-    """``n`` MinHash values of a string set, one seeded 64-bit hash per position."""
-    return F.array(*[F.array_min(F.transform(shingle_set, _seeded_hash(i))) for i in range(n)])
+    Shingles are exploded and each value is ``min(xxhash64(shingle, seed))``
+    over the document, in one generated-code hash aggregation; the exploded
+    rows of a document sit in one partition, so the map-side partial
+    aggregate already reduces them to one row per document before the shuffle.
+    """
+    rows = docs.select("doc", F.explode("shingles").alias("__s"))
+    mins = [F.min(F.xxhash64(F.col("__s"), F.lit(i))).alias(f"__h{i}") for i in range(n)]
+    return rows.groupBy("doc").agg(*mins).select("doc", F.array(*[F.col(f"__h{i}") for i in range(n)]).alias("sig"))
 
 
 def band_keys(signature: Column, bands: int, rows: int) -> Column:
@@ -43,8 +43,8 @@ def jaccard(a: Column, b: Column) -> Column:
 
 def similar_documents(docs: DataFrame, threshold: float, bands: int = 5, rows: int = 4) -> DataFrame:
     """Pairs ``(doc_a < doc_b, similarity)`` of documents ``(doc, shingles)`` at or above ``threshold``."""
-    sig = docs.select("doc", "shingles", minhashes(F.col("shingles"), bands * rows).alias("__sig"))
-    keyed = sig.select("doc", F.explode(band_keys(F.col("__sig"), bands, rows)).alias("k")).select(
+    sig = signatures(docs, bands * rows)
+    keyed = sig.select("doc", F.explode(band_keys(F.col("sig"), bands, rows)).alias("k")).select(
         "doc", "k.band", "k.bucket"
     )
     a, b = keyed.alias("a"), keyed.alias("b")

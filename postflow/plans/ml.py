@@ -31,9 +31,13 @@ def near_duplicates(latest: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Pairs whose texts have the same normal form are not reported.
     """
-    ids = latest.select(
+    # Filter on the token count, not on the shingles: a filter on the shingle
+    # array would be pushed below the projection with the tokenizer inlined
+    # into the shingle lambda, re-running it once per shingle.
+    toks = latest.select(
         F.col("id").alias("post_id"), normal_form("text").alias("norm"), tokens("text").alias("__tok")
-    ).select("post_id", "norm", shingles(F.col("__tok")).alias("sh")).where(F.size("sh") > 0).select("post_id", "norm", F.array_sort("sh").alias("shingles"))
+    ).where(F.size("__tok") >= 3)
+    ids = toks.select("post_id", "norm", F.array_sort(shingles(F.col("__tok"))).alias("shingles"))
     # Used six times below: saved once with a reliable checkpoint instead of recomputed.
     ids = reliable_checkpoint(ids.withColumn("doc", F.xxhash64("shingles")))
     docs = ids.groupBy("doc").agg(F.first("shingles").alias("shingles"))
