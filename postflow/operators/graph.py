@@ -85,7 +85,7 @@ def pagerank(
     return ranks
 
 
-def label_propagation(edges: DataFrame, max_iterations: int = 20) -> DataFrame:
+def label_propagation(edges: DataFrame, max_iterations: int = 10) -> DataFrame:
     """Weighted label propagation communities: ``(node, community)``.
 
     Each node starts in its own community and repeatedly adopts the community

@@ -162,13 +162,17 @@ def predict_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- topics
 
 def topic_clusters(latest: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
-    """K-means over L2-normalised TF-IDF vectors of each post's tokens."""
+    """K-means over L2-normalised TF-IDF vectors of each post's tokens.
+
+    Tokens are hashed into 32,768 features, so each broadcast set of centres
+    stays small however large the vocabulary grows.
+    """
     docs = latest.select(F.col("id").alias("post_id"), tokens("text").alias("tokens")).where(F.size("tokens") > 0)
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 15),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         Normalizer(inputCol="tfidf", outputCol="features"),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=30),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=15, initSteps=2),
     ])
     model = pipeline.fit(docs)
     return model.transform(docs).select("post_id", F.col("topic").cast("int"))

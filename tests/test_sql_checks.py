@@ -65,3 +65,23 @@ def test_latest_rows_on_ties(spark):
     got = latest_rows(posts)
     assert got.count() == posts.select("id").distinct().count()
     assert got.subtract(tied).count() == 0
+
+
+ZONE_SENSITIVE = [
+    "hashtag_counts_by_hour", "top_hashtags_daily", "build_hashtag_table", "enrich_posts_delimited",
+    "ingest_topic_stream", "land_posts_table", "json_message_round_trip", "account_cohort_activity",
+    "message_delay_by_hour", "migrate_legacy_posts", "stream_user_sessions", "feed_health_by_hour",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(_job(name)(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    want = duck_rows(duck(folder), (SQL_DIR / f"{name}.sql").read_text())
+    assert got == want, diff(got, want)
