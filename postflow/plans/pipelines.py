@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.hashtags import unpack_tags
+from postflow.functions.hashtags import pack_tags, unpack_tags
 from postflow.functions.timeparts import parse_stripped_time
 from postflow.operators.enrich import enrich_posts
 from postflow.operators.filters import DEFAULT_PHRASES, filter_keywords
@@ -129,6 +129,23 @@ def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select(*PARSED_COLUMNS)
 
 
+def pipeline_ingest(messages: DataFrame, wire: str = "delimited") -> DataFrame:
+    """Messages to typed enriched rows with ``_corrupt_record``; NULL values are skipped.
+
+    ``wire`` is the message format: the legacy ``delimited`` layout (the topic
+    as the old producer wrote it) or ``json``.
+    """
+    if wire == "delimited":
+        return ingested_rows(messages)
+    decoded = messages.select(F.col("value").cast("string").alias("value")).where(F.col("value").isNotNull())
+    return parse_json(decoded).select(*PARSED_COLUMNS)
+
+
+def csv_layout(df: DataFrame) -> DataFrame:
+    """Rows ready for a CSV sink: the hashtag array packed as 'a|b|' text (CSV has no arrays)."""
+    return df.withColumn("hashtags", pack_tags("hashtags")) if "hashtags" in df.columns else df
+
+
 # ------------------------------------------------------------- land posts
 
 def land_job(
@@ -168,6 +185,24 @@ def land_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, f"{base}/posts")
 
 
+# --------------------------------------------------------- hashtag table
+
+def pipeline_hashtags(spark: SparkSession, source: str, target: str, target_path: str, mode: str = "overwrite") -> DataFrame:
+    """Build the hashtag table ``target`` from the enriched posts table ``source`` in one scan.
+
+    Reads only ``post_hour`` and ``hashtags`` (packed text is unpacked), writes
+    one row per tag by column name; ``overwrite`` is idempotent and ``append``
+    adds the rows again.
+    """
+    from postflow.operators.hashtags import explode_hashtags
+    from postflow.plans.hashtags import write_hashtag_table
+
+    rows = tables.table_scan(spark, source, ["post_hour", "hashtags"])
+    if rows.schema["hashtags"].dataType.typeName() != "array":
+        rows = rows.withColumn("hashtags", unpack_tags("hashtags"))
+    return write_hashtag_table(explode_hashtags(rows), target, target_path, mode)
+
+
 # ------------------------------------------------------------------- keys
 
 def sequence_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -184,3 +184,30 @@ def test_phrase_table_matches(spark):
     )
     got = sorted(tuple(r) for r in phrase_table_matches(posts, phrases).collect())
     assert got == [(1, 3, "ml"), (2, 1, "ai"), (2, 2, "ai")]
+
+
+def test_sentence_labels_inline_and_joined(spark):
+    from postflow.operators.text import sentence_labels
+
+    df = _texts(spark, ["I love AI. It is bad.", None, "plain"])
+    small = Lexicon.from_pairs(spark, TEST_LEXICON)
+    big = Lexicon(spark.createDataFrame(TEST_LEXICON, "word string, weight int"), limit=1)
+    for lex in (small, big):
+        got = {r.id: r.sentence_labels for r in sentence_labels(df, lex).collect()}
+        assert got == {0: ["Very positive", "Negative"], 1: [], 2: ["Neutral"]}
+
+
+def test_pipeline_hashtags_from_enriched_table(spark, tmp_path):
+    import uuid
+
+    from postflow.plans.pipelines import pipeline_hashtags
+    from postflow.sources import tables
+
+    source, target = f"s_{uuid.uuid4().hex[:8]}", f"h_{uuid.uuid4().hex[:8]}"
+    lex = Lexicon.from_pairs(spark, TEST_LEXICON)
+    tables.table_posts(spark, source, str(tmp_path / "posts"))
+    tables.table_append(enrich.enrich_posts(_post(spark), lex, with_date=True), source)
+    spark.catalog.refreshTable(source)
+    for _ in range(2):
+        out = pipeline_hashtags(spark, source, target, str(tmp_path / "tags"))
+    assert sorted((r.post_hour, r.hashtag) for r in out.collect()) == [(9, "AI"), (9, "data")]
