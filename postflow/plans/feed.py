@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.functions import timeparts as tp
 from postflow.operators import snapshots as snap
 from postflow.plans import common
 from postflow.schema import POST_COLUMNS, POST_SCHEMA
-from postflow.session import run_dir, unique_name
+from postflow.session import reliable_checkpoint, run_dir, unique_name
 from postflow.sources import tables
 
 
@@ -64,35 +65,60 @@ def apply_geo_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
 class PostsTable:
     """A posts table kept current by merges: one latest row per id, deleted ids kept out.
 
-    State is two folders per version: the rows and the *tombstones* (ids named
-    by deletion notices).  A merge reads the current version, combines it with
-    the new posts and notices, and writes the next version; the catalog table
-    then points at it.  Merging the same input again yields the same rows.
+    Rows are stored partitioned by ``id_range = id >> range_shift``.  Post ids
+    carry their creation time in the high bits, so re-delivered snapshots and
+    deletion notices fall in recent ranges, and a merge rewrites only the
+    ranges its input touches (dynamic partition overwrite), not the table.
+
+    A deletion is stored as a *tombstone* row (``deleted`` true) for its id; it
+    outranks every snapshot, so a deleted id never comes back, even when its
+    post arrives after the notice.  Readers use the view ``name``, which hides
+    tombstones; ``<name>_store`` holds the rows.  Merging the same input again
+    leaves the rows unchanged.
     """
 
-    def __init__(self, spark: SparkSession, name: str, base: str):
-        self.spark, self.name, self.base = spark, name, base.rstrip("/")
-        self.version = 0
-        tables.declare_table(spark, name, POST_SCHEMA, f"{self.base}/v0/rows")
-        spark.createDataFrame([], POST_SCHEMA).write.mode("overwrite").parquet(f"{self.base}/v0/rows")
-        spark.createDataFrame([], "id bigint").write.mode("overwrite").parquet(f"{self.base}/v0/tombstones")
+    def __init__(self, spark: SparkSession, name: str, path: str, range_shift: int = 48):
+        self.spark, self.name, self.path, self.shift = spark, name, path.rstrip("/"), range_shift
+        self.store = f"{name}_store"
+        store_schema = T.StructType(
+            POST_SCHEMA.fields + [T.StructField("deleted", T.BooleanType()), T.StructField("id_range", T.LongType())]
+        )
+        tables.declare_table(spark, self.store, store_schema, self.path, partitioned_by=("id_range",))
+        cols = ", ".join(f"`{c}`" for c in POST_COLUMNS)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM {self.store} WHERE NOT deleted")
 
-    def _path(self, v: int, part: str) -> str:
-        return f"{self.base}/v{v}/{part}"
+    def _range(self) -> F.Column:
+        return F.shiftright(F.col("id"), self.shift)
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def merge(self, posts: DataFrame, notices: DataFrame) -> DataFrame:
-        cur_rows = self.spark.read.schema(POST_SCHEMA).parquet(self._path(self.version, "rows"))
-        cur_dead = self.spark.read.schema("id bigint").parquet(self._path(self.version, "tombstones"))
-        dead = cur_dead.unionByName(snap.deleted_ids(notices)).distinct()
-        candidates = cur_rows.unionByName(posts.select(*POST_COLUMNS))
-        merged = snap.latest_rows(candidates).join(dead, "id", "left_anti")
-        nxt = self.version + 1
-        dead.write.mode("overwrite").parquet(self._path(nxt, "tombstones"))
-        rewrite_table(self.spark, self.name, merged.select(*POST_COLUMNS), self._path(nxt, "rows"))
-        self.version = nxt
+        """Upsert ``posts`` by id and apply the deletion notices in ``notices``."""
+        incoming = posts.select(*POST_COLUMNS).withColumn("deleted", F.lit(False))
+        dead = snap.deleted_ids(notices).select(
+            "id", *[F.lit(None).cast(POST_SCHEMA[c].dataType).alias(c) for c in POST_COLUMNS if c != "id"]
+        ).withColumn("deleted", F.lit(True))
+        batch = reliable_checkpoint(incoming.unionByName(dead).withColumn("id_range", self._range()))
+        touched = [r["id_range"] for r in batch.select("id_range").distinct().collect()]
+        if not touched:
+            return self.rows()
+        current = self.spark.table(self.store).where(F.col("id_range").isin(touched))
+        order = F.struct(F.col("deleted"), F.col("received_at"), F.col("retweet_count"))
+        value_cols = [c for c in POST_COLUMNS if c != "id"] + ["deleted", "id_range"]
+        winners = (
+            current.unionByName(batch)
+            .groupBy("id")
+            .agg(F.max_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("__w"))
+            .select("id", *[F.col("__w")[c].alias(c) for c in value_cols])
+        )
+        # Saved first so the write does not read the partitions it replaces.
+        merged = reliable_checkpoint(winners)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(
+            self.path
+        )
+        self.spark.sql(f"ALTER TABLE {self.store} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(self.store)
         return self.rows()
 
 

@@ -41,3 +41,30 @@ def test_drop_keeps_external_files(spark, tmp_path):
     write_hashtag_table(rows, name, path, "overwrite")
     tables.table_drop(spark, name)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_incremental_merge_equals_one_merge(spark, tmp_path):
+    """Merging the feed in two halves, notices first, gives the same table as one merge; reruns change nothing."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from postflow.plans import common
+    from postflow.plans.feed import PostsTable
+
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    posts, notices = common.posts(spark, folder), common.feed_notices(spark, folder)
+    once = PostsTable(spark, _name(), str(tmp_path / "a"))
+    once.merge(posts, notices)
+    want = once.rows().select("id", "received_at", "retweet_count")
+
+    split = PostsTable(spark, _name(), str(tmp_path / "b"))
+    cut = posts.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    split.merge(posts.limit(0), notices)
+    split.merge(posts.where(F.unix_micros("received_at") <= cut), notices.limit(0))
+    split.merge(posts.where(F.unix_micros("received_at") > cut), notices)
+    split.merge(posts, notices)
+    got = split.rows().select("id", "received_at", "retweet_count")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    deleted = notices.where("notice_type = 'deletion'").select(F.col("status_id").alias("id"))
+    assert split.rows().join(deleted, "id").count() == 0
