@@ -35,7 +35,7 @@ def sentences(c) -> Column:
 def normal_form(c) -> Column:
     """Lower case, every white-space run made one space, trimmed; NULL when blank."""
     norm = F.regexp_replace(F.regexp_replace(F.lower(_col(c)), r"\s+", " "), "^ | $", "")
-    return F.when(norm != F.lit(""), norm)
+    return F.nullif(norm, F.lit(""))
 
 
 def shingles(token_array: Column, width: int = 3) -> Column:

@@ -42,13 +42,20 @@ def matches_phrases(token_col: Column, phrases: Iterable[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def filter_keywords(df: DataFrame, phrases: Iterable[str] = DEFAULT_PHRASES, col: str = "text") -> DataFrame:
-    """Keep rows whose text matches any tracked phrase (whole tokens, any order, any case).
+def keyword_match(text: Column, phrases: Iterable[str] = DEFAULT_PHRASES) -> Column:
+    """True when the text's tokens contain every word of at least one phrase.
 
-    Tokens are computed once into a column, then tested against every phrase.
+    The tokens are bound once through a one-element ``exists``: a filter on a
+    tokens column would be pushed below its projection with the tokenizer
+    copied into each of the phrase tests.
     """
-    keep = matches_phrases(F.col("__tokens"), list(phrases))
-    return df.withColumn("__tokens", tokens(col)).filter(keep).drop("__tokens")
+    phrases = list(phrases)
+    return F.coalesce(F.exists(F.array(tokens(text)), lambda tk: matches_phrases(tk, phrases)), F.lit(False))
+
+
+def filter_keywords(df: DataFrame, phrases: Iterable[str] = DEFAULT_PHRASES, col: str = "text") -> DataFrame:
+    """Keep rows whose text matches any tracked phrase (whole tokens, any order, any case)."""
+    return df.filter(keyword_match(F.col(col), phrases))
 
 
 def filter_has_hashtags(df: DataFrame, col: str = "hashtags") -> DataFrame:
@@ -87,9 +94,7 @@ def phrase_table_matches(posts: DataFrame, phrases: DataFrame, id_col: str = "id
             return posts.sparkSession.createDataFrame([], "post_id bigint, phrase_id int, topic string")
         table = F.array(*specs)
         hit = F.filter(table, lambda p: F.forall(p["terms"], lambda t: F.array_contains(F.col("tokens"), t)))
-        matched = toks.filter(F.col("tokens").isNotNull()).select(
-            "post_id", F.explode(hit).alias("p")
-        )
+        matched = toks.select("post_id", F.explode(hit).alias("p"))
         return matched.select("post_id", F.col("p.phrase_id").alias("phrase_id"), F.col("p.topic").alias("topic")).distinct()
     return _phrase_join_matches(toks, active)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.operators.sentiment import Lexicon
 from postflow.schema import FEED_NOTICE_SCHEMA, LEGACY_SCHEMA, MESSAGE_SCHEMA, POST_SCHEMA
-from postflow.session import table_path
+from postflow.session import spread, table_path
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
@@ -16,16 +16,21 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFra
     return reader.parquet(table_path(data_dir, name))
 
 
+def _read_spread(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """A growing table, spread over the cores when its files offer too few splits."""
+    return spread(_read(spark, data_dir, name, schema))
+
+
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "posts", POST_SCHEMA)
+    return _read_spread(spark, data_dir, "posts", POST_SCHEMA)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "topic_messages", MESSAGE_SCHEMA)
+    return _read_spread(spark, data_dir, "topic_messages", MESSAGE_SCHEMA)
 
 
 def legacy_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "legacy_posts", LEGACY_SCHEMA)
+    return _read_spread(spark, data_dir, "legacy_posts", LEGACY_SCHEMA)
 
 
 def feed_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,19 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its source has fewer splits.
+
+    A large table already scans in many more splits than there are cores, and
+    is returned unchanged (no shuffle).  A small file, or one written as a
+    single row group, would otherwise leave all text work to one task.
+    Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
