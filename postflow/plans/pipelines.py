@@ -49,6 +49,7 @@ def enrich_job(
     topic: str | None = None,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: bool = False,
 ):
     """Stream landed post files into the message topic (Kafka) or a message folder.
 
@@ -56,7 +57,7 @@ def enrich_job(
     its checkpoint makes a rerun pick up only files not yet published.
     """
     posts = streams.source_posts(spark, posts_path, streaming=True, file_glob=file_glob,
-                                 max_files_per_trigger=max_files_per_trigger)
+                                 max_files_per_trigger=max_files_per_trigger, spread=spread)
     messages = pipeline_enrich(posts, lexicon, wire=wire)
     writer = streams.sink_topic(messages, topic=topic, servers=servers, path=out_path, checkpoint=checkpoint)
     return streams.stream_trigger(writer, interval).start()
@@ -65,7 +66,7 @@ def enrich_job(
 def _enrich_to_folder(spark: SparkSession, data_dir: str, wire: str) -> DataFrame:
     base = run_dir(spark, f"enrich_{wire}")
     q = enrich_job(spark, data_dir, common.lexicon(spark, data_dir), f"{base}/messages", f"{base}/checkpoint",
-                   wire=wire, file_glob="posts.parquet")
+                   wire=wire, file_glob="posts.parquet", spread=True)
     streams.run_to_end(q)
     return spark.read.parquet(f"{base}/messages").select("key", "value")
 
@@ -101,6 +102,7 @@ def ingest_job(
     console_rows: int = 20,
     max_records_per_file: int = 10_000,
     wait: bool = True,
+    spread: bool = False,
 ):
     """Parse the delimited topic into typed rows; print each batch and append Parquet files.
 
@@ -109,7 +111,8 @@ def ingest_job(
     The call fails when either fails.  ``table`` declares a catalog table over
     the output folder.
     """
-    messages = streams.source_topic(spark, topic=topic, servers=servers, path=messages_path, file_glob=file_glob)
+    messages = streams.source_topic(spark, topic=topic, servers=servers, path=messages_path, file_glob=file_glob,
+                                    spread=spread)
     rows = ingested_rows(messages)
     files = streams.sink_files(rows, out_path, f"{checkpoint_dir}/files", max_records_per_file=max_records_per_file)
     console = streams.sink_console(rows, console_rows, f"{checkpoint_dir}/console")
@@ -125,7 +128,7 @@ def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "ingest")
     name = unique_name("ingested_posts")
     ingest_job(spark, f"{base}/posts", f"{base}/checkpoint", table=name, messages_path=data_dir,
-               file_glob="topic_messages.parquet")
+               file_glob="topic_messages.parquet", spread=True)
     return spark.table(name).select(*PARSED_COLUMNS)
 
 
@@ -158,10 +161,11 @@ def land_job(
     file_glob: str | None = None,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: bool = False,
 ):
     """Stream landed post files into the enriched posts folder, partitioned by post date."""
     posts = streams.source_posts(spark, posts_path, streaming=True, file_glob=file_glob,
-                                 max_files_per_trigger=max_files_per_trigger)
+                                 max_files_per_trigger=max_files_per_trigger, spread=spread)
     rows = enrich_posts(posts, lexicon, with_date=True)
     writer = streams.sink_files(rows, out_path, checkpoint, partition_by=("post_date",))
     q = streams.stream_trigger(writer, interval).start()
@@ -180,7 +184,7 @@ def land_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "land_posts")
     name = unique_name("posts_enriched")
     q = land_job(spark, data_dir, common.lexicon(spark, data_dir), f"{base}/posts", f"{base}/checkpoint",
-                 table=name, file_glob="posts.parquet")
+                 table=name, file_glob="posts.parquet", spread=True)
     streams.run_to_end(q)
     return read_landed(spark, f"{base}/posts")
 

@@ -21,7 +21,7 @@ from postflow.streaming.changelog import read_changelog
 
 
 def _posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.source_posts(spark, data_dir, streaming=True, file_glob="posts.parquet")
+    return streams.source_posts(spark, data_dir, streaming=True, file_glob="posts.parquet", spread=True)
 
 
 def stream_hashtag_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def stream_deletion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_to_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages straight to hashtag rows in one streaming job, appended to a folder."""
     base = run_dir(spark, "stream_topic_hashtags")
-    messages = streams.source_topic(spark, path=data_dir, file_glob="topic_messages.parquet")
+    messages = streams.source_topic(spark, path=data_dir, file_glob="topic_messages.parquet", spread=True)
     q = jobs.run_append(jobs.topic_hashtags_stream(messages), f"{base}/hashtags", f"{base}/checkpoint")
     streams.run_to_end(q)
     return spark.read.schema("post_id bigint, post_hour int, hashtag string").parquet(f"{base}/hashtags")
@@ -118,7 +118,7 @@ def compact_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "compact_posts")
     name = unique_name("posts_enriched")
     q = land_job(spark, data_dir, common.lexicon(spark, data_dir), f"{base}/landed", f"{base}/checkpoint",
-                 table=name, file_glob="posts.parquet")
+                 table=name, file_glob="posts.parquet", spread=True)
     streams.run_to_end(q)
     tables.table_posts(spark, name, f"{base}/landed")
     return compact_files(spark, name, f"{base}/landed", f"{base}/compacted").select(*STORED_COLUMNS)

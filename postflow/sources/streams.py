@@ -28,6 +28,22 @@ def _reader(spark: SparkSession, streaming: bool, schema, file_glob: str | None,
     return r
 
 
+def _spread_files(df: DataFrame, spark: SparkSession, schema, fmt: str, path: str, file_glob: str | None) -> DataFrame:
+    """Spread a file stream over the cores when its files offer fewer splits than cores.
+
+    The split count of the same files read as a batch decides: large sources
+    are left alone (no shuffle); a few small files get a round-robin shuffle
+    per micro-batch so that text parsing does not run in one task.
+    """
+    r = spark.read.schema(schema)
+    if file_glob:
+        r = r.option("pathGlobFilter", file_glob)
+    target = spark.sparkContext.defaultParallelism
+    if r.format(fmt).load(path).rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def source_posts(
     spark: SparkSession,
     path: str,
@@ -35,14 +51,17 @@ def source_posts(
     streaming: bool = False,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Landed post files with the fixed nested post schema (never inferred).
 
     ``path`` is a folder; ``file_glob`` picks files inside it.  For streaming,
-    ``max_files_per_trigger`` bounds each micro-batch.
+    ``max_files_per_trigger`` bounds each micro-batch; ``spread`` spreads a
+    source of few small files over the cores.
     """
     r = _reader(spark, streaming, POST_SCHEMA, file_glob, max_files_per_trigger)
-    return r.format(fmt).load(path)
+    df = r.format(fmt).load(path)
+    return _spread_files(df, spark, POST_SCHEMA, fmt, path, file_glob) if spread else df
 
 
 def source_topic(
@@ -53,9 +72,14 @@ def source_topic(
     streaming: bool = True,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: bool = False,
     **options,
 ) -> DataFrame:
-    """Messages of one topic: Kafka when ``servers`` is given, else a Parquet folder at ``path``."""
+    """Messages of one topic: Kafka when ``servers`` is given, else a Parquet folder at ``path``.
+
+    For Kafka, pass ``minPartitions`` in ``options`` to split offset ranges
+    over more tasks; for a folder, ``spread`` spreads few small files over the cores.
+    """
     if servers:
         r = (spark.readStream if streaming else spark.read).format("kafka")
         r = r.option("kafka.bootstrap.servers", servers).option("subscribe", topic)
@@ -65,7 +89,8 @@ def source_topic(
     if path is None:
         raise ValueError("give Kafka servers or a message folder path")
     r = _reader(spark, streaming, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
-    return r.parquet(path)
+    df = r.parquet(path)
+    return _spread_files(df, spark, MESSAGE_SCHEMA, "parquet", path, file_glob) if spread else df
 
 
 def sink_topic(
