@@ -22,7 +22,7 @@ def undirected(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """``(node, component)`` where component is the smallest node reachable from it.
 
     Min-label propagation: every round, each node takes the smallest label of
@@ -32,10 +32,10 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
     checkpoint_root(spark)
     adj = reliable_checkpoint(undirected(edges.select("src", "dst")))
     labels = reliable_checkpoint(adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for i in range(max_iterations):
+    for _ in range(max_iterations):
         offers = adj.join(labels, adj["src"] == labels["node"]).select(F.col("dst").alias("node"), F.col("label"))
         new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = reliable_checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
+        new = reliable_checkpoint(new)
         changed = new.join(labels.withColumnRenamed("label", "__old"), "node").where(F.col("label") != F.col("__old")).limit(1).count()
         labels = new
         if changed == 0:

@@ -47,21 +47,22 @@ def user_profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profile_versions(rows: DataFrame) -> DataFrame:
+def profile_versions(rows: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Dated versions of each account's (name, location, verified, time zone).
 
     A version is a maximal run of consecutive rows, ordered by (created_at,
     post id, received_at), with the same profile.  To keep one busy account
-    from being sorted in a single task, rows are windowed per (user, UTC hour)
-    and only the hour boundaries are stitched together, on a compact table with
-    one row per (user, hour).
+    from being sorted in a single task, rows are windowed per (user, time
+    bucket of ``bucket_seconds``) and only the bucket boundaries are stitched
+    together, on a compact table with one row per (user, bucket).
     """
     prof = F.struct(
         F.col("user.name").alias("name"), F.col("user.location").alias("location"),
         F.col("user.verified").alias("verified"), F.col("user.time_zone").alias("time_zone"),
     )
+    bucket = F.floor(F.unix_micros("created_at") / F.lit(bucket_seconds * 1_000_000)).cast("long")
     base = rows.select(
-        F.col("user.id").alias("user_id"), tp.utc_hour_start("created_at").alias("bucket"),
+        F.col("user.id").alias("user_id"), bucket.alias("bucket"),
         "created_at", "id", "received_at", prof.alias("prof"),
     )
     order = ["created_at", "id", "received_at"]
