@@ -96,20 +96,26 @@ def watermarked_hashtag_counts_stream(posts: DataFrame, lateness: str = "2 hours
 # ------------------------------------------------------- deletion filter
 
 def deletion_filter_stream(
-    posts: DataFrame, notices: DataFrame, before: str = "48 hours", after: str = "48 hours"
+    posts: DataFrame,
+    notices: DataFrame,
+    before: str = "24 hours",
+    after: str = "96 hours",
+    lateness: str = "1 hour",
 ) -> DataFrame:
     """Posts with deleted ones held back: a stream-stream left outer join on the post id.
 
-    A post is released once the watermark shows that no deletion notice can
-    still arrive for it (``after`` its receipt); notices arriving up to
-    ``before`` ahead of the post also remove it.  Posts matched by a notice
-    are dropped.  State is bounded by the two time windows.
+    A post is held until no deletion notice can still arrive for it: notices
+    up to ``after`` its receipt (the feed's notices lag by up to about three
+    days) or up to ``before`` ahead of it remove it.  ``lateness`` is how far
+    either input may arrive out of order.  Posts matched by a notice are
+    dropped; the others are released once the watermark passes their window.
+    State is bounded by the two windows.
     """
-    p = posts.withWatermark("received_at", after).alias("p")
+    p = posts.withWatermark("received_at", lateness).alias("p")
     d = (
         notices.where((F.col("notice_type") == "deletion") & F.col("status_id").isNotNull())
         .select(F.col("status_id").alias("__sid"), F.col("received_at").alias("__dat"))
-        .withWatermark("__dat", after)
+        .withWatermark("__dat", lateness)
         .alias("d")
     )
     cond = (
