@@ -62,10 +62,13 @@ def pagerank(
     adj = undirected(edges, "weight")
     out_w = adj.groupBy("src").agg(F.sum("weight").alias("__total"))
     trans = reliable_checkpoint(adj.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("__total")).alias("p")))
-    nodes = reliable_checkpoint(trans.select(F.col("src").alias("node")).distinct())
-    n = nodes.count()
+    stats = out_w.agg(F.count("*").alias("n"), F.sum("__total").alias("w")).first()
+    n, total = stats["n"], float(stats["w"])
     base = (1.0 - damping) / n
-    ranks = reliable_checkpoint(nodes.select("node", F.lit(1.0 / n).alias("rank")))
+    # Start from the undamped stationary vector (weighted degree share), close to the answer.
+    ranks = reliable_checkpoint(out_w.select(
+        F.col("src").alias("node"), (F.lit(base) + F.lit(damping) * F.col("__total") / F.lit(total)).alias("rank")
+    ))
     done = 0
     while done < max_iterations:
         new = ranks
