@@ -117,10 +117,9 @@ def ingest_job(
     files = streams.sink_files(rows, out_path, f"{checkpoint_dir}/files", max_records_per_file=max_records_per_file)
     console = streams.sink_console(rows, console_rows, f"{checkpoint_dir}/console")
     writers = [streams.stream_trigger(w, interval) for w in (files, console)]
-    queries = streams.stream_fanout(spark, writers, wait=wait)
     if table:
         tables.declare_table(spark, table, PARSED_SCHEMA, out_path)
-    return queries
+    return streams.stream_fanout(spark, writers, wait=wait)
 
 
 def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,10 +167,11 @@ def land_job(
                                  max_files_per_trigger=max_files_per_trigger, spread=spread)
     rows = enrich_posts(posts, lexicon, with_date=True)
     writer = streams.sink_files(rows, out_path, checkpoint, partition_by=("post_date",))
-    q = streams.stream_trigger(writer, interval).start()
     if table:
+        # Declared before the first write: over a folder that already has a
+        # streaming commit log, Spark would declare the table unpartitioned.
         tables.table_posts(spark, table, out_path)
-    return q
+    return streams.stream_trigger(writer, interval).start()
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from postflow.plans import common
 from postflow.plans.pipelines import land_job, read_landed
-from postflow.schema import FEED_NOTICE_SCHEMA, POST_COLUMNS, POST_SCHEMA, STORED_COLUMNS, STORED_SCHEMA
+from postflow.schema import FEED_NOTICE_SCHEMA, POST_COLUMNS, POST_SCHEMA, STORED_COLUMNS
 from postflow.session import run_dir, unique_name
-from postflow.sources import streams, tables
+from postflow.sources import streams
 from postflow.streaming import jobs
 from postflow.streaming.changelog import read_changelog
 
@@ -108,7 +108,8 @@ def compact_files(spark: SparkSession, table: str, source_path: str, target_path
     out = spread.repartition(n_tasks, "post_date", "__slot").drop("__files", "__slot")
     out.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy("post_date").parquet(target_path)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target_path}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -120,5 +121,4 @@ def compact_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     q = land_job(spark, data_dir, common.lexicon(spark, data_dir), f"{base}/landed", f"{base}/checkpoint",
                  table=name, file_glob="posts.parquet", spread=True)
     streams.run_to_end(q)
-    tables.table_posts(spark, name, f"{base}/landed")
     return compact_files(spark, name, f"{base}/landed", f"{base}/compacted").select(*STORED_COLUMNS)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from postflow.operators.enrich import enrich_posts
 from postflow.operators.sentiment import Lexicon
@@ -20,9 +21,10 @@ UTC = dt.timezone.utc
 
 
 def _posts(spark, start, n, tags=("AI", "ml")):
+    """Made-up posts in receipt order: times advance by 7 minutes, a few posts are 3 hours late."""
     rows = []
     for i in range(start, start + n):
-        t = dt.datetime(2026, 3, 1 + i % 3, i % 24, i % 60, 0, tzinfo=UTC)
+        t = dt.datetime(2026, 3, 1, tzinfo=UTC) + dt.timedelta(minutes=7 * i) - dt.timedelta(hours=3 * (i % 13 == 5))
         user = None if i % 11 == 0 else (100 + i % 4, f"user {i % 4}", "Town, Land", i, i % 2 == 0, t, None)
         rows.append((i, t, f"post {i}. good", i % 5, [(x,) for x in tags[: i % 3]], user, t + dt.timedelta(seconds=5)))
     return spark.createDataFrame(rows, POST_SCHEMA)
@@ -95,3 +97,66 @@ def test_dedupe_passes_each_id_once(spark, tmp_path):
     streams.run_to_end(q)
     got = spark.read.parquet(out)
     assert got.count() == 20 and got.select("id").distinct().count() == 20
+
+
+def _sessions_batch(posts):
+    from pyspark.sql import functions as F
+
+    rows = posts.where(F.col("user").isNotNull())
+    s = rows.groupBy(F.col("user.id").alias("user_id"), F.session_window("created_at", "30 minutes").alias("w")).count()
+    return s.select("user_id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"),
+                    F.col("count").alias("rows"))
+
+
+def test_sessions_continue_after_restart(spark, tmp_path):
+    src, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
+    first, second = _posts(spark, 0, 40), _posts(spark, 40, 40)
+    _land(spark, first, src)
+
+    def run():
+        streams.run_to_end(jobs.run_append(jobs.sessions_stream(streams.source_posts(spark, src, streaming=True)), out, chk))
+
+    run()
+    _land(spark, second, src)
+    run()
+    closed = spark.read.schema("user_id bigint, session_start timestamp, session_end timestamp, rows bigint").parquet(out)
+    got = closed.unionByName(jobs.open_sessions(spark, chk))
+    want = _sessions_batch(first.unionByName(second))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_dedupe_restart_emits_no_id_twice(spark, tmp_path):
+    src, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
+    first = _posts(spark, 0, 20)
+    _land(spark, first, src)
+
+    def run():
+        streams.run_to_end(jobs.run_append(jobs.dedupe_stream(streams.source_posts(spark, src, streaming=True)), out, chk))
+
+    run()
+    _land(spark, first.unionByName(_posts(spark, 20, 10)), src)
+    run()
+    got = spark.read.parquet(out)
+    assert got.count() == 30 and got.select("id").distinct().count() == 30
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
+    import glob
+
+    from postflow.plans.streams import compact_files
+    from postflow.sources import tables
+
+    src, landed, chk = str(tmp_path / "in"), str(tmp_path / "landed"), str(tmp_path / "chk")
+    lex = Lexicon.from_pairs(spark, [("good", 1)])
+    for i in range(6):
+        _land(spark, _posts(spark, i * 10, 10).repartition(3), src)
+    streams.run_to_end(land_job(spark, src, lex, landed, chk, max_files_per_trigger=1))
+    name = f"posts_{os.getpid()}_{int(time.time())}"
+    tables.table_posts(spark, name, landed)
+    before = read_landed(spark, landed)
+    after = compact_files(spark, name, landed, str(tmp_path / "compacted"))
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+    n_before = len(glob.glob(f"{landed}/post_date=*/*.parquet"))
+    n_after = len(glob.glob(f"{tmp_path}/compacted/post_date=*/*.parquet"))
+    assert n_after < n_before
+    assert n_after == len(glob.glob(f"{tmp_path}/compacted/post_date=*"))
