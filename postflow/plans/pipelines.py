@@ -21,7 +21,7 @@ from postflow.operators.filters import DEFAULT_PHRASES, filter_keywords
 from postflow.operators.records import encode_records, parse_json, sequence_keys
 from postflow.operators.sentiment import Lexicon
 from postflow.plans import common
-from postflow.plans.topic import ingested_rows
+from postflow.plans.topic import ingested_rows, quarantine
 from postflow.schema import LEGACY_COLUMNS, PARSED_COLUMNS, PARSED_SCHEMA, STORED_SCHEMA
 from postflow.session import run_dir, unique_name
 from postflow.sources import streams, tables
@@ -103,20 +103,26 @@ def ingest_job(
     max_records_per_file: int = 10_000,
     wait: bool = True,
     spread: bool = False,
+    quarantine_path: str | None = None,
 ):
     """Parse the delimited topic into typed rows; print each batch and append Parquet files.
 
     Two queries run on the stream, each with its own checkpoint: the console
     sink and the file sink (at most ``max_records_per_file`` rows per file).
     The call fails when either fails.  ``table`` declares a catalog table over
-    the output folder.
+    the output folder.  With ``quarantine_path`` a third query writes the
+    messages that give no clean row, with their reason, to that folder.
     """
     messages = streams.source_topic(spark, topic=topic, servers=servers, path=messages_path, file_glob=file_glob,
                                     spread=spread)
     rows = ingested_rows(messages)
     files = streams.sink_files(rows, out_path, f"{checkpoint_dir}/files", max_records_per_file=max_records_per_file)
     console = streams.sink_console(rows, console_rows, f"{checkpoint_dir}/console")
-    writers = [streams.stream_trigger(w, interval) for w in (files, console)]
+    sinks = [files, console]
+    if quarantine_path:
+        bad = quarantine(messages)
+        sinks.append(streams.sink_files(bad, quarantine_path, f"{checkpoint_dir}/quarantine", max_records_per_file=None))
+    writers = [streams.stream_trigger(w, interval) for w in sinks]
     if table:
         tables.declare_table(spark, table, PARSED_SCHEMA, out_path)
     return streams.stream_fanout(spark, writers, wait=wait)

@@ -9,6 +9,7 @@ from postflow.functions import timeparts as tp
 from postflow.operators.records import decode_payload, parse_delimited
 from postflow.plans import common
 from postflow.schema import PARSED_COLUMNS
+from postflow.session import run_dir
 
 
 def parsed_messages(messages: DataFrame, with_reason: bool = False) -> DataFrame:
@@ -40,9 +41,22 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return bad.unionByName(nulls)
 
 
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string, raw string"
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic messages that cannot be parsed, each with its reason and raw text."""
-    return quarantine(common.messages(spark, data_dir))
+    """Stream the topic's unparseable messages, with reason and raw text, into a quarantine folder.
+
+    The same sink runs beside the posts table in ``pipelines.ingest_job``
+    (``quarantine_path``), so bad messages are set aside while ingest goes on.
+    """
+    from postflow.sources import streams
+
+    base = run_dir(spark, "quarantine")
+    messages = streams.source_topic(spark, path=data_dir, file_glob="topic_messages.parquet", spread=True)
+    writer = streams.sink_files(quarantine(messages), f"{base}/quarantine", f"{base}/checkpoint", max_records_per_file=None)
+    streams.run_to_end(streams.stream_trigger(writer).start())
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{base}/quarantine")
 
 
 def dedupe_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:

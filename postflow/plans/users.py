@@ -70,7 +70,8 @@ def profile_versions(rows: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     local = base.withColumn("__prev", F.lag("prof").over(w_in)).withColumn("__rn", F.row_number().over(w_in))
 
     # Compact (user, bucket) table: last profile of each bucket, carried to the next bucket.
-    ends = base.groupBy("user_id", "bucket").agg(F.max_by("prof", F.struct(*order)).alias("__last"))
+    # Built from the windowed rows, which are already partitioned by (user, bucket): no second shuffle.
+    ends = local.groupBy("user_id", "bucket").agg(F.max_by("prof", F.struct(*order)).alias("__last"))
     w_b = Window.partitionBy("user_id").orderBy("bucket")
     carried = ends.select("user_id", "bucket", F.lag("__last").over(w_b).alias("__carry"))
 

@@ -160,3 +160,17 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     n_after = len(glob.glob(f"{tmp_path}/compacted/post_date=*/*.parquet"))
     assert n_after < n_before
     assert n_after == len(glob.glob(f"{tmp_path}/compacted/post_date=*"))
+
+
+def test_ingest_sets_bad_messages_aside(spark, tmp_path, sf001):
+    from postflow.plans.pipelines import ingest_job
+    from postflow.plans.topic import QUARANTINE_SCHEMA, quarantine
+    from postflow.plans import common
+
+    out, chk, bad = str(tmp_path / "posts"), str(tmp_path / "chk"), str(tmp_path / "bad")
+    ingest_job(spark, out, chk, messages_path=sf001, file_glob="topic_messages.parquet", quarantine_path=bad,
+               console_rows=1)
+    got = spark.read.schema(QUARANTINE_SCHEMA).parquet(bad)
+    want = quarantine(common.messages(spark, sf001))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(out).count() == common.messages(spark, sf001).where("value IS NOT NULL").count()
