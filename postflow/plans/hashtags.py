@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions import timeparts as tp
-from postflow.functions.hashtags import entity_tags, unpack_tags
+from postflow.functions.hashtags import entity_tags, lower_tags, unpack_tags
 from postflow.operators.filters import DEFAULT_PHRASES, filter_keywords
 from postflow.operators.hashtags import explode_hashtags, hashtag_rows, post_tags, tag_pairs
 from postflow.operators.sentiment import with_post_sentiment
@@ -210,6 +210,23 @@ def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.groupBy("hashtag", "sentiment").agg(F.count("*").alias("posts"))
 
 
+def hashtag_hours_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in the day each hashtag is used: tag occurrences and distinct posts per (UTC hour of day, tag).
+
+    The aggregate view of the hashtag table: every posts row counts for
+    occurrences (as in the table), each post id once for ``posts``; tags are
+    lower-cased so spellings that differ only in case are one hashtag.
+    """
+    posts = _posts(spark, data_dir)
+    rows = posts.select(
+        F.col("id").alias("post_id"), tp.utc_hour("created_at").alias("post_hour"),
+        F.explode(lower_tags("hashtag_entities")).alias("hashtag"),
+    )
+    return rows.groupBy("post_hour", "hashtag").agg(
+        F.count("*").alias("occurrences"), F.countDistinct("post_id").alias("posts")
+    )
+
+
 def explode_table_hashtags(df: DataFrame) -> DataFrame:
     """Enriched rows to hashtag table rows."""
     return explode_hashtags(df)
