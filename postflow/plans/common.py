@@ -21,8 +21,11 @@ def _read_spread(spark: SparkSession, data_dir: str, name: str, schema=None) ->
     return spread(_read(spark, data_dir, name, schema))
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_spread(spark, data_dir, "posts", POST_SCHEMA)
+def posts(spark: SparkSession, data_dir: str, text_heavy: bool = False) -> DataFrame:
+    """The posts table; ``text_heavy`` jobs (regex, sentences, JSON) spread a few-split input over the cores."""
+    if text_heavy:
+        return _read_spread(spark, data_dir, "posts", POST_SCHEMA)
+    return _read(spark, data_dir, "posts", POST_SCHEMA)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def tracked_hashtag_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest, hashtag table) as one map-only plan: tracked-phrase filter, then one
     row per tag occurrence with the post's UTC hour.
     """
-    return hashtag_rows(filter_keywords(common.posts(spark, data_dir), DEFAULT_PHRASES))
+    return hashtag_rows(filter_keywords(common.posts(spark, data_dir, text_heavy=True), DEFAULT_PHRASES))
 
 
 def hashtag_table_rows(posts: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ def trending_hashtag_alerts(
 
 def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment mix of the distinct posts carrying each hashtag (latest snapshot's label)."""
-    posts = _posts(spark, data_dir)
+    posts = common.posts(spark, data_dir, text_heavy=True)
     tags = post_tags(posts).distinct()
     latest = with_post_sentiment(latest_rows(posts, ["text"]), common.lexicon(spark, data_dir))
     labelled = tags.join(latest.select(F.col("id").alias("post_id"), "sentiment"), "post_id")

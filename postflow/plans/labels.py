@@ -68,7 +68,7 @@ def lexicon_scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     m = label_majority(spark, data_dir).where(F.col("label").isNotNull()).select(
         "post_id", F.col("label").alias("true_label")
     )
-    posts = common.posts(spark, data_dir).join(m.select(F.col("post_id").alias("id")), "id", "left_semi")
+    posts = common.posts(spark, data_dir, text_heavy=True).join(m.select(F.col("post_id").alias("id")), "id", "left_semi")
     latest = with_post_sentiment(latest_rows(posts, ["text"]), common.lexicon(spark, data_dir))
     j = m.join(latest.select(F.col("id").alias("post_id"), F.col("sentiment").alias("predicted")), "post_id")
     return j.groupBy("true_label", "predicted").agg(F.count("*").alias("posts"))

@@ -67,7 +67,7 @@ def near_duplicates(latest: DataFrame, threshold: float = 0.8) -> DataFrame:
 def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different posts whose latest texts are nearly the same (Jaccard of 3-shingles >= 0.8)."""
     checkpoint_root(spark)
-    return near_duplicates(latest_rows(common.posts(spark, data_dir), ["text"]))
+    return near_duplicates(latest_rows(common.posts(spark, data_dir, text_heavy=True), ["text"]))
 
 
 # ---------------------------------------------------------------- sentiment
@@ -111,7 +111,7 @@ def predicted_label(c) -> F.Column:
 def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids with a majority label and their latest non-NULL text."""
     m = majority(votes(common.post_labels(spark, data_dir))).where(F.col("label").isNotNull())
-    posts = common.posts(spark, data_dir).join(m.select(F.col("post_id").alias("id")), "id", "left_semi")
+    posts = common.posts(spark, data_dir, text_heavy=True).join(m.select(F.col("post_id").alias("id")), "id", "left_semi")
     latest = latest_rows(posts, ["text"]).where(F.col("text").isNotNull())
     return latest.join(m.select(F.col("post_id").alias("id"), "label"), "id")
 
@@ -156,7 +156,7 @@ def predict_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = common.lexicon(spark, data_dir)
     train_sentiment(labelled_posts(spark, data_dir), lexicon, f"{base}/model")
     model = PipelineModel.load(f"{base}/model")
-    return predict_sentiment(common.posts(spark, data_dir), model, lexicon)
+    return predict_sentiment(common.posts(spark, data_dir, text_heavy=True), model, lexicon)
 
 
 # ------------------------------------------------------------------- topics
@@ -180,4 +180,4 @@ def topic_clusters(latest: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
 
 def post_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic cluster of every post id with text, from its latest snapshot."""
-    return topic_clusters(latest_rows(common.posts(spark, data_dir), ["text"]))
+    return topic_clusters(latest_rows(common.posts(spark, data_dir, text_heavy=True), ["text"]))

@@ -83,7 +83,7 @@ def enrich_posts_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich every post, encode it as a JSON message and parse it back with the fixed schema."""
-    enriched = enrich_posts(common.posts(spark, data_dir), common.lexicon(spark, data_dir))
+    enriched = enrich_posts(common.posts(spark, data_dir, text_heavy=True), common.lexicon(spark, data_dir))
     return parse_json(encode_records(enriched, "json").select("value")).select(*PARSED_COLUMNS)
 
 
@@ -217,7 +217,7 @@ def pipeline_hashtags(spark: SparkSession, source: str, target: str, target_path
 
 def sequence_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense keys '0', '1', ... for distinct post ids in id order (batch only)."""
-    posts = common.posts(spark, data_dir)
+    posts = common.posts(spark, data_dir, text_heavy=True)
     return sequence_keys(posts.select(F.col("id").alias("post_id")))
 
 

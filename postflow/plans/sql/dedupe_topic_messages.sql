@@ -28,13 +28,13 @@ f AS (
   FROM s),
 t AS (
   SELECT topic, "partition", "offset", "timestamp", key, v, n, f1, f2, f3, f5, f6, f7, f10, f11, f12, f13, f14, f18,
-         try_strptime(substr(f1, 5), '%b %d %H:%M:%S UTC %Y') AS created_at,
+         try_strptime(substr(f1, 5), '%b %d %H:%M:%S UTC %Y') AT TIME ZONE 'UTC' AS created_at,
          CASE WHEN regexp_matches(f2, '^[+-]?[0-9]+$') THEN TRY_CAST(f2 AS BIGINT) END AS post_id,
          CASE WHEN regexp_matches(f3, '^[+-]?[0-9]+$') THEN TRY_CAST(f3 AS BIGINT) END AS user_id,
          CASE WHEN f4 <> 'null' THEN f4 END AS location,
          CASE WHEN regexp_matches(f5, '^[+-]?[0-9]+$') THEN TRY_CAST(f5 AS INTEGER) END AS followers_count,
          CASE lower(f6) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_verified,
-         try_strptime(substr(f7, 5), '%b %d %H:%M:%S UTC %Y') AS user_created_at,
+         try_strptime(substr(f7, 5), '%b %d %H:%M:%S UTC %Y') AT TIME ZONE 'UTC' AS user_created_at,
          CASE WHEN f8 <> 'null' THEN f8 END AS time_zone,
          f9 AS sentiment,
          CASE WHEN regexp_matches(f10, '^[+-]?[0-9]+$') THEN TRY_CAST(f10 AS INTEGER) END AS post_hour,

@@ -14,7 +14,7 @@ WITH v AS (
      OR coalesce(text, '') <> ''),
 t AS (
   SELECT *,
-    try_strptime(substr(c_createdat, 4), '%b%d%H:%M:%SUTC%Y') AS created_at,
+    try_strptime(substr(c_createdat, 4), '%b%d%H:%M:%SUTC%Y') AT TIME ZONE 'UTC' AS created_at,
     CASE WHEN regexp_matches(c_id, '^[+-]?[0-9]+$') THEN TRY_CAST(c_id AS BIGINT) END AS post_id,
     CASE WHEN regexp_matches(c_userid, '^[+-]?[0-9]+$') THEN TRY_CAST(c_userid AS BIGINT) END AS user_id,
     CASE WHEN regexp_matches(c_followers, '^[+-]?[0-9]+$') THEN TRY_CAST(c_followers AS INTEGER) END AS followers_count,
@@ -27,7 +27,7 @@ t AS (
   FROM v)
 SELECT created_at, post_id, user_id,
        CASE WHEN c_location <> 'null' THEN c_location END AS location,
-       followers_count, is_verified, CAST(NULL AS TIMESTAMP) AS user_created_at,
+       followers_count, is_verified, CAST(NULL AS TIMESTAMPTZ) AS user_created_at,
        CASE WHEN c_timezone <> 'null' THEN c_timezone END AS time_zone,
        CASE c_sentiment WHEN 'Verynegative' THEN 'Very negative' WHEN 'Verypositive' THEN 'Very positive' ELSE c_sentiment END AS sentiment,
        post_hour, post_minute, post_second, user_created_month, user_created_year,

@@ -15,30 +15,30 @@ from postflow.plans import common
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased word tokens of every posts row, in text order (NULL text gives NULL)."""
-    posts = common.posts(spark, data_dir)
+    posts = common.posts(spark, data_dir, text_heavy=True)
     return posts.select(F.col("id").alias("post_id"), tokens("text").alias("tokens"))
 
 
 def split_post_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sentence of every posts row, numbered from 1."""
-    return sent.sentence_rows(common.posts(spark, data_dir))
+    return sent.sentence_rows(common.posts(spark, data_dir, text_heavy=True))
 
 
 def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence of every posts row with its lexicon score and class."""
-    return sent.sentence_sentiment(common.posts(spark, data_dir), common.lexicon(spark, data_dir))
+    return sent.sentence_sentiment(common.posts(spark, data_dir, text_heavy=True), common.lexicon(spark, data_dir))
 
 
 def label_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per posts row: its last sentence's class, '' without text."""
-    posts = common.posts(spark, data_dir).select("id", "text")
+    posts = common.posts(spark, data_dir, text_heavy=True).select("id", "text")
     labelled = sent.with_post_sentiment(posts, common.lexicon(spark, data_dir))
     return labelled.select(F.col("id").alias("post_id"), "sentiment")
 
 
 def latest_sentiment(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """One row per post id from its latest snapshot, with ``columns`` and its ``sentiment``."""
-    posts = common.posts(spark, data_dir)
+    posts = common.posts(spark, data_dir, text_heavy=True)
     latest = latest_rows(posts, sorted(set(columns) | {"text"}))
     return sent.with_post_sentiment(latest, common.lexicon(spark, data_dir))
 
@@ -59,13 +59,13 @@ def sentiment_by_verified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_phrase_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (post id, active phrase) pair where one of the post's texts has all the phrase's words."""
-    posts = common.posts(spark, data_dir).select("id", "text")
+    posts = common.posts(spark, data_dir, text_heavy=True).select("id", "text")
     return phrase_table_matches(posts, common.track_phrases(spark, data_dir))
 
 
 def phrase_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts per (UTC day, topic, sentiment), a post counted once per matching topic."""
-    posts = common.posts(spark, data_dir).select("id", "text")
+    posts = common.posts(spark, data_dir, text_heavy=True).select("id", "text")
     topics = phrase_table_matches(posts, common.track_phrases(spark, data_dir)).select("post_id", "topic").distinct()
     latest = latest_sentiment(spark, data_dir, ["created_at"]).select(
         F.col("id").alias("post_id"), tp.utc_date("created_at").alias("day"), "sentiment"
@@ -75,7 +75,7 @@ def phrase_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token: distinct posts using it, and occurrences over distinct (post id, text) pairs."""
-    texts = common.posts(spark, data_dir).select("id", "text").where(F.col("text").isNotNull()).distinct()
+    texts = common.posts(spark, data_dir, text_heavy=True).select("id", "text").where(F.col("text").isNotNull()).distinct()
     occ = texts.select("id", F.explode(tokens("text")).alias("token"))
     per_post = occ.groupBy("token", "id").agg(F.count("*").alias("__n"))
     return per_post.groupBy("token").agg(F.countDistinct("id").alias("posts"), F.sum("__n").cast("long").alias("occurrences"))
@@ -85,7 +85,7 @@ def lexicon_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lexicon word: its weight and the distinct posts whose text has it as a whole token."""
     lex = common.lexicon(spark, data_dir).table
     raw_lex = common._read(spark, data_dir, "lexicon")
-    posts = common.posts(spark, data_dir)
+    posts = common.posts(spark, data_dir, text_heavy=True)
     used = (
         posts.select("id", F.explode(F.array_distinct(tokens("text"))).alias("word"))
         .join(lex.select("word"), "word", "left_semi")
@@ -99,7 +99,7 @@ def lexicon_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal forms of text posted under two or more distinct post ids."""
-    posts = common.posts(spark, data_dir)
+    posts = common.posts(spark, data_dir, text_heavy=True)
     forms = posts.select(normal_form("text").alias("text_norm"), "id", F.col("user.id").alias("user_id")).where(
         F.col("text_norm").isNotNull()
     )
@@ -111,7 +111,7 @@ def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_text_accounts(spark: SparkSession, data_dir: str, min_posts: int = 5) -> DataFrame:
     """(user, normal form) carried by at least ``min_posts`` distinct post ids of that user."""
-    posts = common.posts(spark, data_dir).where(F.col("user").isNotNull())
+    posts = common.posts(spark, data_dir, text_heavy=True).where(F.col("user").isNotNull())
     forms = posts.select(
         F.col("user.id").alias("user_id"), normal_form("text").alias("text_norm"), "id", "created_at"
     ).where(F.col("text_norm").isNotNull() & F.col("user_id").isNotNull())

@@ -20,7 +20,8 @@ def data_root() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # A half-hour zone: the reference SQL must not depend on the session time zone.
+    con.execute("SET TimeZone='Asia/Kolkata'")
     for t in TABLES:
         p = f"{data_dir}/{t}.parquet"
         if os.path.exists(p):
