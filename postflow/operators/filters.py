@@ -12,7 +12,7 @@ from postflow.functions.hashtags import entity_tags
 from postflow.functions.text import TOKEN_PATTERN, tokens
 from postflow.session import INLINE_ROW_LIMIT, bounded_rows
 
-# The phrases the original feed subscription tracked.
+# The tracked phrases of the feed subscription: the default keyword filter.
 DEFAULT_PHRASES = ["ai", "AI", "crypto", "Crypto", "ML", "ml", "Machine Learning", "Artificial Intelligence"]
 
 _TOKEN_RE = regex.compile(TOKEN_PATTERN)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.functions import timeparts as tp
 from postflow.functions.hashtags import entity_tags, lower_tags, unpack_tags
 from postflow.operators.filters import DEFAULT_PHRASES, filter_keywords
-from postflow.operators.hashtags import explode_hashtags, hashtag_rows, post_tags, tag_pairs
+from postflow.operators.hashtags import hashtag_rows, post_tags, tag_pairs
 from postflow.operators.sentiment import with_post_sentiment
 from postflow.operators.snapshots import latest_rows
 from postflow.plans import common
@@ -27,9 +28,9 @@ from postflow.sources import tables
 def tracked_hashtag_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """(post_hour, hashtag) for every tag on posts about the tracked topics.
 
-    The whole of the original three-program flow (filter, enrich, publish,
-    ingest, hashtag table) as one map-only plan: tracked-phrase filter, then one
-    row per tag occurrence with the post's UTC hour.
+    The whole flow (filter, enrich, publish, ingest, hashtag table) as one
+    map-only plan: tracked-phrase filter, then one row per tag occurrence with
+    the post's UTC hour.
     """
     return hashtag_rows(filter_keywords(common.posts(spark, data_dir, text_heavy=True), DEFAULT_PHRASES))
 
@@ -85,7 +86,7 @@ def append_hashtag_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = run_dir(spark, "append_hashtag_table")
     name = unique_name("hashtags_swapped")
-    swapped = HASHTAG_TABLE_SCHEMA.__class__(list(reversed(HASHTAG_TABLE_SCHEMA.fields)))
+    swapped = T.StructType(list(reversed(HASHTAG_TABLE_SCHEMA.fields)))
     tables.table_hashtags(spark, name, out, schema=swapped)
     rows = hashtag_table_rows(common.posts(spark, data_dir))
     for _ in range(2):
@@ -225,8 +226,3 @@ def hashtag_hours_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("post_hour", "hashtag").agg(
         F.count("*").alias("occurrences"), F.countDistinct("post_id").alias("posts")
     )
-
-
-def explode_table_hashtags(df: DataFrame) -> DataFrame:
-    """Enriched rows to hashtag table rows."""
-    return explode_hashtags(df)

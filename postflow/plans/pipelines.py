@@ -1,8 +1,8 @@
 """End-to-end jobs: enrich posts into messages, ingest the topic, land the posts table.
 
-The original system ran these as three programs joined by a topic and a
-folder.  Here each is one Spark plan with no shuffle, usable as a batch job or
-as a checkpointed streaming query; the ``*_job`` functions run the streaming
+Posts are enriched and published to a topic, the topic is ingested into a
+posts table, and the hashtag table is built from it.  Each stage is one Spark
+plan with no shuffle, usable as a batch job or as a checkpointed streaming query; the ``*_job`` functions run the streaming
 form and the ``(spark, data_dir)`` functions run it once over a folder of
 tables and return what was written.
 """

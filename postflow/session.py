@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Small reference tables (lexicon, tracked phrases) are inlined into expressions
+# Small lookup tables (lexicon, tracked phrases) are inlined into expressions
 # only up to this many rows; larger ones take a distributed join instead.
 INLINE_ROW_LIMIT = 20_000
 
@@ -61,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bounded_rows(df: DataFrame, limit: int = INLINE_ROW_LIMIT):
     """Collect ``df`` when it has at most ``limit`` rows, else return None.
 
-    Used only for small reference tables that callers may inline as literals;
+    Used only for small lookup tables that callers may inline as literals;
     a None result tells the caller to take its distributed path instead.
     """
     rows = df.limit(limit + 1).collect()

@@ -20,7 +20,7 @@ def data_root() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    # A half-hour zone: the reference SQL must not depend on the session time zone.
+    # A half-hour zone: the SQL statements must not depend on the session time zone.
     con.execute("SET TimeZone='Asia/Kolkata'")
     for t in TABLES:
         p = f"{data_dir}/{t}.parquet"

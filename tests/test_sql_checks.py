@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL beside it returns the same rows as DuckDB over the same tables.
+"""Every job that has an SQL statement of its result beside it returns the same rows as DuckDB over the same tables.
 
 Runs on sf0.01 and on the small ``odd`` copy (NULLs, repeated rows and keys).
 """
