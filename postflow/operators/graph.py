@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.session import checkpoint_root, reliable_checkpoint
+from postflow.session import reliable_checkpoint
 
 
 def undirected(edges: DataFrame, weight: str | None = None) -> DataFrame:
@@ -28,9 +28,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     Min-label propagation: every round, each node takes the smallest label of
     itself and its neighbours.  Stops when no label changes.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    adj = reliable_checkpoint(undirected(edges.select("src", "dst")))
+    edges = reliable_checkpoint(edges.select("src", "dst"))
+    adj = reliable_checkpoint(undirected(edges))
     labels = reliable_checkpoint(adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_iterations):
         offers = adj.join(labels, adj["src"] == labels["node"]).select(F.col("dst").alias("node"), F.col("label"))
@@ -46,7 +45,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-6,
+    tol: float = 1e-5,
     max_iterations: int = 300,
     block: int = 5,
 ) -> DataFrame:
@@ -55,10 +54,11 @@ def pagerank(
     A node spreads its rank over its links in proportion to their weights.
     Rounds run in blocks of ``block``: each block is one lazy plan, saved with
     a reliable checkpoint (cutting lineage), after which the largest relative
-    change of any rank is compared with ``tol``.
+    change of any rank over the block is compared with ``tol``.  With damping
+    0.85 the remaining error is then at most about 1.5 x ``tol``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    # Saved once: the edge list is read by both link directions, the degrees and the transitions.
+    edges = reliable_checkpoint(edges.select("src", "dst", "weight"))
     adj = undirected(edges, "weight")
     out_w = adj.groupBy("src").agg(F.sum("weight").alias("__total"))
     trans = reliable_checkpoint(adj.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("__total")).alias("p")))
@@ -95,8 +95,7 @@ def label_propagation(edges: DataFrame, max_iterations: int = 10) -> DataFrame:
     with the largest total link weight among its neighbours (ties to the
     smallest label).  Stops when no label changes or after ``max_iterations``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    edges = reliable_checkpoint(edges.select("src", "dst", "weight"))
     adj = reliable_checkpoint(undirected(edges, "weight"))
     labels = reliable_checkpoint(adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_iterations):
