@@ -174,3 +174,20 @@ def test_ingest_sets_bad_messages_aside(spark, tmp_path, sf001):
     want = quarantine(common.messages(spark, sf001))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(out).count() == common.messages(spark, sf001).where("value IS NOT NULL").count()
+
+
+def test_saved_model_labels_a_stream_like_a_batch(spark, tmp_path, sf001):
+    from pyspark.ml import PipelineModel
+
+    from postflow.plans import common, ml
+
+    model_path = str(tmp_path / "model")
+    lex = common.lexicon(spark, sf001)
+    ml.train_sentiment(ml.labelled_posts(spark, sf001), lex, model_path)
+    model = PipelineModel.load(model_path)
+    stream = streams.source_posts(spark, sf001, streaming=True, file_glob="posts.parquet")
+    out, chk = str(tmp_path / "pred"), str(tmp_path / "chk")
+    streams.run_to_end(jobs.run_append(ml.predict_sentiment(stream, model, lex), out, chk))
+    got = spark.read.parquet(out)
+    want = ml.predict_sentiment(common.posts(spark, sf001), model, lex)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
