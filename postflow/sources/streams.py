@@ -123,9 +123,21 @@ def sink_topic(
     return None
 
 
+def _print_batch(rows: int):
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"-------- batch {batch_id} --------", flush=True)
+        batch.show(rows, truncate=False)
+
+    return show
+
+
 def sink_console(df: DataFrame, rows: int = 20, checkpoint: str | None = None) -> DataStreamWriter:
-    """Print each micro-batch (the first ``rows`` rows) to standard output."""
-    w = df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    """Print each micro-batch's first ``rows`` rows to standard output.
+
+    Uses ``foreachBatch`` with ``show``, which fetches only the rows it prints;
+    Spark's built-in console sink would send every row of the batch to the driver.
+    """
+    w = df.writeStream.foreachBatch(_print_batch(rows))
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     return w
