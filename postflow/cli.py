@@ -65,7 +65,7 @@ def cmd_tracked_hours(a) -> None:
     posts = streams.source_posts(spark, a.posts, file_glob=a.glob)
     rows = hashtags.hashtag_rows(filter_keywords(posts))
     if a.out:
-        rows.write.mode("overwrite").parquet(a.out)
+        rows.write.mode("errorifexists").parquet(a.out)
     else:
         rows.groupBy("post_hour", "hashtag").agg(F.count("*").alias("rows")).orderBy(F.desc("rows")).show(a.show)
 
@@ -120,7 +120,7 @@ def main(argv=None) -> None:
     s = sub.add_parser("tracked-hours", help="(hour, hashtag) rows of posts about the tracked topics")
     s.add_argument("--posts", required=True)
     s.add_argument("--glob")
-    s.add_argument("--out", help="write the rows here instead of showing a summary")
+    s.add_argument("--out", help="write the rows to this new folder instead of showing a summary")
     s.add_argument("--show", type=int, default=20)
     s.set_defaults(fn=cmd_tracked_hours)
 

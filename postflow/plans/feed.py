@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +35,7 @@ def rewrite_table(spark: SparkSession, name: str, rows: DataFrame, new_path: str
     Readers of the catalog table see the old folder or the new one, never a
     mix; the old folder stays untouched for readers still scanning it.
     """
-    rows.write.mode("overwrite").parquet(new_path)
+    rows.write.mode("errorifexists").parquet(new_path)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_path}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
@@ -67,8 +69,8 @@ class PostsTable:
 
     Rows are stored partitioned by ``id_range = id >> range_shift``.  Post ids
     carry their creation time in the high bits, so re-delivered snapshots and
-    deletion notices fall in recent ranges, and a merge rewrites only the
-    ranges its input touches (dynamic partition overwrite), not the table.
+    deletion notices fall in recent ranges, and a merge writes new versions of
+    only the ranges its input touches, not the table.
 
     A deletion is stored as a *tombstone* row (``deleted`` true) for its id; it
     outranks every snapshot, so a deleted id never comes back, even when its
@@ -83,7 +85,7 @@ class PostsTable:
         store_schema = T.StructType(
             POST_SCHEMA.fields + [T.StructField("deleted", T.BooleanType()), T.StructField("id_range", T.LongType())]
         )
-        tables.declare_table(spark, self.store, store_schema, self.path, partitioned_by=("id_range",))
+        tables.declare_table(spark, self.store, store_schema, f"{self.path}/base", partitioned_by=("id_range",))
         cols = ", ".join(f"`{c}`" for c in POST_COLUMNS)
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM {self.store} WHERE NOT deleted")
 
@@ -94,7 +96,12 @@ class PostsTable:
         return self.spark.table(self.name)
 
     def merge(self, posts: DataFrame, notices: DataFrame) -> DataFrame:
-        """Upsert ``posts`` by id and apply the deletion notices in ``notices``."""
+        """Upsert ``posts`` by id and apply the deletion notices in ``notices``.
+
+        The touched id ranges are written to a new version folder and each
+        touched partition of the table is pointed at its new folder; no file is
+        deleted, and untouched ranges keep their files.
+        """
         incoming = posts.select(*POST_COLUMNS).withColumn("deleted", F.lit(False))
         dead = snap.deleted_ids(notices).select(
             "id", *[F.lit(None).cast(POST_SCHEMA[c].dataType).alias(c) for c in POST_COLUMNS if c != "id"]
@@ -112,12 +119,12 @@ class PostsTable:
             .agg(F.max_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("__w"))
             .select("id", *[F.col("__w")[c].alias(c) for c in value_cols])
         )
-        # Saved first so the write does not read the partitions it replaces.
-        merged = reliable_checkpoint(winners)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(
-            self.path
-        )
-        self.spark.sql(f"ALTER TABLE {self.store} RECOVER PARTITIONS")
+        version = f"{self.path}/v-{uuid.uuid4().hex[:12]}"
+        winners.write.mode("errorifexists").partitionBy("id_range").parquet(version)
+        for k in touched:
+            loc = f"{version}/id_range={k}"
+            self.spark.sql(f"ALTER TABLE {self.store} ADD IF NOT EXISTS PARTITION (id_range={k}) LOCATION '{loc}'")
+            self.spark.sql(f"ALTER TABLE {self.store} PARTITION (id_range={k}) SET LOCATION '{loc}'")
         self.spark.catalog.refreshTable(self.store)
         return self.rows()
 

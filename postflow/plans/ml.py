@@ -117,12 +117,15 @@ def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_sentiment(labelled: DataFrame, lexicon: Lexicon, model_path: str, test_modulus: int = 5):
-    """Fit the classifier on ids not divisible by ``test_modulus``; save it; return (model, test predictions, accuracy)."""
+    """Fit the classifier on ids not divisible by ``test_modulus``; save it; return (model, test predictions, accuracy).
+
+    ``model_path`` must not exist yet; a saved model is never replaced.
+    """
     feats = sentiment_features(labelled, lexicon).withColumn("label_index", _label_index(F.col("label")))
     train = feats.where(F.pmod(F.col("id"), F.lit(test_modulus)) != 0)
     test = feats.where(F.pmod(F.col("id"), F.lit(test_modulus)) == 0)
     model = sentiment_pipeline().fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     pred = model.transform(test).select(
         F.col("id").alias("post_id"), predicted_label(F.col("prediction")).alias("predicted"), "label"
     )
@@ -135,7 +138,7 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "sentiment_model")
     lexicon = common.lexicon(spark, data_dir)
     _, pred, acc = train_sentiment(labelled_posts(spark, data_dir), lexicon, f"{base}/model")
-    spark.createDataFrame([(json.dumps({"test_accuracy": acc}),)], "value string").write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps({"test_accuracy": acc}),)], "value string").write.mode("errorifexists").text(
         f"{base}/metrics"
     )
     log.info("sentiment model test accuracy %.4f (saved to %s/model)", acc or 0.0, base)

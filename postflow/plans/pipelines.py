@@ -284,13 +284,14 @@ def migrate_legacy(legacy: DataFrame) -> DataFrame:
 def migrate_job(legacy: DataFrame, table: str, base_path: str) -> tuple[str, str]:
     """Convert the legacy table in one pass, writing converted and quarantined rows side by side.
 
-    Rows land under ``<base>/quarantined=false`` and ``<base>/quarantined=true``;
+    Rows land under ``<base>/quarantined=false`` and ``<base>/quarantined=true``
+    (``base_path`` must not exist yet);
     the posts table is declared over the first folder, and the second is the
     quarantine folder.  Returns both paths.
     """
     spark = legacy.sparkSession
     rows = migrate_legacy(legacy).withColumn("quarantined", F.col("_corrupt_record").isNotNull())
-    rows.write.mode("overwrite").partitionBy("quarantined").parquet(base_path)
+    rows.write.mode("errorifexists").partitionBy("quarantined").parquet(base_path)
     good, bad = f"{base_path}/quarantined=false", f"{base_path}/quarantined=true"
     for path in (good, bad):
         spark.createDataFrame([], PARSED_SCHEMA).write.mode("append").parquet(path)

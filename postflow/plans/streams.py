@@ -96,7 +96,8 @@ def compact_files(spark: SparkSession, table: str, source_path: str, target_path
     ceil(rows / rows_per_file) writer tasks (hash-spread by post id), so a large
     date is split over many tasks instead of one.  The result goes to a new
     folder and the catalog table is pointed at it, so table readers see the
-    old files or the new ones, never both.
+    old files or the new ones, never both.  ``target_path`` must not exist yet;
+    nothing is deleted.
     """
     rows = read_landed(spark, source_path)
     per_date = rows.groupBy("post_date").agg(F.count("*").alias("__n")).select(
@@ -106,7 +107,7 @@ def compact_files(spark: SparkSession, table: str, source_path: str, target_path
     spread = rows.join(F.broadcast(per_date), "post_date").withColumn("__slot", F.pmod(row_hash, F.col("__files")))
     n_tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     out = spread.repartition(n_tasks, "post_date", "__slot").drop("__files", "__slot")
-    out.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy("post_date").parquet(target_path)
+    out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).partitionBy("post_date").parquet(target_path)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target_path}'")
     if any(c.isPartition for c in spark.catalog.listColumns(table)):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

@@ -7,6 +7,8 @@ its own name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -72,6 +74,28 @@ def table_append(df: DataFrame, name: str) -> None:
     by_name(df, df.sparkSession, name).write.insertInto(name, overwrite=False)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder a catalog table currently reads."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
 def table_overwrite(df: DataFrame, name: str) -> None:
-    """Replace a table's rows, matching columns by name."""
-    by_name(df, df.sparkSession, name).write.insertInto(name, overwrite=True)
+    """Replace a table's rows, matching columns by name, without deleting any file.
+
+    The rows are written to a new version folder beside the current one and
+    the table is pointed at it: readers of the table see the old rows or the
+    new ones, and the old files stay for readers still scanning them.
+    """
+    spark = df.sparkSession
+    rows = by_name(df, spark, name)
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    target = f"{table_location(spark, name).rstrip('/')}-v{uuid.uuid4().hex[:12]}"
+    writer = rows.write.mode("errorifexists")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(target)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+    if parts:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)

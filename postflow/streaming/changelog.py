@@ -1,8 +1,8 @@
 """An update-mode result table kept as a changelog of micro-batch updates.
 
 File sinks only append, so an update-mode aggregation writes each micro-batch's
-changed rows under ``batch_id=<n>``; a replayed batch overwrites its own folder,
-which keeps the table exact after a restart.  Readers take, per key, the row
+changed rows under ``batch_id=<n>``; a replayed batch whose folder is already
+committed is skipped, which keeps the table exact after a restart.  Readers take, per key, the row
 of the highest batch id.  ``compact`` folds the log into one snapshot.
 """
 
@@ -14,11 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending one batch's updates idempotently."""
+    """A ``foreachBatch`` function writing one batch's updates exactly once.
+
+    A batch replayed after a restart finds its folder already committed and is
+    skipped, so the log never holds a batch twice and no file is rewritten.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        folder = f"{path}/batch_id={batch_id}"
+        if not _committed(batch.sparkSession, folder):
+            batch.write.mode("append").parquet(folder)
 
     return write
 

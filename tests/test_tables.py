@@ -39,8 +39,22 @@ def test_drop_keeps_external_files(spark, tmp_path):
     path = str(tmp_path / "h")
     rows = spark.createDataFrame([(9, "AI")], "post_hour int, hashtag string")
     write_hashtag_table(rows, name, path, "overwrite")
+    location = tables.table_location(spark, name)
     tables.table_drop(spark, name)
-    assert spark.read.parquet(path).count() == 1
+    assert spark.read.parquet(location).count() == 1
+
+
+def test_overwrite_deletes_no_file(spark, tmp_path):
+    import glob
+
+    name = _name()
+    path = str(tmp_path / "h")
+    rows = spark.createDataFrame([(9, "AI")], "post_hour int, hashtag string")
+    write_hashtag_table(rows, name, path, "overwrite")
+    before = set(glob.glob(f"{tmp_path}/**/*.parquet", recursive=True))
+    write_hashtag_table(rows, name, path, "overwrite")
+    after = set(glob.glob(f"{tmp_path}/**/*.parquet", recursive=True))
+    assert before < after and spark.table(name).count() == 1
 
 
 def test_incremental_merge_equals_one_merge(spark, tmp_path):
