@@ -22,24 +22,34 @@ def undirected(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node reachable from it.
 
-    Min-label propagation: every round, each node takes the smallest label of
-    itself and its neighbours.  Stops when no label changes.
+    Every node hooks onto its smallest neighbour, chains of hooks are shortened
+    by pointer jumping, and the edges are then contracted to the roots.  This
+    repeats until no edge joins two roots, so the number of steps grows with
+    the logarithm of a chain's length, and the result is always complete.
     """
-    edges = reliable_checkpoint(edges.select("src", "dst"))
-    adj = reliable_checkpoint(undirected(edges))
-    labels = reliable_checkpoint(adj.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
-        offers = adj.join(labels, adj["src"] == labels["node"]).select(F.col("dst").alias("node"), F.col("label"))
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = reliable_checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("label", "__old"), "node").where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    labels = reliable_checkpoint(undirected(edges).select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")))
+    links = edges.select("src", "dst")
+    while True:
+        links = reliable_checkpoint(undirected(links).where("src <> dst").distinct())
+        if links.isEmpty():
+            return labels
+        roots = links.groupBy("src").agg(F.min("dst").alias("low")).select(F.col("src").alias("node"), F.least("src", "low").alias("root"))
+        jumps = 1
+        while jumps:
+            roots = reliable_checkpoint(roots)
+            up = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
+            ahead = roots.join(up, "root").select("node", "root", "above")
+            jumps = ahead.where("above <> root").count()
+            roots = ahead.select("node", F.col("above").alias("root")) if jumps else roots
+        to = roots.withColumnRenamed("node", "component")
+        labels = reliable_checkpoint(
+            labels.join(to, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
+        )
+        for end in ("src", "dst"):
+            links = links.join(roots.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
 
 
 def pagerank(
