@@ -229,27 +229,35 @@ def _search_buckets(length: int):
     return run
 
 
-def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = utf8(batch.column("text"))
-        out = {k: [] for k in ("n_removed", "n_spans", "kept")}
-        for i, spans in enumerate(batch.column("spans").to_pylist()):
-            at, kept, removed, count = 0, [], 0, 0
-            text = data[offsets[i] : offsets[i + 1]].tobytes()
-            for a, b in sorted((s["start"], s["end"]) for s in spans):
-                if a > at or not count:
-                    kept.append(text[at:a])
-                    count += 1
-                    at = a
-                removed += max(0, b - at)
-                at = max(at, b)
-            out["kept"].append(b"".join([*kept, text[at:]]))
-            out["n_removed"].append(removed)
-            out["n_spans"].append(count)
-        types = (pa.int64(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("key_1"), batch.column("key_2"), *(pa.array(v, t) for v, t in zip(out.values(), types, strict=True))], ["key_1", "key_2", *out]
-        )
+def _keep_rest(whole_characters: bool):
+    """The bytes of each text outside its spans, if wanted without characters that lost some of their bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column("text"))
+            out = {k: [] for k in ("n_removed", "n_spans", "kept")}
+            for i, spans in enumerate(batch.column("spans").to_pylist()):
+                at, kept, removed, count = 0, [], 0, 0
+                text = data[offsets[i] : offsets[i + 1]].tobytes()
+                for a, b in sorted((s["start"], s["end"]) for s in spans):
+                    if a > at or not count:
+                        kept.append(text[at:a])
+                        count += 1
+                        at = a
+                    removed += max(0, b - at)
+                    at = max(at, b)
+                kept.append(text[at:])
+                if whole_characters:
+                    kept = [x.decode("utf-8", "ignore").encode() for x in kept]
+                out["kept"].append(b"".join(kept))
+                out["n_removed"].append(removed)
+                out["n_spans"].append(count)
+            types = (pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key_1"), batch.column("key_2"), *(pa.array(v, t) for v, t in zip(out.values(), types, strict=True))], ["key_1", "key_2", *out]
+            )
+
+    return run
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -260,7 +268,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def shortened_texts(keyed: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, crowded: int = CROWDED) -> DataFrame:
+def shortened_texts(
+    keyed: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, crowded: int = CROWDED, whole_characters: bool = False
+) -> DataFrame:
     """``(key_1, key_2, n_removed, n_spans, kept)`` for each distinct text that loses bytes."""
     spark, folder, key = keyed.sparkSession, run_dir(keyed.sparkSession, "repeated-spans"), ["key_1", "key_2"]
 
@@ -293,7 +303,7 @@ def shortened_texts(keyed: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
     spans = places.join(found.unionByName(single), ["piece_1", "piece_2"]).groupBy(*key).agg(
         F.collect_list(F.struct((F.col("from") + F.col("start")).alias("start"), (F.col("from") + F.col("end")).alias("end"))).alias("spans")
     )
-    return texts.select(*key, "text").join(spans, key).mapInArrow(_keep_rest, "key_1 long, key_2 long, n_removed long, n_spans long, kept binary")
+    return texts.select(*key, "text").join(spans, key).mapInArrow(_keep_rest(whole_characters), "key_1 long, key_2 long, n_removed long, n_spans long, kept binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -303,8 +313,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Rows, order of columns and all other columns stay; a null text stays null, and a text may become empty.
     """
     keyed = _keyed(docs)
-    rest = shortened_texts(keyed, length).select("key_1", "key_2", "kept")
-    text = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(F.expr("replace(decode(kept, 'UTF-8'), '�', '')"))
+    rest = shortened_texts(keyed, length, whole_characters=True).select("key_1", "key_2", "kept")
+    text = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(F.decode("kept", "UTF-8"))
     rows = keyed.join(rest, ["key_1", "key_2"], "left").select("row", text.alias("text"))
     return rows.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
