@@ -9,7 +9,7 @@ with one symbol left out are stored, so no pair within that distance is missed;
 at similarity 0.8 a pair goes unseen about once in 30,000 times.
 
 Within a key, all documents are first compared with one of them.  Only where
-that leaves more than one connected group are the rest compared as well.  Every
+that leaves more than one connected group are the others compared as well.  Every
 link is confirmed on the full shingle sets.
 """
 
@@ -30,9 +30,8 @@ from postflow.operators.graph import connected_components
 from postflow.session import run_dir, table_path
 
 SYMBOLS, CHUNK = 24, 4
-DISTANCE = 2 * SYMBOLS // CHUNK - 1
 MEMBERS = 500  # documents compared with one other in a task
-PAIR_BLOCK = 2000
+PAIR_BLOCK = 1000
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -67,16 +66,15 @@ def _sketch(width: int):
                 sets = list(shingle_sets(part.column("text"), width))
                 size = np.array([len(x) for x in sets])
                 full = np.flatnonzero(size)
-                names, symbols = np.full(len(sets), None, object), np.full(len(sets), None, object)
+                names = np.full(len(sets), None, object)
                 keys = [[]] * len(sets)
                 if len(full):
-                    signature = signatures([sets[i] for i in full])
-                    for i, s, k in zip(full.tolist(), signature, chunk_keys(signature), strict=True):
+                    for i, k in zip(full.tolist(), chunk_keys(signatures([sets[i] for i in full])), strict=True):
                         names[i] = hashlib.blake2b(sets[i].tobytes(), digest_size=16).digest()
-                        symbols[i], keys[i] = s.tobytes(), k
+                        keys[i] = k
                 columns = [part.column(k) for k in ("doc_id", "key_1", "key_2")]
-                made = [pa.array(size, pa.int64()), pa.array(names, pa.binary()), pa.array(symbols, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([*columns, *made], ["doc_id", "key_1", "key_2", "n_shingles", "set_id", "signature", "keys"])
+                made = [pa.array(size, pa.int64()), pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*columns, *made], ["doc_id", "key_1", "key_2", "n_shingles", "set_id", "keys"])
 
     return run
 
@@ -110,18 +108,38 @@ def _confirm(width: int, percent: int):
     return run
 
 
-def _close_signatures(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of two blocks that are not connected yet, but near enough in signature."""
-    low, high = int(rows["low"].iloc[0]), int(rows["high"].iloc[0])
-    one, two = rows[rows.block == low], rows[rows.block == high]
-    left, right = (np.frombuffer(b"".join(x.signature), np.uint16).reshape(len(x), SYMBOLS) for x in (one, two))
-    out = []
-    for i, (name, label) in enumerate(zip(one.set_id, one.component, strict=True)):
-        near = ((right != left[i]).sum(axis=1) <= DISTANCE) & (two.component != label).to_numpy()
-        if low == high:
-            near[: i + 1] = False
-        out += [(min(name, x), max(name, x)) for x in two.set_id[near]]
-    return pd.DataFrame(out, columns=["a", "b"])
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two sets have in common."""
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0) :]
+    row, column = row[order], column[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, [low, low + 2048])
+        has = np.zeros((len(sets), 2048), np.float32)
+        has[row[a:b], column[a:b] - low] = 1
+        out += has @ has.T
+    return out
+
+
+def _link_groups(width: int, percent: int):
+    """Links that join connected groups among the documents of two blocks."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = list(shingle_sets(pa.array(rows["text"].tolist(), pa.string()), width))
+        size = np.array([len(x) for x in sets])
+        common = common_shingles(sets)
+        linked = 100 * common >= percent * (size[:, None] + size - common)
+        group, links = np.unique(rows["component"].to_numpy(), return_inverse=True)[1], []
+        for i, j in zip(*np.nonzero(np.triu(linked & (group[:, None] != group), 1)), strict=True):
+            if group[i] != group[j]:
+                links.append((rows["set_id"].iloc[i], rows["set_id"].iloc[j]))
+                group[group == group[j]] = group[i]
+        return pd.DataFrame(links, columns=["src", "dst"])
+
+    return run
 
 
 def _groups(keyed: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -132,15 +150,15 @@ def _groups(keyed: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    schema = f"doc_id {dict(keyed.dtypes)['doc_id']}, key_1 long, key_2 long, n_shingles long, set_id binary, signature binary, keys array<long>"
+    schema = f"doc_id {dict(keyed.dtypes)['doc_id']}, key_1 long, key_2 long, n_shingles long, set_id binary, keys array<long>"
     sketch = saved(keyed.select("doc_id", "key_1", "key_2", "text").mapInArrow(_sketch(width), schema), "sketch")
     keys = sketch.select("set_id", F.explode("keys").alias("key")).distinct()
     centers = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
     members = saved(keys.join(centers, "key"), "members")
 
     one = sketch.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
-    one = one.agg(F.min(F.struct("key_1", "key_2")).alias("k"), F.first("signature").alias("signature"))
-    one = saved(one.select("set_id", "signature", "k.*"), "sets")
+    one = one.agg(F.min(F.struct("key_1", "key_2")).alias("k"))
+    one = saved(one.select("set_id", "k.*"), "sets")
     copies = keyed.join(one, ["key_1", "key_2"]).groupBy("set_id").agg(F.first("text").alias("text"))
     texts = saved(copies, "texts")
 
@@ -157,14 +175,18 @@ def _groups(keyed: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
     links = saved(confirmed(members.where("set_id <> a").select("a", F.col("set_id").alias("b"))), "links")
     groups = connected_components(links)
 
-    labelled = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "a", "set_id", F.coalesce("component", "set_id").alias("component"))
+    component = F.coalesce("component", "set_id").alias("component")
+    labelled = saved(members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "a", "set_id", component), "labelled")
     apart = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-    apart = saved(labelled.join(apart.where("x <> y and n > 2").select("key"), "key", "left_semi").join(one.select("set_id", "signature"), "set_id"), "apart")
+    apart = saved(labelled.join(apart.where("x <> y and n > 2").select("key"), "key", "left_semi"), "apart")
     if apart.isEmpty():
         return sketch, groups
-    pairs = block_pairs(apart, ["key"], F.col("set_id"), PAIR_BLOCK).groupBy("key", "low", "high").applyInPandas(_close_signatures, "a binary, b binary")
-    tried = members.select("a", F.col("set_id").alias("b"))
-    more = confirmed(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
+    # Documents that such keys connect are compared with each other, in blocks.
+    near = connected_components(apart.select(F.col("set_id").alias("src"), F.col("a").alias("dst")).distinct())
+    rest = apart.select("set_id", "component").distinct().join(near.select(F.col("node").alias("set_id"), F.col("component").alias("near")), "set_id")
+    rest = rest.join(texts, "set_id")
+    tiles = block_pairs(rest, ["near"], F.col("set_id"), PAIR_BLOCK).groupBy("near", "low", "high")
+    more = tiles.applyInPandas(_link_groups(width, percent), "src binary, dst binary")
     return sketch, connected_components(links.unionByName(more))
 
 
@@ -187,7 +209,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def _assigned(sketch: DataFrame, groups: DataFrame) -> DataFrame:
-    rows = sketch.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").drop("signature", "keys")
+    rows = sketch.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").drop("keys")
     rows = rows.withColumn("component", F.coalesce("component", "set_id"))
     first = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first"))
     return rows.join(first, "component", "left").withColumn("component_id", F.coalesce("first", "doc_id"))

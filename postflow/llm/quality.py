@@ -172,14 +172,15 @@ class Scorer:
         return self
 
 
-def _distinct(buckets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's buckets once, in one row for all texts."""
+def _distinct(buckets: np.ndarray, first: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's buckets once, in one row for all texts; only those marked in ``wanted``, if given."""
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    each = np.unique(np.concatenate([row << 32 | buckets[:, 0], row << 32 | buckets[:, 1]]))
+    each = np.concatenate([row << 32 | buckets[:, 0], row << 32 | buckets[:, 1]])
+    each = np.unique(each if wanted is None else each[wanted[buckets.T.ravel()]])
     return (each & 0xFFFFFFFF).astype(np.int32), np.searchsorted(each, np.arange(len(first)) << 32)
 
 
-def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000, max_fitted: int = 20_000) -> DataFrame:
+def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000, max_fitted: int = 8_000) -> DataFrame:
     """``docs`` with the new columns ``junk`` and ``toxic`` (probabilities), and ``accepted``, as ``(row, junk, toxic, accepted)``.
 
     ``labels`` (``doc_id``, ``toxic``) shows which words insult; at most ``max_labelled`` of its rows are used.  The rules'
@@ -223,9 +224,11 @@ def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_
         dense = np.frombuffer(b"".join(r.dense for r in rows)).reshape(len(rows), -1)
         scorers = [Scorer().fit(buckets, first, dense[:, :FIGURES], dense[:, FIGURES + k]) for k in (0, 1)]
 
+    weighed = np.any([x.words != 0 for x in scorers], axis=0) if scorers else np.zeros(2 * BUCKETS, bool)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in _slices(batches):
-            figures, (once, start) = form_figures(data, offsets), _distinct(*hashed_words(data, offsets))
+            figures, (once, start) = form_figures(data, offsets), _distinct(*hashed_words(data, offsets), weighed)
             odds = [np.clip(x.scores(once, start, figures), -30, 30) for x in scorers]
             made = [np.where(np.diff(offsets) > 0, 1 / (1 + np.exp(-x)), 0.0) for x in odds]
             columns = [rows.column("row"), *map(pa.array, made), pa.array((made[0] < 0.5) & (made[1] < 0.5))]
