@@ -29,9 +29,9 @@ def with_fingerprint(rows: DataFrame, text: str, name: str, kept: float = KEPT)
     runs = F.transform(F.slice(word, 1, F.size(word) - (WORDS - 1)), lambda _, i: F.xxhash64(*(F.get(word, i + k) for k in range(WORDS))))
     short = F.when(F.size(word) > 0, F.array(F.xxhash64(word))).otherwise(F.array().cast("array<bigint>"))
     rows = rows.withColumn(name, F.when(F.size(word) >= WORDS, runs).otherwise(short))
-    limit = -(2**63) + int(2**64 * kept)
-    low = F.filter(name, lambda h: h < limit)
-    rows = rows.withColumn(name, F.when(F.exists(name, lambda h: h < limit), low).when(F.size(name) > 0, F.array(F.array_min(name))).otherwise(low))
+    limit = -(2**63) - 1 + int(2**64 * kept)
+    low = F.filter(name, lambda h: h <= limit)
+    rows = rows.withColumn(name, F.when(F.exists(name, lambda h: h <= limit), low).when(F.size(name) > 0, F.array(F.array_min(name))).otherwise(low))
     return rows.withColumn(name, F.array_sort(F.array_distinct(name)))
 
 

@@ -109,7 +109,7 @@ def _confirm(width: int, percent: int):
 
 
 def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """How many hashes each two sets have in common."""
+    """How many hashes each two different sets have in common."""
     row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
