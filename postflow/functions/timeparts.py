@@ -88,14 +88,17 @@ def legacy_time_text(c) -> Column:
     return F.when(c.isNotNull(), text)
 
 
+_ANY_DAY = "(Mon|Tue|Wed|Thu|Fri|Sat|Sun)"
+
+
 def parse_legacy_time(c) -> Column:
     """Inverse of :func:`legacy_time_text`; NULL when the text does not parse.
 
-    The day name is skipped: Spark can format ``EEE`` but not parse it.
+    Spark can format the day name ``EEE`` but not parse it, so it is only checked to be one.
     """
-    return F.try_to_timestamp(F.substring(_col(c), 5, 1 << 20), F.lit(LEGACY_TIME_PATTERN))
+    return F.when(_col(c).rlike(f"^{_ANY_DAY} "), F.try_to_timestamp(F.substring(_col(c), 5, 1 << 20), F.lit(LEGACY_TIME_PATTERN)))
 
 
 def parse_stripped_time(c) -> Column:
     """Parse the space-stripped form ``SunMar0102:47:07UTC2026``."""
-    return F.try_to_timestamp(F.substring(_col(c), 4, 1 << 20), F.lit(STRIPPED_TIME_PATTERN))
+    return F.when(_col(c).rlike(f"^{_ANY_DAY}"), F.try_to_timestamp(F.substring(_col(c), 4, 1 << 20), F.lit(STRIPPED_TIME_PATTERN)))

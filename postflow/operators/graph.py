@@ -73,6 +73,8 @@ def pagerank(
     out_w = adj.groupBy("src").agg(F.sum("weight").alias("__total"))
     trans = reliable_checkpoint(adj.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("__total")).alias("p")))
     stats = out_w.agg(F.count("*").alias("n"), F.sum("__total").alias("w")).first()
+    if not stats["n"]:
+        return out_w.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"))
     n, total = stats["n"], float(stats["w"])
     base = (1.0 - damping) / n
     # Start from the undamped stationary vector (weighted degree share), close to the answer.
@@ -94,8 +96,8 @@ def pagerank(
         ).first()["d"]
         ranks = new
         if delta is not None and delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {max_iterations} rounds")
 
 
 def label_propagation(edges: DataFrame, max_iterations: int = 10) -> DataFrame:

@@ -131,8 +131,8 @@ def parse_delimited(df: DataFrame, value_col: str = "value", with_reason: bool =
         "post_hour": (f[10], _int(f[10])),
         "post_minute": (f[11], _int(f[11])),
         "post_second": (f[12], _int(f[12])),
-        "user_created_month": (f[13], _int(f[13]) + 1),
-        "user_created_year": (f[14], _int(f[14]) + 1900),
+        "user_created_month": (f[13], F.try_add(_int(f[13]), F.lit(1))),
+        "user_created_year": (f[14], F.try_add(_int(f[14]), F.lit(1900))),
         "hashtags": (None, F.when(f[15].isNotNull(), unpack_tags(f[15]))),
         "user_name": (None, f[17]),
         "retweet_count": (f[18], _int(f[18])),

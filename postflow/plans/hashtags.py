@@ -170,16 +170,19 @@ def first_seen_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct authors and distinct posts per (UTC day, hashtag)."""
-    pairs = post_tags(_posts(spark, data_dir), tp.utc_date("created_at").alias("day"), F.col("user.id").alias("user_id"))
-    return pairs.groupBy("day", "hashtag").agg(
+    posts = _posts(spark, data_dir)
+    rows = posts.select(F.col("id").alias("post_id"), tp.utc_date("created_at").alias("day"), F.col("user.id").alias("user_id")).distinct()
+    # A post carries the tags of any of its rows.
+    return post_tags(posts).distinct().join(rows, "post_id").groupBy("day", "hashtag").agg(
         F.countDistinct("user_id").alias("users"), F.countDistinct("post_id").alias("posts")
     )
 
 
 def retweets_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hashtag: distinct posts, and the sum and maximum of their retweets (largest snapshot)."""
-    pairs = post_tags(_posts(spark, data_dir), F.col("retweet_count"))
-    per_post = pairs.groupBy("hashtag", "post_id").agg(F.max("retweet_count").alias("rt"))
+    """Per hashtag: distinct posts, and the sum and maximum of their retweets, the most that any row of a post shows."""
+    posts = _posts(spark, data_dir)
+    retweets = posts.groupBy(F.col("id").alias("post_id")).agg(F.max("retweet_count").alias("rt"))
+    per_post = post_tags(posts).distinct().join(retweets, "post_id")
     return per_post.groupBy("hashtag").agg(
         F.count("*").alias("posts"), F.sum("rt").cast("long").alias("retweets"), F.max("rt").alias("max_retweets")
     )

@@ -260,8 +260,8 @@ def migrate_legacy(legacy: DataFrame) -> DataFrame:
         "post_hour": ("tweethours", num("tweethours")),
         "post_minute": ("tweetminutes", num("tweetminutes")),
         "post_second": ("tweetseconds", num("tweetseconds")),
-        "user_created_month": ("usercreatedmonth", num("usercreatedmonth") + 1),
-        "user_created_year": ("usercreatedyear", num("usercreatedyear") + 1900),
+        "user_created_month": ("usercreatedmonth", F.try_add(num("usercreatedmonth"), F.lit(1))),
+        "user_created_year": ("usercreatedyear", F.try_add(num("usercreatedyear"), F.lit(1900))),
         "hashtags": (None, unpack_tags(v["hashtags"])),
         "user_name": (None, v["text"]),
         "retweet_count": (None, F.lit(None).cast("int")),

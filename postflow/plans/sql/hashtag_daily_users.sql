@@ -1,5 +1,6 @@
--- Distinct authors and distinct posts per (UTC day, lower-cased hashtag).
+-- Distinct authors and distinct posts per (UTC day, lower-cased hashtag); a post carries the tags of any of its rows.
 WITH t AS (
-  SELECT id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, "user".id AS uid, lower(e.text) AS hashtag
-  FROM posts, unnest(hashtag_entities) AS u(e) WHERE e.text IS NOT NULL AND e.text <> '')
-SELECT day, hashtag, count(DISTINCT uid) AS users, count(DISTINCT id) AS posts FROM t GROUP BY day, hashtag
+  SELECT DISTINCT id, lower(e.text) AS hashtag FROM posts, unnest(hashtag_entities) AS u(e)
+  WHERE e.text IS NOT NULL AND e.text <> ''),
+r AS (SELECT DISTINCT id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, "user".id AS uid FROM posts)
+SELECT day, hashtag, count(DISTINCT uid) AS users, count(DISTINCT id) AS posts FROM t JOIN r USING (id) GROUP BY day, hashtag

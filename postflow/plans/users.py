@@ -123,11 +123,12 @@ def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user.id").alias("user_id"), tp.utc_date("created_at").alias("day"), "id", "retweet_count",
         "hashtag_entities",
     )
-    per_post = rows.groupBy("user_id", "day", "id").agg(F.max("retweet_count").alias("rt"))
+    retweets = rows.groupBy("id").agg(F.max("retweet_count").alias("rt"))
+    days = rows.select("user_id", "day", "id").distinct()
+    per_post = days.join(retweets, "id")
     counts = per_post.groupBy("user_id", "day").agg(F.count("*").alias("posts"), F.sum("rt").cast("long").alias("retweets"))
-    tags = rows.select("user_id", "day", F.explode(lower_tags("hashtag_entities")).alias("tag")).groupBy(
-        "user_id", "day"
-    ).agg(F.countDistinct("tag").alias("hashtags"))
+    tags = rows.select("id", F.explode(lower_tags("hashtag_entities")).alias("tag")).distinct()
+    tags = days.join(tags, "id").groupBy("user_id", "day").agg(F.countDistinct("tag").alias("hashtags"))
     return counts.join(tags, ["user_id", "day"], "left").select(
         "user_id", "day", "posts", "retweets", F.coalesce(F.col("hashtags"), F.lit(0)).alias("hashtags")
     )

@@ -195,13 +195,10 @@ def stream_fanout(spark: SparkSession, writers: list[DataStreamWriter], wait: bo
     remaining = list(queries)
     try:
         while remaining:
-            spark.streams.awaitAnyTermination()
+            # Each query is asked in turn, so that none can end unseen, and other queries of the session don't matter.
             for q in list(remaining):
-                if not q.isActive:
+                if q.awaitTermination(1):  # raises the query's error, if it failed
                     remaining.remove(q)
-                    if q.exception() is not None:
-                        raise q.exception()
-            spark.streams.resetTerminated()
     except Exception:
         for q in queries:
             if q.isActive:

@@ -7,6 +7,7 @@ its own name.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,12 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
+def table_format(spark: SparkSession, name: str) -> str:
+    """The file format of a catalog table, such as ``parquet`` or ``csv``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").collect()
+    return rows[0]["data_type"]
+
+
 def table_overwrite(df: DataFrame, name: str) -> None:
     """Replace a table's rows, matching columns by name, without deleting any file.
 
@@ -90,11 +97,12 @@ def table_overwrite(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     rows = by_name(df, spark, name)
     parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    target = f"{table_location(spark, name).rstrip('/')}-v{uuid.uuid4().hex[:12]}"
+    first = re.sub(r"-v[0-9a-f]{12}$", "", table_location(spark, name).rstrip("/"))
+    target = f"{first}-v{uuid.uuid4().hex[:12]}"
     writer = rows.write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)
-    writer.parquet(target)
+    writer.format(table_format(spark, name)).save(target)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
     if parts:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

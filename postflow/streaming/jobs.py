@@ -8,7 +8,7 @@ repeating output.  The ``*_stream`` functions are the pure transforms; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,18 +59,26 @@ def run_append(df: DataFrame, path: str, checkpoint: str, interval: str | None =
 
 # ------------------------------------------------------------- sessions
 
-def sessions_stream(posts: DataFrame, gap: str = "30 minutes", lateness: str = "48 hours") -> DataFrame:
-    """Per-account activity sessions: a post within ``gap`` of the previous one joins its session.
+# A session window also takes in a row exactly at its end, so it is one microsecond shorter than the 30 minutes of silence.
+SESSION_GAP = "29 minutes 59 seconds 999999 microseconds"
+
+
+def _session_end(window_end: Column) -> Column:
+    return (window_end + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end")
+
+
+def sessions_stream(posts: DataFrame, lateness: str = "48 hours") -> DataFrame:
+    """Per-account activity sessions: a post less than 30 minutes after the previous one joins its session.
 
     Sessions are emitted when the watermark (``lateness`` behind the newest
     post time) passes their end; rows later than that would be dropped, so
     ``lateness`` must exceed the feed's worst delay.
     """
     rows = posts.where(F.col("user").isNotNull() & F.col("user.id").isNotNull()).withWatermark("created_at", lateness)
-    s = rows.groupBy(F.col("user.id").alias("user_id"), F.session_window("created_at", gap).alias("w")).agg(
+    s = rows.groupBy(F.col("user.id").alias("user_id"), F.session_window("created_at", SESSION_GAP).alias("w")).agg(
         F.count("*").alias("rows")
     )
-    return s.select("user_id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), "rows")
+    return s.select("user_id", F.col("w.start").alias("session_start"), _session_end(F.col("w.end")), "rows")
 
 
 def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -79,7 +87,7 @@ def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     v = F.col("value")
     return st.select(
         v["_groupingexpression"].alias("user_id"), v["session_window"]["start"].alias("session_start"),
-        v["session_window"]["end"].alias("session_end"), v["count"].alias("rows"),
+        _session_end(v["session_window"]["end"]), v["count"].alias("rows"),
     )
 
 
