@@ -7,10 +7,11 @@ five classes of :data:`postflow.schema.SENTIMENT_LABELS`.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postflow.functions.text import tokens as text_tokens
 from postflow.schema import SENTIMENT_LABELS
 
 
@@ -18,14 +19,13 @@ def _labels() -> Column:
     return F.array(*[F.lit(x) for x in SENTIMENT_LABELS])
 
 
-def weight_map(pairs) -> Column:
-    """A literal map column from (word, weight) pairs of a small lexicon."""
-    pairs = [(str(w), int(v)) for w, v in pairs]
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    keys = F.array(*[F.lit(w) for w, _ in pairs])
-    values = F.array(*[F.lit(v) for _, v in pairs]).cast("array<int>")
-    return F.map_from_arrays(keys, values)
+def weight_table(rows) -> Column:
+    """A literal from ``(word, weight, hash)`` rows: maps of a few words each, a word in the one that its hash names."""
+    size = 1 << max(0, len(rows) - 1).bit_length()
+    maps: list[dict[str, int]] = [{} for _ in range(size)]
+    for word, weight, code in rows:
+        maps[code % size][word] = weight
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
 
 
 def clamp_score(raw: Column) -> Column:
@@ -33,9 +33,12 @@ def clamp_score(raw: Column) -> Column:
 
 
 def token_score(token_array: Column, weights: Column) -> Column:
-    """Clamped sum of the weights of ``token_array`` under a map column."""
-    w = F.transform(token_array, lambda t: F.coalesce(F.try_element_at(weights, t), F.lit(0)))
-    return clamp_score(F.aggregate(w, F.lit(0), lambda acc, x: acc + x))
+    """Clamped sum of the weights of ``token_array`` under a :func:`weight_table`."""
+
+    def weight(token: Column) -> Column:
+        return F.coalesce(F.try_element_at(F.get(weights, F.pmod(F.hash(token), F.size(weights))), token), F.lit(0))
+
+    return clamp_score(F.aggregate(token_array, F.lit(0), lambda total, token: total + weight(token)))
 
 
 def label_of(score: Column) -> Column:
@@ -43,5 +46,7 @@ def label_of(score: Column) -> Column:
     return F.element_at(_labels(), (score + 3).cast("int"))
 
 
-def sentence_label(sentence: Column, weights: Column) -> Column:
-    return label_of(token_score(text_tokens(sentence), weights))
+def emoji_class(sentence: Column) -> Column:
+    """Class 0 to 4 of a sentence by its emoji alone: up for each cheerful one, down for each angry or costly one."""
+    ups, downs = (F.regexp_count(sentence, F.lit(p)) for p in ("🚀|🙂|✨|🔥", "😡|💸"))
+    return F.greatest(F.lit(0), F.least(F.lit(4), ups - downs + 2))

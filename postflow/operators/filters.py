@@ -8,9 +8,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.hashtags import entity_tags
 from postflow.functions.text import TOKEN_PATTERN, tokens
-from postflow.session import INLINE_ROW_LIMIT, bounded_rows
 
 # The tracked phrases of the feed subscription: the default keyword filter.
 DEFAULT_PHRASES = ["ai", "AI", "crypto", "Crypto", "ML", "ml", "Machine Learning", "Artificial Intelligence"]
@@ -66,53 +64,13 @@ def filter_has_hashtags(df: DataFrame, col: str = "hashtags") -> DataFrame:
     return df.filter(F.col(col).isNotNull() & (F.col(col) != F.lit("")))
 
 
-def has_entity_tags(df: DataFrame) -> DataFrame:
-    return df.filter(F.size(entity_tags()) > 0)
-
-
 def phrase_table_matches(posts: DataFrame, phrases: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
     """Distinct (post_id, phrase_id, topic) for every active phrase a post's text matches.
 
-    A small phrase table is inlined: each row tests every phrase in one
-    projection, with no shuffle before the final distinct.  A large table is
-    matched by joining the posts' distinct tokens to the phrase tokens.
+    Posts meet a phrase only at its longest token, by a join; the phrase's other tokens are then looked up in the post.
     """
-    active = phrases.filter(F.col("active")).select("phrase_id", "phrase", "topic")
-    rows = bounded_rows(active, INLINE_ROW_LIMIT)
-    toks = posts.select(F.col(id_col).alias("post_id"), tokens(text_col).alias("tokens"))
-    if rows is not None:
-        specs = []
-        for r in rows:
-            terms = sorted(set(phrase_tokens(r["phrase"])))
-            if terms:
-                specs.append(F.struct(
-                    F.lit(int(r["phrase_id"])).alias("phrase_id"),
-                    F.lit(r["topic"]).alias("topic"),
-                    F.array(*[F.lit(t) for t in terms]).alias("terms"),
-                ))
-        if not specs:
-            return posts.sparkSession.createDataFrame([], "post_id bigint, phrase_id int, topic string")
-        table = F.array(*specs)
-        hit = F.filter(table, lambda p: F.forall(p["terms"], lambda t: F.array_contains(F.col("tokens"), t)))
-        matched = toks.select("post_id", F.explode(hit).alias("p"))
-        return matched.select("post_id", F.col("p.phrase_id").alias("phrase_id"), F.col("p.topic").alias("topic")).distinct()
-    return _phrase_join_matches(toks, active)
-
-
-def _phrase_join_matches(toks: DataFrame, active: DataFrame) -> DataFrame:
-    """Join path for phrase tables too large to inline."""
-    ptok = active.select(
-        "phrase_id", "topic",
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("phrase"), F.lit(TOKEN_PATTERN), 0))).alias("token"),
-    )
-    need = ptok.groupBy("phrase_id", "topic").agg(F.count("*").alias("n_terms"))
-    per_row = toks.filter(F.col("tokens").isNotNull()).select(
-        "post_id", F.monotonically_increasing_id().alias("row_key"), F.explode(F.array_distinct("tokens")).alias("token")
-    )
-    hits = per_row.join(ptok, "token").groupBy("post_id", "row_key", "phrase_id", "topic").agg(F.count("*").alias("n"))
-    return (
-        hits.join(need, ["phrase_id", "topic"])
-        .filter(F.col("n") == F.col("n_terms"))
-        .select("post_id", "phrase_id", "topic")
-        .distinct()
-    )
+    terms = phrases.where("active").select("phrase_id", "topic", F.array_distinct(tokens("phrase")).alias("terms"))
+    longest = F.array_max(F.transform("terms", lambda t: F.struct(F.length(t), t.alias("token"))))["token"]
+    words = posts.select(F.col(id_col).alias("post_id"), tokens(text_col).alias("tokens"))
+    met = words.select("*", F.explode(F.array_distinct("tokens")).alias("token")).join(terms.withColumn("token", longest), "token")
+    return met.where(F.forall("terms", lambda t: F.array_contains("tokens", t))).select("post_id", "phrase_id", "topic").distinct()

@@ -1,63 +1,53 @@
-"""Sentence and post sentiment from a word lexicon.
+"""Sentence and post sentiment by a scorer: a word lexicon, or any rule of the caller's.
 
-A post's label is the label of its last sentence, so earlier sentences do not
-matter; empty, blank or NULL text gives ''.  A small lexicon is inlined as a
-map literal and scored inside each row (no shuffle).  A lexicon too large to
-inline is applied with a join of exploded tokens.
+A scorer is a function from a column of sentences to a column of classes, 0
+('Very negative') to 4 ('Very positive').  It can use built-in functions or be
+a pandas UDF.  A post's label is the label of its last sentence, so earlier
+sentences do not matter; empty, blank or NULL text gives ''.  Scoring needs no
+shuffle, so it works the same on tables and streams.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions import sentiment as S
 from postflow.functions.text import sentences, tokens
-from postflow.session import INLINE_ROW_LIMIT, bounded_rows
+
+Scorer = Callable[[Column], Column]
+MAX_WORDS = 1_000_000
 
 
 class Lexicon:
-    """A word-weight lexicon, inlined when small and joined when large."""
+    """A scorer that adds up word weights; the words are sent to the tasks inside the plan.
+
+    ``table`` has columns ``word`` and ``weight``; words that differ only in case count as one, with the sum of their
+    weights.  More than ``MAX_WORDS`` words are refused.
+    """
 
-    def __init__(self, table: DataFrame, limit: int = INLINE_ROW_LIMIT):
-        self.table = table.select(F.lower(F.col("word")).alias("word"), F.col("weight").cast("int").alias("weight"))
-        rows = bounded_rows(self.table, limit)
-        self.weights: Column | None = None
-        if rows is not None:
-            self.weights = S.weight_map([(r["word"], r["weight"]) for r in rows if r["word"] is not None])
+    def __init__(self, table: DataFrame):
+        words = table.where("word is not null and weight is not null").groupBy(F.lower("word").alias("word"))
+        rows = words.agg(F.sum("weight").cast("int")).select("*", F.hash("word")).limit(MAX_WORDS + 1).collect()
+        if len(rows) > MAX_WORDS:
+            raise ValueError(f"a lexicon can have {MAX_WORDS} words at most")
+        self.weights = S.weight_table(rows)
 
     @classmethod
     def from_pairs(cls, spark, pairs) -> "Lexicon":
         return cls(spark.createDataFrame(list(pairs), "word string, weight int"))
 
-    @property
-    def inline(self) -> bool:
-        return self.weights is not None
-
-    def with_score(self, df: DataFrame, text: Column, out: str = "score") -> DataFrame:
-        """Add the clamped lexicon score of the ``text`` expression as ``out``."""
-        if self.inline:
-            return df.withColumn(out, S.token_score(tokens(text), self.weights))
-        keyed = df.withColumn("__row", F.monotonically_increasing_id()).withColumn("__text", text)
-        hits = (
-            keyed.select("__row", F.explode(tokens("__text")).alias("word"))
-            .join(self.table, "word")
-            .groupBy("__row")
-            .agg(F.sum("weight").alias("__raw"))
-        )
-        return (
-            keyed.join(hits, "__row", "left")
-            .withColumn(out, S.clamp_score(F.coalesce(F.col("__raw"), F.lit(0))))
-            .drop("__row", "__text", "__raw")
-        )
-
-
-def with_post_sentiment(df: DataFrame, lexicon: Lexicon, text_col: str = "text", out: str = "sentiment") -> DataFrame:
+    def __call__(self, text: Column) -> Column:
+        return S.token_score(tokens(text), self.weights) + 2
+
+
+def with_post_sentiment(df: DataFrame, scorer: Scorer, text_col: str = "text", out: str = "sentiment") -> DataFrame:
     """Add the post label: the last sentence's class, or '' when there is no sentence."""
     last = F.try_element_at(sentences(text_col), F.lit(-1))
-    scored = lexicon.with_score(df.withColumn("__last", last), F.col("__last"), "__score")
-    label = F.when(F.col("__last").isNotNull(), S.label_of(F.col("__score"))).otherwise(F.lit(""))
-    return scored.withColumn(out, label).drop("__last", "__score")
+    label = F.when(F.col("__last").isNotNull(), S.label_of(scorer(F.col("__last")) - 2)).otherwise(F.lit(""))
+    return df.withColumn("__last", last).withColumn(out, label).drop("__last")
 
 
 def sentence_rows(df: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
@@ -67,7 +57,7 @@ def sentence_rows(df: DataFrame, id_col: str = "id", text_col: str = "text") ->
     ).select("post_id", (F.col("pos") + 1).cast("int").alias("sentence_no"), "sentence")
 
 
-def sentence_sentiment(df: DataFrame, lexicon: Lexicon, id_col: str = "id", text_col: str = "text") -> DataFrame:
-    """Every sentence with its clamped score and class."""
-    rows = lexicon.with_score(sentence_rows(df, id_col, text_col), F.col("sentence"), "score")
-    return rows.select("post_id", "sentence_no", "sentence", "score", S.label_of(F.col("score")).alias("label"))
+def sentence_sentiment(df: DataFrame, scorer: Scorer, id_col: str = "id", text_col: str = "text") -> DataFrame:
+    """Every sentence with its score (-2 to 2) and class."""
+    rows = sentence_rows(df, id_col, text_col).withColumn("score", (scorer(F.col("sentence")) - 2).cast("int"))
+    return rows.withColumn("label", S.label_of(F.col("score")))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.functions.sentiment import label_of
 from postflow.functions.text import sentences, tokens
-from postflow.operators.sentiment import Lexicon, with_post_sentiment
+from postflow.operators.sentiment import Lexicon, Scorer, with_post_sentiment
 
 
 def tokenize(df: DataFrame, col: str = "text", out: str = "tokens") -> DataFrame:
@@ -21,21 +22,9 @@ def split_sentences(df: DataFrame, col: str = "text", out: str = "sentences") ->
 
 def sentence_labels(df: DataFrame, lexicon: Lexicon, col: str = "text", out: str = "sentence_labels") -> DataFrame:
     """Add every sentence's class, in order, as an array (one score per sentence)."""
-    if lexicon.inline:
-        from postflow.functions.sentiment import sentence_label
+    return df.withColumn(out, F.transform(sentences(col), lambda s: label_of(lexicon(s) - 2)))
 
-        return df.withColumn(out, F.transform(sentences(col), lambda s: sentence_label(s, lexicon.weights)))
-    from postflow.operators.sentiment import sentence_sentiment
 
-    keyed = df.withColumn("__row", F.monotonically_increasing_id())
-    rows = sentence_sentiment(keyed.select(F.col("__row").alias("id"), col), lexicon, "id", col)
-    labels = rows.groupBy(F.col("post_id").alias("__row")).agg(
-        F.array_sort(F.collect_list(F.struct("sentence_no", "label"))).alias("__l")
-    )
-    out_col = F.coalesce(F.transform("__l", lambda x: x["label"]), F.array().cast("array<string>"))
-    return keyed.join(labels, "__row", "left").withColumn(out, out_col).drop("__row", "__l")
-
-
-def post_sentiment(df: DataFrame, lexicon: Lexicon, col: str = "text", out: str = "sentiment") -> DataFrame:
+def post_sentiment(df: DataFrame, scorer: Scorer, col: str = "text", out: str = "sentiment") -> DataFrame:
     """Add the post's class: its last sentence's label, '' without text."""
-    return with_post_sentiment(df, lexicon, col, out)
+    return with_post_sentiment(df, scorer, col, out)

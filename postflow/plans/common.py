@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.operators.sentiment import Lexicon
 from postflow.schema import FEED_NOTICE_SCHEMA, LEGACY_SCHEMA, MESSAGE_SCHEMA, POST_SCHEMA
@@ -48,5 +49,9 @@ def track_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "track_phrases")
 
 
+def lexicon_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, "lexicon").select(F.lower("word").alias("word"), F.col("weight").cast("int").alias("weight"))
+
+
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon(_read(spark, data_dir, "lexicon"))
+    return Lexicon(lexicon_words(spark, data_dir))

@@ -80,11 +80,10 @@ def sentiment_features(df: DataFrame, lexicon: Lexicon, text_col: str = "text")
     against the rest of the post.
     """
     last = F.coalesce(F.try_element_at(sentences(text_col), F.lit(-1)), F.lit(""))
-    scored = lexicon.with_score(df.withColumn("__last", last), F.col("__last"), "__last_score")
-    scored = lexicon.with_score(scored, F.coalesce(F.col(text_col), F.lit("")), "__text_score")
-    onehot = {f"last_{i}": (F.col("__last_score") == F.lit(i - 2)).cast("double") for i in range(5)}
-    onehot.update({f"text_{i}": (F.col("__text_score") == F.lit(i - 2)).cast("double") for i in range(5)})
-    return scored.withColumns(onehot).drop("__last", "__last_score", "__text_score")
+    scored = df.withColumn("__last_class", lexicon(last)).withColumn("__text_class", lexicon(F.coalesce(F.col(text_col), F.lit(""))))
+    onehot = {f"last_{i}": (F.col("__last_class") == i).cast("double") for i in range(5)}
+    onehot.update({f"text_{i}": (F.col("__text_class") == i).cast("double") for i in range(5)})
+    return scored.withColumns(onehot).drop("__last_class", "__text_class")
 
 
 FEATURE_COLUMNS = [f"last_{i}" for i in range(5)] + [f"text_{i}" for i in range(5)]

@@ -83,7 +83,7 @@ def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lexicon word: its weight and the distinct posts whose text has it as a whole token."""
-    lex = common.lexicon(spark, data_dir).table
+    lex = common.lexicon_words(spark, data_dir)
     raw_lex = common._read(spark, data_dir, "lexicon")
     posts = common.posts(spark, data_dir, text_heavy=True)
     used = (

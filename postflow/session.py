@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, table paths and bounded lookups.
+"""Session-level helpers: the shared work folder, and table paths.
 
 Jobs that must cut lineage or keep state write into the folder named by the
 cluster's ``spark.checkpoint.dir``.  Only a local session without that setting
@@ -12,10 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Small lookup tables (lexicon, tracked phrases) are inlined into expressions
-# only up to this many rows; larger ones take a distributed join instead.
-INLINE_ROW_LIMIT = 20_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, from the session.
@@ -52,23 +48,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def bounded_rows(df: DataFrame, limit: int = INLINE_ROW_LIMIT):
-    """Collect ``df`` when it has at most ``limit`` rows, else return None.
-
-    Used only for small lookup tables that callers may inline as literals;
-    a None result tells the caller to take its distributed path instead.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return rows
-
-
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 

@@ -11,6 +11,7 @@ from postflow.functions.text import sentences, tokens
 from postflow.operators import enrich, records
 from postflow.operators.filters import filter_keywords, phrase_table_matches
 from postflow.operators.hashtags import explode_hashtags
+from postflow.functions.sentiment import emoji_class
 from postflow.operators.sentiment import Lexicon, sentence_sentiment, with_post_sentiment
 from postflow.schema import ENRICHED_COLUMNS, POST_SCHEMA
 
@@ -57,14 +58,20 @@ def test_sentence_rows_and_scores(spark):
     ]
 
 
-def test_join_scorer_equals_inline_scorer(spark):
-    big = Lexicon(spark.createDataFrame(TEST_LEXICON, "word string, weight int"), limit=1)
-    small = Lexicon.from_pairs(spark, TEST_LEXICON)
-    assert not big.inline and small.inline
+def test_large_lexicon_scores_like_a_small_one(spark):
+    more = [(f"word{i}", 1 + i % 2) for i in range(30_000)]
+    small, large = (Lexicon.from_pairs(spark, TEST_LEXICON + x) for x in ([], more))
     df = _texts(spark, ["I love AI. It is bad.", "love love love", None, "excellent, good"])
-    a = {r.id: r.sentiment for r in with_post_sentiment(df, big).collect()}
-    b = {r.id: r.sentiment for r in with_post_sentiment(df, small).collect()}
+    a, b = ({r.id: r.sentiment for r in with_post_sentiment(df, lex).collect()} for lex in (small, large))
     assert a == b
+    got = with_post_sentiment(_texts(spark, ["Word17", "word16", "word30000"]), large).orderBy("id").collect()
+    assert [r.sentiment for r in got] == ["Very positive", "Positive", "Neutral"]
+
+
+def test_scorer_of_the_caller(spark):
+    df = _texts(spark, ["Bad. 🚀 up 🔥🔥", "😡💸😡", "good", None])
+    got = [r.sentiment for r in with_post_sentiment(df, emoji_class).orderBy("id").collect()]
+    assert got == ["Very positive", "Very negative", "Neutral", ""]
 
 
 def test_location_head(spark):
@@ -186,15 +193,12 @@ def test_phrase_table_matches(spark):
     assert got == [(1, 3, "ml"), (2, 1, "ai"), (2, 2, "ai")]
 
 
-def test_sentence_labels_inline_and_joined(spark):
+def test_sentence_labels(spark):
     from postflow.operators.text import sentence_labels
 
     df = _texts(spark, ["I love AI. It is bad.", None, "plain"])
-    small = Lexicon.from_pairs(spark, TEST_LEXICON)
-    big = Lexicon(spark.createDataFrame(TEST_LEXICON, "word string, weight int"), limit=1)
-    for lex in (small, big):
-        got = {r.id: r.sentence_labels for r in sentence_labels(df, lex).collect()}
-        assert got == {0: ["Very positive", "Negative"], 1: [], 2: ["Neutral"]}
+    got = {r.id: r.sentence_labels for r in sentence_labels(df, Lexicon.from_pairs(spark, TEST_LEXICON)).collect()}
+    assert got == {0: ["Very positive", "Negative"], 1: [], 2: ["Neutral"]}
 
 
 def test_pipeline_hashtags_from_enriched_table(spark, tmp_path):
