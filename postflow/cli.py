@@ -37,16 +37,16 @@ def cmd_enrich(a) -> None:
     if a.batch:
         posts = streams.source_posts(spark, a.posts, file_glob=a.glob)
         out = pipelines.pipeline_enrich(posts, lex, wire=a.wire)
-        streams.sink_topic(out, topic=a.topic, servers=a.servers, path=a.out)
+        streams.sink_topic(out, topic=a.topic, servers=a.servers, path=a.out, **dict(a.option))
         return
     _wait(pipelines.enrich_job(spark, a.posts, lex, a.out, a.checkpoint, wire=a.wire, file_glob=a.glob,
-                               servers=a.servers, topic=a.topic, interval=a.interval))
+                               servers=a.servers, topic=a.topic, interval=a.interval, sink_options=dict(a.option)))
 
 
 def cmd_ingest(a) -> None:
     spark = _session("ingest")
     pipelines.ingest_job(spark, a.out, a.checkpoint, table=a.table, topic=a.topic, servers=a.servers,
-                         messages_path=a.messages, file_glob=a.glob, interval=a.interval)
+                         messages_path=a.messages, file_glob=a.glob, interval=a.interval, source_options=dict(a.option))
 
 
 def cmd_land(a) -> None:
@@ -78,14 +78,19 @@ def main(argv=None) -> None:
         s.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
         s.add_argument("--interval", help="processing-time trigger, e.g. '10 seconds'; omit to run once")
 
+    def topic_opts(s):
+        s.add_argument("--servers", help="Kafka bootstrap servers")
+        s.add_argument("--topic", help="Kafka topic")
+        s.add_argument("--option", action="append", default=[], type=lambda x: x.split("=", 1), metavar="NAME=VALUE",
+                       help="further option of the topic's reader or writer, such as startingOffsets=earliest")
+
     s = sub.add_parser("enrich", help="posts -> tracked, enriched, keyed messages")
     s.add_argument("--posts", required=True, help="folder of landed post files")
     s.add_argument("--glob", help="file name filter inside the folder")
     s.add_argument("--lexicon", required=True, help="Parquet lexicon (word, weight)")
     s.add_argument("--wire", choices=["json", "delimited"], default="json")
     s.add_argument("--out", help="message folder (file transport)")
-    s.add_argument("--servers", help="Kafka bootstrap servers")
-    s.add_argument("--topic", help="Kafka topic")
+    topic_opts(s)
     s.add_argument("--batch", action="store_true", help="one batch run instead of a stream")
     s.add_argument("--checkpoint", help="checkpoint folder (streaming)")
     s.add_argument("--interval", help="processing-time trigger; omit to run once")
@@ -96,8 +101,7 @@ def main(argv=None) -> None:
     s.add_argument("--table")
     s.add_argument("--messages", help="message folder (file transport)")
     s.add_argument("--glob")
-    s.add_argument("--servers")
-    s.add_argument("--topic")
+    topic_opts(s)
     stream_opts(s)
     s.set_defaults(fn=cmd_ingest)
 

@@ -128,3 +128,24 @@ def label_propagation(edges: DataFrame, max_iterations: int = 10) -> DataFrame:
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("community"))
+
+
+def settled_communities(edges: DataFrame) -> DataFrame:
+    """Label propagation until nothing changes or labels swap to and fro: ``(node, community)``.
+
+    In a round every node takes the label with the largest total weight among its neighbours' labels of the round
+    before; ties go to the smallest.  Rounds end when all labels equal those of one or two rounds earlier; the
+    community is the smaller of a node's last two labels.
+    """
+    links = reliable_checkpoint(undirected(edges, "weight"))
+    labels = links.select(F.col("src").alias("node")).distinct().select("node", F.col("node").alias("label"), F.lit(None).cast("string").alias("before"))
+    while True:
+        labels = reliable_checkpoint(labels)
+        votes = links.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy(F.col("src").alias("node"), "label").agg(F.sum("weight").alias("w"))
+        heaviest = votes.join(votes.groupBy("node").agg(F.max("w").alias("w")), ["node", "w"])
+        chosen = heaviest.groupBy("node").agg(F.min("label").alias("new"))
+        after = reliable_checkpoint(labels.join(chosen, "node"))
+        moved = after.agg(F.count_if(F.col("new") != F.col("label")).alias("last"), F.count_if(~F.col("new").eqNullSafe(F.col("before"))).alias("second")).first()
+        if not moved["last"] or not moved["second"]:
+            return after.select("node", F.least("new", "label").alias("community"))
+        labels = after.select("node", F.col("new").alias("label"), F.col("label").alias("before"))

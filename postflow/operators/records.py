@@ -166,9 +166,19 @@ def parse_records(df: DataFrame, wire: str = "json", value_col: str = "value") -
 
 
 def cast_fields(df: DataFrame) -> DataFrame:
-    """Cast columns to the enriched schema types with ``try_cast`` (failures become NULL)."""
-    types = {f.name: f.dataType for f in ENRICHED_SCHEMA.fields}
-    return df.withColumns({c: F.col(c).try_cast(types[c]) for c in df.columns if c in types})
+    """Cast columns to the enriched schema types; what fails becomes NULL.
+
+    Text columns may hold times as messages write them (``Sun Mar 01 00:25:36 UTC 2026``) and packed hashtags.
+    """
+    types, found = {f.name: f.dataType.typeName() for f in ENRICHED_SCHEMA.fields}, dict(df.dtypes)
+
+    def cast(c: str) -> Column:
+        if found[c] == "string" and types[c] == "array":
+            return unpack_tags(c)
+        plain = F.col(c).try_cast(ENRICHED_SCHEMA[c].dataType)
+        return F.coalesce(tp.parse_legacy_time(c), plain) if found[c] == "string" and types[c] == "timestamp" else plain
+
+    return df.withColumns({c: cast(c) for c in df.columns if c in types})
 
 
 # --------------------------------------------------------------------- keys

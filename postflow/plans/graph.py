@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.graph import connected_components, label_propagation, pagerank
+from postflow.operators.graph import connected_components, label_propagation, pagerank, settled_communities
+from postflow.functions.hashtags import lower_tags
 from postflow.plans import common
 from postflow.plans.hashtags import cooccurrence
 
@@ -45,3 +46,19 @@ def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     comms = label_propagation(hashtag_edges(common.posts(spark, data_dir)))
     out = comms.select(F.col("node").alias("hashtag"), "community")
     return _with_size(out, "community").select("hashtag", "community", "size")
+
+
+def hashtag_affinity(posts: DataFrame) -> DataFrame:
+    """Links weighted by how much more often two hashtags meet than by chance, in thousandths (rounded down)."""
+    ids = posts.select("id").distinct().count()
+    tags = posts.select("id", F.explode(lower_tags()).alias("tag")).distinct().groupBy("tag").agg(F.count("*").alias("n"))
+    links = hashtag_edges(posts)
+    for end in ("src", "dst"):
+        links = links.join(tags.select(F.col("tag").alias(end), F.col("n").alias(f"{end}_posts")), end)
+    return links.select("src", "dst", F.expr(f"1000 * weight * {ids} div (src_posts * dst_posts)").alias("weight"))
+
+
+def hashtag_communities_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of linked hashtags by affinity, with rounds until labels settle; equal on every run."""
+    out = settled_communities(hashtag_affinity(common.posts(spark, data_dir)))
+    return _with_size(out.select(F.col("node").alias("hashtag"), "community"), "community").select("hashtag", "community", "size")

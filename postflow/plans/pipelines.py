@@ -10,19 +10,20 @@ tables and return what was written.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.hashtags import pack_tags, unpack_tags
+from postflow.functions.hashtags import unpack_tags
 from postflow.functions.timeparts import parse_stripped_time
-from postflow.operators.enrich import enrich_posts
+from postflow.operators.enrich import enrich_posts, pack_hashtags, timestamp_text
 from postflow.operators.filters import DEFAULT_PHRASES, filter_keywords
-from postflow.operators.records import encode_records, parse_json, sequence_keys
+from postflow.operators.records import cast_fields, encode_records, parse_json, sequence_keys
 from postflow.operators.sentiment import Lexicon
 from postflow.plans import common
-from postflow.plans.topic import ingested_rows, quarantine
-from postflow.schema import LEGACY_COLUMNS, PARSED_COLUMNS, PARSED_SCHEMA, STORED_SCHEMA
+from postflow.plans.topic import clean_messages, ingested_rows, parsed_messages, quarantine
+from postflow.schema import ENRICHED_COLUMNS, LEGACY_COLUMNS, PARSED_COLUMNS, PARSED_SCHEMA, STORED_SCHEMA
 from postflow.session import run_dir, unique_name
 from postflow.sources import streams, tables
 
@@ -50,16 +51,19 @@ def enrich_job(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     spread: bool = False,
+    sink_options: dict[str, str] | None = None,
 ):
     """Stream landed post files into the message topic (Kafka) or a message folder.
 
+    ``sink_options`` go to the topic's writer, such as ``kafka.compression.type``.
+
     With ``interval`` None the query processes the available files and stops;
     its checkpoint makes a rerun pick up only files not yet published.
     """
     posts = streams.source_posts(spark, posts_path, streaming=True, file_glob=file_glob,
                                  max_files_per_trigger=max_files_per_trigger, spread=spread)
     messages = pipeline_enrich(posts, lexicon, wire=wire)
-    writer = streams.sink_topic(messages, topic=topic, servers=servers, path=out_path, checkpoint=checkpoint)
+    writer = streams.sink_topic(messages, topic=topic, servers=servers, path=out_path, checkpoint=checkpoint, **(sink_options or {}))
     return streams.stream_trigger(writer, interval).start()
 
 
@@ -104,6 +108,7 @@ def ingest_job(
     wait: bool = True,
     spread: bool = False,
     quarantine_path: str | None = None,
+    source_options: dict | None = None,
 ):
     """Parse the delimited topic into typed rows; print each batch and append Parquet files.
 
@@ -112,9 +117,10 @@ def ingest_job(
     The call fails when either fails.  ``table`` declares a catalog table over
     the output folder.  With ``quarantine_path`` a third query writes the
     messages that give no clean row, with their reason, to that folder.
+    ``source_options`` go to the topic's reader, such as ``startingOffsets`` or ``minPartitions``.
     """
     messages = streams.source_topic(spark, topic=topic, servers=servers, path=messages_path, file_glob=file_glob,
-                                    spread=spread)
+                                    spread=spread, **(source_options or {}))
     rows = ingested_rows(messages)
     files = streams.sink_files(rows, out_path, f"{checkpoint_dir}/files", max_records_per_file=max_records_per_file)
     console = streams.sink_console(rows, console_rows, f"{checkpoint_dir}/console")
@@ -149,9 +155,56 @@ def pipeline_ingest(messages: DataFrame, wire: str = "delimited") -> DataFrame:
     return parse_json(decoded).select(*PARSED_COLUMNS)
 
 
+REPLAY_START = datetime(2026, 3, 8, tzinfo=timezone.utc)
+
+
+def replay_topic_from_time(spark: SparkSession, data_dir: str, start_time: datetime = REPLAY_START, **options) -> DataFrame:
+    """Ingest the topic again from ``start_time`` on, with each message's place in the topic.
+
+    ``options`` go to the topic's reader.  A query that resumes from its checkpoint ignores the start time.
+    """
+    base = run_dir(spark, "replay")
+    source = {"path": data_dir, "file_glob": "topic_messages.parquet", "spread": True} | options
+    rows = parsed_messages(streams.source_topic(spark, start_time=start_time, **source))
+    rows = rows.select("topic", "partition", "offset", *PARSED_COLUMNS)
+    streams.run_to_end(streams.stream_trigger(streams.sink_files(rows, f"{base}/rows", f"{base}/checkpoint")).start())
+    return spark.read.schema(rows.schema).parquet(f"{base}/rows")
+
+
+# --------------------------------------------------------------- CSV table
+
+# Quotes are doubled, not escaped by backslashes, and line breaks may stand inside quotes.
+CSV_OPTIONS = {
+    "quote": '"', "escape": '"', "quoteAll": "true", "multiLine": "true", "lineSep": "\n", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def csv_layout(df: DataFrame) -> DataFrame:
-    """Rows ready for a CSV sink: the hashtag array packed as 'a|b|' text (CSV has no arrays)."""
-    return df.withColumn("hashtags", pack_tags("hashtags")) if "hashtags" in df.columns else df
+    """Enriched rows as text for a CSV file: times as in messages, hashtags packed as 'a|b|'."""
+    rows = timestamp_text(df.select(*ENRICHED_COLUMNS), ["created_at", "user_created_at"])
+    return pack_hashtags(rows).select(*[F.col(c).cast("string") for c in ENRICHED_COLUMNS])
+
+
+def csv_job(messages: DataFrame, out_path: str, checkpoint: str, table: str, interval: str | None = None):
+    """Append the topic's clean messages to a CSV posts table without header, 10,000 rows a file at most."""
+    rows = csv_layout(clean_messages(messages))
+    tables.declare_table(messages.sparkSession, table, rows.schema, out_path, "csv", options=CSV_OPTIONS)
+    return streams.stream_trigger(streams.sink_files(rows, out_path, checkpoint, "csv", **CSV_OPTIONS), interval).start()
+
+
+def read_csv_posts(spark: SparkSession, table: str) -> DataFrame:
+    """A CSV posts table with proper types; an empty text reads as NULL, as CSV can't tell them apart."""
+    rows = spark.table(table)
+    return cast_fields(rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns]))
+
+
+def csv_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the topic's clean messages in a CSV table and read it back."""
+    base, name = run_dir(spark, "csv_posts"), unique_name("csv_posts")
+    messages = streams.source_topic(spark, path=data_dir, file_glob="topic_messages.parquet", spread=True)
+    streams.run_to_end(csv_job(messages, f"{base}/posts", f"{base}/checkpoint", name))
+    return read_csv_posts(spark, name)
 
 
 # ------------------------------------------------------------- land posts

@@ -68,13 +68,32 @@ def stream_watermarked_hashtag_counts(spark: SparkSession, data_dir: str) -> Dat
     return spark.read.schema("hour timestamp, hashtag string, occurrences bigint").parquet(f"{base}/counts")
 
 
-def stream_deletion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts that no deletion notice removes, released as the join's watermark passes them."""
+def stream_watermarked_hashtag_counts_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly tag counts of the hours that the run has closed, without posts received over two hours after their hour."""
+    base = run_dir(spark, "stream_closed_hours")
+    q = jobs.run_append(jobs.closed_hashtag_hours_stream(_posts_stream(spark, data_dir)), f"{base}/counts", f"{base}/checkpoint")
+    streams.run_to_end(q)
+    return spark.read.schema("hour timestamp, hashtag string, occurrences bigint").parquet(f"{base}/counts")
+
+
+def _undeleted_posts(spark: SparkSession, data_dir: str, hold: str) -> DataFrame:
+    """Posts released by a deletion filter, and those that it still holds at the end of its input."""
     base = run_dir(spark, "stream_deletion_filter")
     notices = spark.readStream.schema(FEED_NOTICE_SCHEMA).option("pathGlobFilter", "feed_notices.parquet").parquet(data_dir)
-    kept = jobs.deletion_filter_stream(_posts_stream(spark, data_dir), notices)
+    kept = jobs.deletion_filter_stream(_posts_stream(spark, data_dir), notices, hold)
     streams.run_to_end(jobs.run_append(kept, f"{base}/posts", f"{base}/checkpoint"))
-    return spark.read.schema(POST_SCHEMA).parquet(f"{base}/posts").select(*POST_COLUMNS)
+    released = spark.read.schema(POST_SCHEMA).parquet(f"{base}/posts")
+    return released.select(*POST_COLUMNS).unionByName(jobs.held_posts(spark, f"{base}/checkpoint", hold).select(*POST_COLUMNS))
+
+
+def stream_deletion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that no deletion notice removes within 96 hours, longer than the feed's notices take."""
+    return _undeleted_posts(spark, data_dir, "96 hours")
+
+
+def stream_deletion_filter_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that no deletion notice removes within 72 hours of their receipt."""
+    return _undeleted_posts(spark, data_dir, "72 hours")
 
 
 def stream_topic_to_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions import timeparts as tp
+from postflow.functions.sentiment import emoji_class
 from postflow.functions.text import normal_form, tokens
 from postflow.operators import sentiment as sent
 from postflow.operators.filters import phrase_table_matches
 from postflow.operators.snapshots import latest_rows
 from postflow.plans import common
+from postflow.session import reliable_checkpoint
 
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,12 @@ def label_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(F.col("id").alias("post_id"), "sentiment")
 
 
+def label_posts_with_scorer(spark: SparkSession, data_dir: str, scorer: sent.Scorer = emoji_class) -> DataFrame:
+    """One label per posts row by the caller's scorer; the default one reads emoji."""
+    posts = common.posts(spark, data_dir, text_heavy=True).select(F.col("id").alias("post_id"), "text")
+    return sent.with_post_sentiment(posts, scorer).select("post_id", "sentiment")
+
+
 def latest_sentiment(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """One row per post id from its latest snapshot, with ``columns`` and its ``sentiment``."""
     posts = common.posts(spark, data_dir, text_heavy=True)
@@ -119,3 +127,28 @@ def repeated_text_accounts(spark: SparkSession, data_dir: str, min_posts: int =
         F.countDistinct("id").alias("posts"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
     )
     return out.filter(F.col("posts") >= min_posts).select("user_id", "text_norm", "posts", "first_at", "last_at")
+
+
+def ranked_matches(posts: DataFrame, phrases: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most relevant posts (BM25 with k1 = 1.2 and b = 0.75) for each active phrase.
+
+    ``posts`` has one row per ``id``.  Only the phrases' own tokens are counted per post and shuffled.
+    """
+    wanted = phrases.where("active").select("phrase_id", F.explode(F.array_distinct(tokens("phrase"))).alias("token"))
+    docs = posts.select("id", tokens("text").alias("tokens")).where(F.size("tokens") > 0)
+    docs = docs.select("id", F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
+    counts = docs.groupBy("id", "length", "token").agg(F.count("*").alias("f"))
+    counts = reliable_checkpoint(counts.join(wanted.select("token").distinct(), "token", "left_semi"))
+    total = posts.select(F.size(tokens("text")).alias("length")).where("length > 0").agg(F.count("*").alias("n"), F.avg("length").alias("mean")).first()
+    rarity = counts.groupBy("token").agg(F.log1p((total["n"] - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("rarity"))
+    weight = F.col("rarity") * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("length") / F.lit(total["mean"]))
+    scores = counts.join(rarity, "token").join(wanted, "token").groupBy("phrase_id", F.col("id").alias("post_id"))
+    scores = scores.agg(F.round(F.sum(weight), 6).alias("score"))
+    best = Window.partitionBy("phrase_id").orderBy(F.desc("score"), "post_id")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("phrase_id", "rank", "post_id", "score")
+
+
+def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant posts for every tracked phrase, by each post's latest text."""
+    latest = latest_rows(common.posts(spark, data_dir, text_heavy=True), ["text"])
+    return ranked_matches(latest, common.track_phrases(spark, data_dir))

@@ -95,14 +95,9 @@ def profile_versions(rows: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     )
 
 
-def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each account's profile versions as a table (a rerun replaces it) and read it back."""
-    versions = profile_versions(_with_user(spark, data_dir))
-    base = run_dir(spark, "profile_history")
-    name = unique_name("profile_history")
-    tables.declare_table(spark, name, versions.schema, base)
-    tables.table_overwrite(versions, name)
-    return spark.table(name)
+def user_profile_history(spark: SparkSession, data_dir: str, table: str = "user_profile_history") -> DataFrame:
+    """Write each account's profile versions to ``table`` (a rerun replaces them) and read it back."""
+    return tables.replace_table(profile_versions(_with_user(spark, data_dir)), table)
 
 
 def top_users_by_followers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -9,8 +9,10 @@ runs and can be tested without a broker.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postflow.schema import MESSAGE_SCHEMA, POST_SCHEMA
@@ -73,23 +75,31 @@ def source_topic(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     spread: bool = False,
+    start_time: datetime | None = None,
     **options,
 ) -> DataFrame:
     """Messages of one topic: Kafka when ``servers`` is given, else a Parquet folder at ``path``.
 
     For Kafka, pass ``minPartitions`` in ``options`` to split offset ranges
     over more tasks; for a folder, ``spread`` spreads few small files over the cores.
+    ``start_time`` (with a time zone) starts each partition at its first offset whose message is not older; a Kafka
+    partition without one starts at its end.  For Kafka, ``startingOffsets`` names offsets instead.
     """
     if servers:
         r = (spark.readStream if streaming else spark.read).format("kafka")
         r = r.option("kafka.bootstrap.servers", servers).option("subscribe", topic)
-        for k, v in options.items():
-            r = r.option(k, v)
-        return r.load()
+        if start_time:
+            r = r.option("startingTimestamp", str(int(start_time.timestamp() * 1000)))
+            r = r.option("startingOffsetsByTimestampStrategy", "latest")
+        return r.options(**options).load()
     if path is None:
         raise ValueError("give Kafka servers or a message folder path")
     r = _reader(spark, streaming, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
     df = r.parquet(path)
+    if start_time:
+        log_files = _reader(spark, False, MESSAGE_SCHEMA, file_glob, None).parquet(path)
+        first = log_files.where(F.col("timestamp") >= F.lit(start_time)).groupBy("topic", "partition").agg(F.min("offset").alias("first"))
+        df = df.join(first, ["topic", "partition"]).where(F.col("offset") >= F.col("first")).select(*MESSAGE_SCHEMA.names)
     return _spread_files(df, spark, MESSAGE_SCHEMA, "parquet", path, file_glob) if spread else df
 
 
@@ -125,14 +135,14 @@ def sink_topic(
 
 def _print_batch(rows: int):
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"-------- batch {batch_id} --------", flush=True)
+        print(f"-------- batch {batch_id}: {batch.count()} rows, {rows} shown at most --------", flush=True)
         batch.show(rows, truncate=False)
 
     return show
 
 
 def sink_console(df: DataFrame, rows: int = 20, checkpoint: str | None = None) -> DataStreamWriter:
-    """Print each micro-batch's first ``rows`` rows to standard output.
+    """Print each micro-batch's number of rows and its first ``rows`` rows to standard output.
 
     Uses ``foreachBatch`` with ``show``, which fetches only the rows it prints;
     Spark's built-in console sink would send every row of the batch to the driver.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from postflow.schema import HASHTAG_TABLE_SCHEMA, STORED_SCHEMA
+from postflow.session import run_dir
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -107,3 +108,10 @@ def table_overwrite(df: DataFrame, name: str) -> None:
     if parts:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the rows of table ``name``, which is made in the shared folder if absent, and read it back."""
+    declare_table(df.sparkSession, name, df.schema, run_dir(df.sparkSession, name))
+    table_overwrite(df, name)
+    return df.sparkSession.table(name)

@@ -101,38 +101,44 @@ def watermarked_hashtag_counts_stream(posts: DataFrame, lateness: str = "2 hours
     return c.select(F.col("w.start").alias("hour"), "hashtag", "occurrences")
 
 
-# ------------------------------------------------------- deletion filter
+def closed_hashtag_hours_stream(posts: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Tag occurrences of each hour that ended ``lateness`` before the newest post, without posts received that late.
 
-def deletion_filter_stream(
-    posts: DataFrame,
-    notices: DataFrame,
-    before: str = "24 hours",
-    after: str = "96 hours",
-    lateness: str = "1 hour",
-) -> DataFrame:
-    """Posts with deleted ones held back: a stream-stream left outer join on the post id.
-
-    A post is held until no deletion notice can still arrive for it: notices
-    up to ``after`` its receipt (the feed's notices lag by up to about three
-    days) or up to ``before`` ahead of it remove it.  ``lateness`` is how far
-    either input may arrive out of order.  Posts matched by a notice are
-    dropped; the others are released once the watermark passes their window.
-    State is bounded by the two windows.
+    Posts without tags move the watermark too: an inner explode would filter them out before it.
     """
-    p = posts.withWatermark("received_at", lateness).alias("p")
-    d = (
-        notices.where((F.col("notice_type") == "deletion") & F.col("status_id").isNotNull())
-        .select(F.col("status_id").alias("__sid"), F.col("received_at").alias("__dat"))
-        .withWatermark("__dat", lateness)
-        .alias("d")
+    rows = posts.withWatermark("created_at", lateness).select(
+        "created_at", "received_at", F.explode_outer(lower_tags("hashtag_entities")).alias("hashtag")
+    )
+    limit = tp.utc_hour_start("created_at") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}")
+    counts = rows.where(F.col("hashtag").isNotNull() & (F.col("received_at") < limit)).groupBy(
+        F.window("created_at", "1 hour").alias("w"), "hashtag"
     )
-    cond = (
-        (F.col("p.id") == F.col("__sid"))
-        & (F.col("__dat") >= F.col("p.received_at") - F.expr(f"INTERVAL {before}"))
-        & (F.col("__dat") <= F.col("p.received_at") + F.expr(f"INTERVAL {after}"))
+    return counts.agg(F.count("*").alias("occurrences")).select(F.col("w.start").alias("hour"), "hashtag", "occurrences")
+
+
+# ------------------------------------------------------- deletion filter
+
+def deletion_filter_stream(posts: DataFrame, notices: DataFrame, hold: str = "72 hours", lateness: str = "1 hour") -> DataFrame:
+    """Posts that no deletion notice names: a stream-stream left outer join on the post id.
+
+    A post is held for ``hold`` after its receipt.  Any notice received until then removes it, also one received long
+    before the post, so notices stay in the state for good (two numbers each).  ``lateness`` is how far either input
+    may arrive out of order.  :func:`held_posts` gives the posts that are still held when a run ends.
+    """
+    deleted = notices.where("notice_type = 'deletion' and status_id is not null")
+    deleted = deleted.select("status_id", F.col("received_at").alias("deleted_at")).withWatermark("deleted_at", lateness)
+    in_time = F.col("deleted_at") <= F.col("received_at") + F.expr(f"INTERVAL {hold}")
+    joined = posts.withWatermark("received_at", lateness).join(deleted, (F.col("id") == F.col("status_id")) & in_time, "left_outer")
+    return joined.where("status_id is null").select(*posts.columns)
+
+
+def held_posts(spark: SparkSession, checkpoint: str, hold: str = "72 hours") -> DataFrame:
+    """Posts that a deletion filter still holds and that no notice has named so far, from its checkpoint."""
+    posts, notices = (
+        spark.read.format("statestore").option("joinSide", side).load(checkpoint).select("value.*") for side in ("left", "right")
     )
-    joined = p.join(d, cond, "leftOuter")
-    return joined.where(F.col("__sid").isNull()).select(*[F.col(f"p.{c}") for c in posts.columns])
+    in_time = F.col("deleted_at") <= F.col("received_at") + F.expr(f"INTERVAL {hold}")
+    return posts.join(notices, (F.col("id") == F.col("status_id")) & in_time, "left_anti")
 
 
 # ---------------------------------------------------- topic to hashtags

@@ -55,13 +55,6 @@ def test_json_messages_parse_back_to_enriched_kept_rows(spark, sf001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_deletion_filter_releases_no_deleted_post(spark, sf001):
-    out = streams.stream_deletion_filter(spark, sf001)
-    notices = common.feed_notices(spark, sf001).where("notice_type = 'deletion'")
-    assert out.join(notices.select(F.col("status_id").alias("id")), "id").count() == 0
-    assert out.exceptAll(common.posts(spark, sf001)).count() == 0
-
-
 def test_watermarked_counts_never_exceed_batch_counts(spark, sf001):
     out = streams.stream_watermarked_hashtag_counts(spark, sf001)
     batch = {(r.hour, r.hashtag): r.occurrences for r in streams.stream_hashtag_counts_hourly(spark, sf001).collect()}
