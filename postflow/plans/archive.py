@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.hashtags import entity_tags
+from postflow.operators import snapshots as snap
 from postflow.operators.enrich import enrich_posts
-from postflow.operators.sentiment import Lexicon
-from postflow.operators.snapshots import apply_deletions, latest_rows
+from postflow.operators.sentiment import Scorer
 from postflow.plans import common
 from postflow.plans.pipelines import migrate_legacy
 from postflow.plans.topic import clean_messages
@@ -17,7 +17,7 @@ from postflow.session import run_dir
 from postflow.sources import tables
 
 
-def unified_posts(posts: DataFrame, messages: DataFrame, legacy: DataFrame, lexicon: Lexicon) -> DataFrame:
+def unified_posts(posts: DataFrame, messages: DataFrame, legacy: DataFrame, scorer: Scorer) -> DataFrame:
     """One enriched row per post id, with its ``source``: live before topic before legacy, and then the latest."""
 
     def ranked(rows: DataFrame, source: str, rank: int, *order: str) -> DataFrame:
@@ -27,7 +27,7 @@ def unified_posts(posts: DataFrame, messages: DataFrame, legacy: DataFrame, lexi
 
     received = posts.select(F.col("id").alias("post_id"), "received_at", "retweet_count", F.struct(*posts.columns).alias("post"))
     newest = received.groupBy("post_id").agg(F.max_by("post", F.struct("received_at", "retweet_count")).alias("post")).select("post.*")
-    rows = ranked(enrich_posts(newest, lexicon), "live", 3, "null", "0", "0")
+    rows = ranked(enrich_posts(newest, scorer), "live", 3, "null", "0", "0")
     rows = rows.unionByName(ranked(clean_messages(messages), "topic", 2, "timestamp", "partition", "offset"))
     rows = rows.unionByName(ranked(migrate_legacy(legacy).where("_corrupt_record is null"), "legacy", 1, "null", "0", "0"))
     return rows.groupBy("post_id").agg(F.max_by("row", "order").alias("row")).select("row.*")
@@ -56,7 +56,7 @@ def anonymous_posts(posts: DataFrame, secret: str) -> DataFrame:
 
 def export_anonymous_posts(spark: SparkSession, data_dir: str, secret: str = "demo") -> DataFrame:
     """Write the current posts, without deleted ones and personal data, to a folder of their own and read it back."""
-    current = latest_rows(apply_deletions(common.posts(spark, data_dir), common.feed_notices(spark, data_dir)))
+    current = snap.latest_rows(snap.apply_deletions(common.posts(spark, data_dir), common.feed_notices(spark, data_dir)))
     out = run_dir(spark, "anonymous_posts")
     anonymous_posts(current, secret).write.parquet(out)
     return spark.read.parquet(out)
