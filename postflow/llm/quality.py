@@ -4,16 +4,23 @@ Simple rules vote on each document: for junk on its form, for insults on its
 words.  Expectation-maximisation estimates from all documents' votes how
 reliable each rule is, and from that how likely each document is bad.  These
 likelihoods are the labels for a linear scorer on hashed words, their first
-letters and the figures that the rules look at.  The scorer decides.
+letters and the figures that the rules look at.  It is fitted on all documents,
+so that insults count that few of them have.  The scorer decides.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +35,7 @@ PREFIX = 5
 # For each figure of a document's form: from where a rule calls it good (below) and junk (above).
 FORM = {"symbols": (0.08, 0.15), "capitals": (0.12, 0.3), "repeats": (0.03, 0.1), "bare_symbols": (0.04, 0.1), "double_symbols": (0.02, 0.15)}
 FIGURES = len(FORM)
+PENALTY = 0.01
 
 _CODE = np.arange(256)
 _LETTER = ((_CODE | 32) >= 97) & ((_CODE | 32) <= 122) | (_CODE >= 128)
@@ -134,42 +142,24 @@ def rule_posteriors(votes: np.ndarray, counts: np.ndarray, steps: int = 100) ->
     return 1 - part[:, 0]
 
 
-class Scorer:
-    """Logistic regression on the set of a text's hashed words and on its figures."""
+def _codes(votes: np.ndarray) -> np.ndarray:
+    """One number for each text's combination of votes."""
+    return (votes + 1) @ 3 ** np.arange(votes.shape[1])
 
-    def __init__(self) -> None:
-        self.words, self.figures, self.bias = np.zeros(2 * BUCKETS, np.float32), np.zeros(2 * FIGURES), 0.0
+
+class Scorer(NamedTuple):
+    """Weights of a text's hashed words and of its form."""
+
+    words: np.ndarray
+    form: np.ndarray
+    bias: float
 
     def scores(self, buckets: np.ndarray, first: np.ndarray, figures: np.ndarray) -> np.ndarray:
-        return _sums(self.words[buckets], first) + self._form(figures) @ self.figures + self.bias
-
-    @staticmethod
-    def _form(figures: np.ndarray) -> np.ndarray:
-        return np.concatenate([figures, form_votes(figures) == 1], axis=1)
-
-    def fit(self, buckets: np.ndarray, first: np.ndarray, figures: np.ndarray, target: np.ndarray, rounds: int = 40) -> Scorer:
-        """Full-batch steps, each feature scaled by its past gradients.
-
-        Only words whose texts are bad far more or less often than chance would have it get a weight.
-        """
-        form = self._form(figures)
-        row = np.repeat(np.arange(len(target)), np.diff(first))
-        mean = target.mean()
-        texts = np.bincount(buckets, minlength=len(self.words))
-        excess = np.bincount(buckets, target[row] - mean, len(self.words))
-        telling = (texts >= 5) & (excess**2 > 25 * texts * max(mean * (1 - mean), 1e-6))
-        past, past_form, past_bias = np.full(len(self.words), 1.0, np.float32), np.ones(form.shape[1]), 1.0
-        for _ in range(rounds):
-            wrong = 1 / (1 + np.exp(-np.clip(self.scores(buckets, first, figures), -30, 30))) - target
-            slope = np.bincount(buckets, wrong[row], len(self.words)).astype(np.float32)
-            past += slope**2
-            self.words -= 0.5 * slope / np.sqrt(past) * telling
-            slope = wrong @ form
-            past_form += slope**2
-            self.figures -= slope / np.sqrt(past_form)
-            past_bias += wrong.sum() ** 2
-            self.bias -= 0.5 * wrong.sum() / np.sqrt(past_bias)
-        return self
+        return _sums(self.words[buckets], first) + _form(figures) @ self.form + self.bias
+
+
+def _form(figures: np.ndarray) -> np.ndarray:
+    return np.concatenate([figures, form_votes(figures) == 1], axis=1)
 
 
 def _distinct(buckets: np.ndarray, first: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -180,49 +170,92 @@ def _distinct(buckets: np.ndarray, first: np.ndarray, wanted: np.ndarray | None
     return (each & 0xFFFFFFFF).astype(np.int32), np.searchsorted(each, np.arange(len(first)) << 32)
 
 
-def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000, max_fitted: int = 8_000) -> DataFrame:
+def _telling_buckets(counts: DataFrame, likely: np.ndarray, codes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Buckets most of whose texts are bad in the same way, and far more of them than chance would have it.
+
+    ``counts`` has the number of texts for each bucket and combination of votes, ``likely`` how likely each combination is bad.
+    """
+    rates = counts.sparkSession.createDataFrame([(c, *likely[c].tolist()) for c in codes.tolist()], "code long, junk double, toxic double")
+    sums = counts.where(F.col("bucket") < 2 * BUCKETS).join(F.broadcast(rates), "code").groupBy("bucket")
+    sums = sums.agg(F.sum("n").alias("n"), *(F.sum(F.col("n") * F.col(k)).alias(k) for k in ("junk", "toxic")))
+    telling = F.lit(False)
+    for kind, mean in zip(("junk", "toxic"), (n @ likely[codes] / n.sum()).tolist(), strict=True):
+        chance = mean * F.col("n") + 5 * F.sqrt(max(mean * (1 - mean), 1e-6) * F.col("n"))
+        telling |= F.col(kind) > F.greatest(chance, F.col("n") / 2)
+    return sums.where((F.col("n") >= 5) & telling).select("bucket").toArrow()["bucket"].to_numpy()
+
+
+def _fitted(rows: DataFrame, buckets: np.ndarray) -> list[Scorer]:
+    """Scorers for junk and insults by logistic regression on ``rows`` (``form``, ``words``, ``junk``, ``toxic``), whose words are in ``buckets``.
+
+    Each feature is scaled by its spread, so the penalty on a word's weight does not grow with the word's rarity.
+    """
+    rows = CountVectorizerModel.from_vocabulary([str(b) for b in buckets.tolist()], "words", "had").transform(rows.withColumn("form", array_to_vector("form")))
+    rows = VectorAssembler(inputCols=["form", "had"], outputCol="features").transform(rows).select("features", "junk", "toxic")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    scorers = []
+    for kind in ("junk", "toxic"):
+        # A text that is bad with probability p is p of a bad text and 1 - p of a good one.
+        sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col(kind).alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col(kind)).alias("weight")))
+        cases = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).select("features", F.inline(sides))
+        model = LogisticRegression(weightCol="weight", regParam=PENALTY, maxIter=100, tol=1e-4).fit(cases)
+        weights, words = model.coefficients.toArray(), np.zeros(2 * BUCKETS, np.float32)
+        words[buckets] = weights[2 * FIGURES :]
+        scorers.append(Scorer(words, weights[: 2 * FIGURES], model.intercept))
+    rows.unpersist()
+    return scorers
+
+
+def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000) -> DataFrame:
     """``docs`` with the new columns ``junk`` and ``toxic`` (probabilities), and ``accepted``, as ``(row, junk, toxic, accepted)``.
 
     ``labels`` (``doc_id``, ``toxic``) shows which words insult; at most ``max_labelled`` of its rows are used.  The rules'
-    reliability comes from all documents, and the scorers are fitted on at most ``max_fitted`` of them, those with
-    the lowest hashes.  A document is accepted if both probabilities are below one half; one without text is accepted.
+    reliability, the words that the scorers weigh and their weights come from all documents.  A document is
+    accepted if both probabilities are below one half; one without text is accepted.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     words, heads = telling_words(docs.select("doc_id", "text").join(known, "doc_id"))
     insults, _ = hashed_words(*utf8(pa.array([" ".join(INSULTS)])))
     lists = [insults[:, 0].astype(np.int64), words, heads]
+    rules = FIGURES + len(lists)
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in _slices(batches):
-            votes = np.concatenate([form_votes(form_figures(data, offsets)), word_votes(*hashed_words(data, offsets), lists)], axis=1)
-            kinds, counts = np.unique(votes, axis=0, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(kinds.tolist(), pa.list_(pa.int64())), pa.array(counts)], ["votes", "n"])
-
+            buckets, first = hashed_words(data, offsets)
+            code = _codes(np.concatenate([form_votes(form_figures(data, offsets)), word_votes(buckets, first, lists)], axis=1))
+            once, start = _distinct(buckets, first)
+            # The bucket after the last one counts all texts.
+            each, n = np.unique(np.r_[np.repeat(code, np.diff(start)) << 32 | once, code << 32 | 2 * BUCKETS], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(each >> 32), pa.array(each & 0xFFFFFFFF), pa.array(n)], ["code", "bucket", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "code long, bucket long, n long").groupBy("code", "bucket").agg(F.sum("n").alias("n"))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     # There are at most 3**5 * 2**3 combinations of votes.
-    found = docs.select("text").mapInArrow(vote, "votes array<long>, n long").groupBy("votes").agg(F.sum("n").alias("n")).orderBy("votes").collect()
+    found = counts.where(F.col("bucket") == 2 * BUCKETS).orderBy("code").collect()
     scorers = []
     if found:
-        votes, counts = np.array([r.votes for r in found]), np.array([r.n for r in found], float)
-        parts = (slice(0, FIGURES), slice(FIGURES, None))
-        likely = [dict(zip(map(tuple, votes[:, p].tolist()), rule_posteriors(votes[:, p], counts).tolist(), strict=True)) for p in parts]
+        codes, n = np.array([r.code for r in found]), np.array([r.n for r in found], float)
+        votes = codes[:, None] // 3 ** np.arange(rules) % 3 - 1
+        likely = np.zeros((3**rules, 2))
+        for k, part in enumerate((slice(0, FIGURES), slice(FIGURES, None))):
+            likely[codes, k] = rule_posteriors(votes[:, part], n)
+        weighed = np.zeros(2 * BUCKETS, bool)
+        weighed[np.concatenate([_telling_buckets(counts, likely, codes, n), *lists])] = True
 
         def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, data, offsets in _slices(batches):
                 figures, (buckets, first) = form_figures(data, offsets), hashed_words(data, offsets)
-                cast = (form_votes(figures), word_votes(buckets, first, lists))
-                target = np.stack([[known[tuple(v)] for v in x.tolist()] for known, x in zip(likely, cast, strict=True)], axis=1)
-                once, start = _distinct(buckets, first)
-                packed = [once[a:b].tobytes() for a, b in zip(start[:-1].tolist(), start[1:].tolist(), strict=True)]
-                dense = [x.tobytes() for x in np.concatenate([figures, target], axis=1)]
-                yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), pa.array(dense, pa.binary())], ["buckets", "dense"])
-
-        sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(max_fitted)
-        rows = docs.select("doc_id", "text").join(sample.distinct(), "doc_id").select("text").mapInArrow(features, "buckets binary, dense binary").limit(max_fitted).collect()
-        buckets = np.frombuffer(b"".join(r.buckets for r in rows), np.int32)
-        first = np.cumsum([0, *(len(r.buckets) // 4 for r in rows)])
-        dense = np.frombuffer(b"".join(r.dense for r in rows)).reshape(len(rows), -1)
-        scorers = [Scorer().fit(buckets, first, dense[:, :FIGURES], dense[:, FIGURES + k]) for k in (0, 1)]
+                target = likely[_codes(np.concatenate([form_votes(figures), word_votes(buckets, first, lists)], axis=1))]
+                once, start = _distinct(buckets, first, weighed)
+                form = pa.FixedSizeListArray.from_arrays(_form(figures).ravel(), 2 * FIGURES).cast(pa.list_(pa.float64()))
+                had = pa.ListArray.from_arrays(start.astype(np.int32), pc.cast(pa.array(once), pa.string()))
+                yield pa.RecordBatch.from_arrays([form, had, *map(pa.array, target.T.copy())], ["form", "words", "junk", "toxic"])
+
+        rows = docs.select("text").mapInArrow(features, "form array<double>, words array<string>, junk double, toxic double")
+        scorers = _fitted(rows, np.flatnonzero(weighed))
+    counts.unpersist()
 
     weighed = np.any([x.words != 0 for x in scorers], axis=0) if scorers else np.zeros(2 * BUCKETS, bool)
 

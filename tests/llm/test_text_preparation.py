@@ -278,6 +278,16 @@ def test_quality(spark, sf001, docs, empty):
     assert quality.accepted_documents(empty, labels).count() == 0
 
 
+def test_rare_insults_count(spark):
+    """A made-up insult that 12 of 40,000 made-up texts have; labels show it in 8 of these."""
+    rare = F.col("doc_id") % 3400 == 7
+    text = F.concat_ws(" ", *(F.concat(F.lit(k), F.abs(F.hash("doc_id", F.lit(k))) % 50) for k in "abcdef"), F.when(rare, "zorglewit"))
+    table = spark.range(40_000).withColumnRenamed("id", "doc_id").withColumn("text", text)
+    labels = table.where((rare & (F.col("doc_id") < 27_000)) | (F.col("doc_id") % 200 == 1)).select("doc_id", rare.cast("int").alias("toxic"))
+    rejected = quality.scored_documents(table, labels).where("not accepted").select("row.doc_id")
+    assert sorted(r.doc_id for r in rejected.collect()) == list(range(7, 40_000, 3400))
+
+
 def test_pipeline(spark, sf001):
     import corpus_pipeline
 
