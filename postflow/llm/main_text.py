@@ -46,6 +46,8 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|\b(hidden)\b(?!\s*=\s*["']?until)""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+# Names that tell an article's subject or a page's layout, not what an element is.
+_ASIDE = re.compile(r"(?:tag|category|has|with|no)[-_].*|(?=.*(?:article|content|entry|main|post)).*[-_]wrap(?:per)?")
 
 
 class Block(NamedTuple):
@@ -54,13 +56,19 @@ class Block(NamedTuple):
     path: tuple[int, ...]  # the elements around it, from the outside
     main: bool
     boilerplate: bool
+    named: int  # 2 if an element around it has a boilerplate name, 1 if one has it as part of a name
     heading: bool
 
 
+def _named(names: set[str]) -> int:
+    """2 if a name is one of boilerplate, 1 if a part of one is."""
+    return 2 if names & BOILERPLATE_NAMES else int(any(w in BOILERPLATE_NAMES for x in names for w in _WORD.findall(x)))
+
+
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single spaces."""
     out: list[Block] = []
-    open_: list[tuple[str, int, bool, bool]] = []  # name, number, inside main text, inside boilerplate
+    open_: list[tuple[str, int, bool, bool, int]] = []  # name, number, inside main text, inside boilerplate, inside a boilerplate name
     parts: list[str] = []
     linked = number = at = 0
 
@@ -69,8 +77,8 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         if text:
             inner = [x for x in open_ if x[0] in BLOCKS]
-            last = open_[-1] if open_ else ("", 0, False, False)
-            out.append(Block(text, linked, tuple(x[1] for x in inner), last[2], last[3], bool(inner) and inner[-1][0] in {"h1", "h2", "h3", "h4", "h5", "h6"}))
+            last = open_[-1] if open_ else ("", 0, False, False, 0)
+            out.append(Block(text, linked, tuple(x[1] for x in inner), last[2], last[3], last[4], bool(inner) and inner[-1][0] in {"h1", "h2", "h3", "h4", "h5", "h6"}))
         parts.clear()
         linked = 0
 
@@ -103,11 +111,19 @@ def page_blocks(page: str) -> list[Block]:
             if open_[p][0] == "p" or open_[p][0] in CLOSES.get(name, ()):
                 del open_[p:]
         number += 1
-        _, _, main, boilerplate = open_[-1] if open_ else ("", 0, False, False)
-        found = {w for m in _NAMES.finditer(token[4]) for w in _WORD.findall((m[1] or m[2]).lower())} if token[4] else set()
-        boilerplate |= name in BOILERPLATE or name == "header" and not main or (name not in {"html", "body"} and bool(found & BOILERPLATE_NAMES))
-        main |= name in {"article", "main"} or (name not in {"html", "body"} and bool(found & MAIN_NAMES))
-        open_.append((name, number, main, boilerplate))
+        _, _, main, boilerplate, named = open_[-1] if open_ else ("", 0, False, False, 0)
+        names: set[str] = set()
+        if token[4] and name not in {"html", "body"}:
+            names = {x for m in _NAMES.finditer(token[4]) for x in (m[1] or m[2]).lower().strip("\"'").split()}
+        own = _named({x for x in names if not _ASIDE.fullmatch(x)}) if names else 0
+        text = name in {"article", "main"}
+        called = any(w in MAIN_NAMES for x in names for w in _WORD.findall(x))
+        # Main text may stand in a wrapper that is named after a part beside it.
+        if not own and not main and (text or called and named == 1):
+            named = 0
+        boilerplate |= name in BOILERPLATE or name == "header" and not main
+        main |= text or called
+        open_.append((name, number, main, boilerplate, max(named, own)))
     said(page[at:])
     flush()
     return out
@@ -117,7 +133,7 @@ def block_cost(block: Block) -> int:
     """Cost of calling a block boilerplate, less that of calling it content, in hundredths."""
     words = block.text.count(" ") + 1
     score = -150 + 10 * min(words, 40) - 400 * block.linked // max(1, len(block.text))
-    return score + 500 * block.main + 100 * block.heading - 5000 * block.boilerplate
+    return score + 500 * block.main + 100 * block.heading - 1000 * (block.named > 0) - 5000 * block.boilerplate
 
 
 def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

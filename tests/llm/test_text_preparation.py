@@ -229,6 +229,19 @@ def test_main_text(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><article><p>Short text.</p></article><div class="sidebar"><p>Other</p></div></div>',
+        '<div class="layout has-sidebar"><main><p>Short text.</p></main><div id="comments"><div class="content">Other</div></div></div>',
+        '<article class="post tag-search"><p>Short text.</p><div class="post-comments"><article class="comment-body">Other</article></div></article>',
+        '<div class="page-with-sidebar"><div class="entry-content"><p>Short text.</p></div></div>',
+    ],
+)
+def test_main_text_in_wrappers_named_after_other_parts(page):
+    assert main_text.main_text(page) == "Short text."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(50):
