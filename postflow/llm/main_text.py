@@ -34,6 +34,8 @@ BOILERPLATE_NAMES = frozenset(
     "notification pager pagination popup promo promoted promotion recommended related replies reply respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription tags toolbar widget widgets".split()
 )
+# Elements whose own text is a paragraph.
+PARAGRAPHS = frozenset("blockquote body html p pre".split())
 MAIN_NAMES = frozenset("article body content entry main post story text".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end when one of the same group begins.
@@ -58,6 +60,7 @@ class Block(NamedTuple):
     boilerplate: bool
     named: int  # 2 if an element around it has a boilerplate name, 1 if one has it as part of a name
     heading: bool
+    paragraph: bool
 
 
 def _named(names: set[str]) -> int:
@@ -77,8 +80,9 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         if text:
             inner = [x for x in open_ if x[0] in BLOCKS]
+            within = inner[-1][0] if inner else "body"
             last = open_[-1] if open_ else ("", 0, False, False, 0)
-            out.append(Block(text, linked, tuple(x[1] for x in inner), last[2], last[3], last[4], bool(inner) and inner[-1][0] in {"h1", "h2", "h3", "h4", "h5", "h6"}))
+            out.append(Block(text, linked, tuple(x[1] for x in inner), last[2], last[3], last[4], within in {"h1", "h2", "h3", "h4", "h5", "h6"}, within in PARAGRAPHS))
         parts.clear()
         linked = 0
 
@@ -136,6 +140,15 @@ def block_cost(block: Block) -> int:
     return score + 500 * block.main + 100 * block.heading - 1000 * (block.named > 0) - 5000 * block.boilerplate
 
 
+def block_costs(blocks: list[Block]) -> list[int]:
+    """The cost of each block.  On a page that marks no main text, paragraphs without links are content whatever their length."""
+    costs = [block_cost(b) for b in blocks]
+    if any(b.main and not b.boilerplate and not b.named for b in blocks):
+        return costs
+    # 500 is more than all edges of a block together.
+    return [max(c, 500) if b.paragraph and not (b.linked or b.boilerplate or b.named) else c for b, c in zip(blocks, costs, strict=True)]
+
+
 def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     latest: dict[tuple[int, ...], int] = {}
     for i, block in enumerate(blocks):
@@ -185,7 +198,7 @@ def minimum_cut(costs: list[int], edges: list[tuple[int, int, int]]) -> list[boo
 def main_text(page: str) -> str:
     """The text of a page's content blocks, joined by empty lines."""
     blocks = page_blocks(page)
-    content = minimum_cut([block_cost(b) for b in blocks], list(_edges(blocks)))
+    content = minimum_cut(block_costs(blocks), list(_edges(blocks)))
     return "\n\n".join(b.text for b, kept in zip(blocks, content, strict=True) if kept)
 
 

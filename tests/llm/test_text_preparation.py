@@ -242,6 +242,11 @@ def test_main_text_in_wrappers_named_after_other_parts(page):
     assert main_text.main_text(page) == "Short text."
 
 
+def test_short_paragraphs_of_a_page_without_marked_main_text():
+    page = '<body><nav><a href="/">Home</a></nav><p>Who is there?</p><p>Nobody.</p><div class="sidebar"><p>Other</p></div><p>Oh.</p><footer>End</footer></body>'
+    assert main_text.main_text(page) == "Who is there?\n\nNobody.\n\nOh."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(50):
