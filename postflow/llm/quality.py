@@ -78,7 +78,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(low, high - low), data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
 
 
-def telling_words(labelled: DataFrame, most: int = 5000) -> tuple[np.ndarray, np.ndarray]:
+def telling_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of words, and of first letters, that texts labelled ``toxic`` = 1 have and others hardly ever.
 
     A bucket needs so many toxic texts that among all buckets hardly one would have them by chance.
@@ -101,7 +101,7 @@ def telling_words(labelled: DataFrame, most: int = 5000) -> tuple[np.ndarray, np
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     least = (math.log(counts.count()) + 1) / math.log(1 / min(share, 0.5))
     pure = counts.where((F.col("bad") >= least) & (F.col("bad") >= 0.9 * F.col("n")))
-    found = np.array([r.bucket for r in pure.orderBy(F.desc("bad"), "bucket").limit(most).collect()], np.int64)
+    found = np.array([r.bucket for r in pure.orderBy("bucket").collect()], np.int64)
     return found[found < BUCKETS], found[found >= BUCKETS]
 
 

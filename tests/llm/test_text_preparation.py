@@ -296,6 +296,15 @@ def test_quality(spark, sf001, docs, empty):
     assert quality.accepted_documents(empty, labels).count() == 0
 
 
+def test_all_telling_words_are_found(spark):
+    """Made-up texts, of which the toxic ones share 6,000 words."""
+    insults = " ".join(f"{i:04}z" for i in range(6000))
+    table = spark.createDataFrame([(insults, 1)] * 20 + [("plain words", 0)] * 20, "text string, toxic int")
+    found, heads = quality.telling_words(table)
+    buckets, _ = quality.hashed_words(*words.utf8(pa.array([insults])))
+    assert set(found) == set(buckets[:, 0]) and set(heads) == set(buckets[:, 1])
+
+
 def test_rare_insults_count(spark):
     """A made-up insult that 12 of 40,000 made-up texts have; labels show it in 8 of these."""
     rare = F.col("doc_id") % 3400 == 7
