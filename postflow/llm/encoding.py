@@ -19,8 +19,9 @@ import pyarrow as pa
 
 from postflow.llm.words import BLOCK, row_slices, utf8
 
-SLICE = 16 * BLOCK  # bytes of text encoded together
-REMEMBERED = 1_500_000  # distinct pieces that a worker keeps
+SLICE = 4 * BLOCK  # bytes of text encoded together
+REMEMBERED = 128 * BLOCK  # bytes that a worker keeps for the distinct pieces it has met
+PIECE = 120  # bytes that a piece takes besides its text
 
 # Bytes that start a visible character which joins with nothing before it: visible ASCII, and the first byte of U+00C0 to U+00FF.
 _PLAIN = np.zeros(256, bool)
@@ -45,6 +46,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.held = 0
         self.first, self.length, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -78,9 +80,10 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > REMEMBERED:
+        if self.held > REMEMBERED:
             self._forget()
         new = [x for x in distinct if x not in self.known]
+        self.held += PIECE * len(new) + sum(map(len, new))
         if new:
             ids = self.encode([x.decode("utf-8", "replace") for x in new])
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
