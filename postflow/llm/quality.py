@@ -216,7 +216,7 @@ def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-    words, heads = telling_words(docs.select("doc_id", "text").join(known, "doc_id"))
+    words, heads = telling_words(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
     insults, _ = hashed_words(*utf8(pa.array([" ".join(INSULTS)])))
     lists = [insults[:, 0].astype(np.int64), words, heads]
     rules = FIGURES + len(lists)
