@@ -32,6 +32,7 @@ from postflow.session import run_dir, table_path
 SYMBOLS, CHUNK = 24, 4
 MEMBERS = 500  # documents compared with one other in a task
 PAIR_BLOCK = 1000
+FILTER_BITS = 1 << 25
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -142,6 +143,18 @@ def _link_groups(width: int, percent: int):
     return run
 
 
+def _with_key_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key_1`` is in ``wanted``, and some others, without a shuffle of ``rows``.
+
+    ``wanted`` becomes a bitmap of ``FILTER_BITS`` bits, however many keys it has.
+    """
+    place = F.pmod("key_1", F.lit(FILTER_BITS))
+    word, bit = (place / 64).cast("int"), F.expr(f"shiftleft(1L, cast(pmod(key_1, {FILTER_BITS}) % 64 as int))")
+    bitmap = wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    rows = rows.withColumn("word", word).withColumn("bit", bit)
+    return rows.join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).drop("word", "bit", "bits")
+
+
 def _groups(keyed: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The sketch of every row, and the group of every set of shingles that is linked with another."""
     spark, folder = keyed.sparkSession, run_dir(keyed.sparkSession, "near-duplicates")
@@ -152,14 +165,14 @@ def _groups(keyed: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
 
     schema = f"doc_id {dict(keyed.dtypes)['doc_id']}, key_1 long, key_2 long, n_shingles long, set_id binary, keys array<long>"
     sketch = saved(keyed.select("doc_id", "key_1", "key_2", "text").mapInArrow(_sketch(width), schema), "sketch")
-    keys = sketch.select("set_id", F.explode("keys").alias("key")).distinct()
+    keys = sketch.where("n_shingles > 0").groupBy("set_id").agg(F.first("keys").alias("keys")).select("set_id", F.explode(F.array_distinct("keys")).alias("key"))
     centers = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
     members = saved(keys.join(centers, "key"), "members")
 
     one = sketch.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
     one = one.agg(F.min(F.struct("key_1", "key_2")).alias("k"))
     one = saved(one.select("set_id", "k.*"), "sets")
-    copies = keyed.join(one, ["key_1", "key_2"]).groupBy("set_id").agg(F.first("text").alias("text"))
+    copies = _with_key_among(keyed.select("key_1", "key_2", "text"), one).join(one, ["key_1", "key_2"]).groupBy("set_id").agg(F.first("text").alias("text"))
     texts = saved(copies, "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
