@@ -8,11 +8,9 @@ of several texts together is the union of theirs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.session import table_path
-
 WORDS = 5
 KEPT = 0.25  # part of all hashes
 
@@ -21,7 +19,7 @@ def with_fingerprint(rows: DataFrame, text: str, name: str, kept: float = KEPT)
     """``rows`` with the sorted hashes of the fingerprint of column ``text`` in the new column ``name``.
 
     Words are runs of characters other than white space.  A text with fewer than five has one hash for all of them.
-    If no hash of a text is low enough, its lowest one is kept; a text without words (or null) has no hashes.
+    A text none of whose hashes is low enough has no hashes, like one without words and a null one.
     """
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     rows = rows.withColumn(name, F.transform(words, lambda w: F.xxhash64(w)))
@@ -30,61 +28,17 @@ def with_fingerprint(rows: DataFrame, text: str, name: str, kept: float = KEPT)
     short = F.when(F.size(word) > 0, F.array(F.xxhash64(word))).otherwise(F.array().cast("array<bigint>"))
     rows = rows.withColumn(name, F.when(F.size(word) >= WORDS, runs).otherwise(short))
     limit = -(2**63) - 1 + int(2**64 * kept)
-    low = F.filter(name, lambda h: h <= limit)
-    rows = rows.withColumn(name, F.when(F.exists(name, lambda h: h <= limit), low).when(F.size(name) > 0, F.array(F.array_min(name))).otherwise(low))
-    return rows.withColumn(name, F.array_sort(F.array_distinct(name)))
+    return rows.withColumn(name, F.array_sort(F.array_distinct(F.filter(name, lambda h: h <= limit))))
 
 
 def likeness(one: str, two: str) -> Column:
-    """Estimated part of the smaller text's runs of words that the other text has too; 1 for two texts without words."""
+    """Estimated part of the smaller text's runs of words that the other text has too.
+
+    It is null if one of the two has no hashes, as is common for texts of a few words: then nothing can be said.
+    """
     least = F.least(F.size(one), F.size(two))
-    equal = (F.col(one) == F.col(two)).cast("double")
-    return F.when(least == 0, equal).otherwise(F.size(F.array_intersect(one, two)) / least)
+    return F.when(least > 0, F.size(F.array_intersect(one, two)) / least)
 
 
 def printed(hashes: str) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), "")
-
-
-def with_next_text(docs: DataFrame, size: int = 2000) -> DataFrame:
-    """``(doc_id, text, hashes, next)``: each document with the text and hashes of the next one in descending doc_id.
-
-    After the last document comes the first.  Null ids come last, and equal ids are in order of their texts.  Ranges
-    of about ``size`` documents are put in order on their own, each with the first document of the range after it.
-    """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = max(1, min(10_000, rows.count() // size))
-    bounds = rows.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0] or []
-    limits = F.array(*map(F.lit, sorted(set(bounds)))) if bounds else F.array().cast("array<bigint>")
-    part = F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(F.filter(limits, lambda b: b < F.col("doc_id"))))
-    rows = rows.withColumn("part", part)
-
-    heads = rows.groupBy("part").agg(F.max("doc_id").alias("head"))  # one row for each range
-    order = Window.orderBy(F.desc("part"))
-    first = F.first("head").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    last = F.lead("part").over(order).isNull()
-    heads = heads.select("part", F.when(last, first).otherwise(F.lead("head").over(order)).alias("follower"))
-    after = rows.drop("part").join(heads, F.col("doc_id").eqNullSafe(F.col("follower"))).groupBy("part").agg(F.min("text").alias("text"))
-    after = after.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text", "part", F.lit(1).alias("after"))
-
-    rows = rows.withColumn("after", F.lit(0)).unionByName(after).repartition("part")
-    rows = with_fingerprint(rows, "text", "hashes")
-    within = Window.partitionBy("part").orderBy("after", F.desc_nulls_last("doc_id"), "text")
-    return rows.withColumn("next", F.lead(F.struct("text", "hashes")).over(within)).where("after = 0").select("doc_id", "text", "hashes", "next")
-
-
-def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents, and how well they tell an edited copy from another document.
-
-    The edited copy has the last third of the text replaced by the beginning of the next document.
-    """
-    rows = with_next_text(spark.read.parquet(table_path(data_dir, "documents")))
-    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - third).cast("int")), F.substring("next.text", F.lit(1), third))
-    rows = with_fingerprint(rows.withColumn("edited", edited), "edited", "edited_hashes").withColumn("next_hashes", F.col("next.hashes"))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), printed("hashes").alias("fingerprint"),
-        printed("edited_hashes").alias("edited_fingerprint"), likeness("hashes", "edited_hashes").alias("near_edited"),
-        likeness("hashes", "next_hashes").alias("near_next"),
-    )

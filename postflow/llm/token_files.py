@@ -133,6 +133,30 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     return docs.join(places, ["part", "nth"]).select("doc_id", (F.col("before") + F.col("earlier") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def read_tokens(wanted: DataFrame, path: str) -> DataFrame:
+    """``(doc_id, place, id)``: single ids from the files at ``path``, for the rows ``(doc_id, place)`` of ``wanted``.
+
+    ``place`` counts from 0 within the document.  Only the segments that hold wanted ids are opened, and no other ids are
+    decoded there.  Places outside a document and unknown documents have no row; a doc_id stored more than once gives
+    the id of each.
+    """
+    segments = wanted.sparkSession.read.parquet(path)
+    docs = segments.select("part", "nth", "sizes", F.posexplode("doc_ids").alias("i", "doc_id"))
+    first = F.aggregate(F.slice("sizes", 1, F.col("i")), F.lit(0).cast("long"), lambda total, n: total + n)
+    docs = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    docs = docs.select("part", "nth", "doc_id", first.alias("first"), F.element_at("sizes", F.col("i") + 1).alias("size"))
+    places = wanted.select("doc_id", F.col("place").cast("long").alias("place")).join(docs, "doc_id").where("place >= 0 and place < size")
+    kind = dict(wanted.dtypes)["doc_id"]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [id_at(memoryview(packed.as_buffer()).cast("B"), i) for packed, i in zip(batch.column("packed"), batch.column("at").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("place"), pa.array(ids, pa.int64())], ["doc_id", "place", "id"])
+
+    rows = places.withColumn("at", F.col("first") + F.col("place")).join(segments.select("part", "nth", "packed"), ["part", "nth"])
+    return rows.select("doc_id", "place", "at", "packed").mapInArrow(look_up, f"doc_id {kind}, place long, id long")
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents to token files and report, from these files, where each document's ids are and their checksum."""
     path = run_dir(spark, "token-files")

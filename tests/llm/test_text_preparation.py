@@ -97,12 +97,24 @@ def test_token_counts(docs, empty, rows):
     assert token_counts.token_counts(empty, tokenizer_path("piece_bpe_32k.model")).count() == 0
 
 
-def test_fingerprints(docs, rows):
-    order = sorted(rows, key=lambda r: (-(r[0] if r[0] is not None else -1), r[1] or ""))
-    got = fingerprints.with_next_text(docs, size=9).select("doc_id", "text", F.col("next.text").alias("next")).collect()
-    assert sorted(map(str, got)) == sorted(str(type(got[0])(doc_id=a[0], text=a[1] or "", next=b[1] or "")) for a, b in zip(order, [*order[1:], order[0]], strict=True))
+def test_fingerprints(spark, docs, rows, empty):
     marked = fingerprints.with_fingerprint(docs.select("doc_id", "text"), "text", "f", kept=1.0).collect()
     assert all(len(r.f) == len({tuple(x) for x in _cased(r.text)}) for r in marked)
+    assert fingerprints.with_fingerprint(empty, "text", "f").count() == 0
+
+    # Made-up passages: a part of a text has no hash that the text lacks, and texts together have the hashes of all.
+    text = _prose(random.Random(8), 400).split()
+    parts = [" ".join(text[i : i + n]) for n in (3, 6, 9, 200) for i in range(0, 200, 7)]
+    pairs = spark.createDataFrame([(" ".join(text), x) for x in parts], "whole string, part string")
+    pairs = fingerprints.with_fingerprint(fingerprints.with_fingerprint(pairs, "whole", "a"), "part", "b")
+    for r in pairs.select("*", fingerprints.likeness("a", "b").alias("near")).collect():
+        assert r.near == (1.0 if r.b else None) or len(r.part.split()) < fingerprints.WORDS
+    halves = spark.createDataFrame([(" ".join(text[:200]), " ".join(text[196:]), " ".join(text))], "x string, y string, both string")
+    for name in ("x", "y", "both"):
+        halves = fingerprints.with_fingerprint(halves, name, f"{name}_f")
+    r = halves.first()
+    assert sorted({*r.x_f, *r.y_f}) == r.both_f
+    assert 60 < len(r.both_f) < 140  # about a quarter
 
 
 def _cased(text: str | None) -> list:
@@ -151,6 +163,11 @@ def test_token_files(spark, docs, rows, tmp_path):
     starts = np.cumsum([0, *map(len, ids[:-1])]).tolist()
     assert [tuple(r) for r in got] == [(r[0], s, len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for r, s, x in zip(order, starts, ids, strict=True)]
 
+    named = {r[0]: x for r, x in zip(order, ids, strict=True) if r[0] not in (None, 7)}  # document 7 is there twice
+    wanted = [(doc, place) for doc, x in named.items() for place in {0, len(x) // 2, len(x) - 1}]
+    asked = spark.createDataFrame([*wanted, (3, -1), (3, 10**6), (12345, 0), (None, 0)], "doc_id long, place int")
+    assert sorted(map(tuple, token_files.read_tokens(asked, path).collect())) == sorted((doc, place, named[doc][place]) for doc, place in wanted)
+
 
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 5000])
 def test_single_ids_are_read_in_place(n):
