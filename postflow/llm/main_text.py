@@ -25,15 +25,21 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
-# Elements whose text is not part of a page's main text.
-BOILERPLATE = frozenset("aside button dialog footer form head menu nav option select textarea title".split())
-# Words in class, id and role that name such parts.
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline-links comment comments complementary consent contentinfo "
-    "cookie cookies disclaimer discussion disqus dropdown footer form gdpr hidden login masthead menu menubar modal nav navbar navigation newsletter notice notices "
-    "notification pager pagination popup promo promoted promotion recommended related replies reply respond search share sharing sidebar signup "
-    "skip social sponsor sponsored subscribe subscription tags toolbar widget widgets".split()
+# What speaks against an element's text, in hundredths like all costs: elements that never hold prose, parts around the main text, and weaker signs.
+NEVER, BESIDE, PERHAPS = 2000, 700, 250
+ELEMENTS = (
+    dict.fromkeys("button head option select textarea title".split(), NEVER)
+    | dict.fromkeys("aside dialog footer header menu nav".split(), BESIDE)
+    | {"form": BESIDE}  # some frameworks put the whole page in a form
 )
+# Words in class, id and role that name such parts.
+COMMENTS = frozenset("comment comments discussion disqus replies reply respond".split())
+NAMES = dict.fromkeys(
+    "ad ads advert advertisement advertising adverts alert breadcrumb breadcrumbs byline-links complementary consent contentinfo cookie cookies "
+    "disclaimer dropdown footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice notices notification pager "
+    "pagination popup promo promoted promotion recommended related share sharing sidebar signup skip social sponsor sponsored subscribe subscription".split(),
+    BESIDE,
+) | dict.fromkeys("banner form hidden search tags toolbar widget widgets".split(), PERHAPS)
 # Elements whose own text is a paragraph.
 PARAGRAPHS = frozenset("blockquote body html p pre".split())
 MAIN_NAMES = frozenset("article body content entry main post story text".split())
@@ -42,14 +48,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^\"'>]|\"[^\"]*\"|'[^']*')*/>|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)|<[!?][^>]*>?|<[a-zA-Z/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|\b(hidden)\b(?!\s*=\s*["']?until)""", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names that tell an article's subject or a page's layout, not what an element is.
-_ASIDE = re.compile(r"(?:tag|category|has|with|no)[-_].*|(?=.*(?:article|content|entry|main|post)).*[-_]wrap(?:per)?")
+_SUBJECT = re.compile(r"(?:tag|category|has|with|no)[-_]")
+_LAYOUT = re.compile(r".*[-_]wrap(?:per)?")
 
 
 class Block(NamedTuple):
@@ -57,21 +65,53 @@ class Block(NamedTuple):
     linked: int  # characters inside links
     path: tuple[int, ...]  # the elements around it, from the outside
     main: bool
-    boilerplate: bool
-    named: int  # 2 if an element around it has a boilerplate name, 1 if one has it as part of a name
+    against: int  # the strongest sign against it among the elements around it
     heading: bool
     paragraph: bool
 
 
-def _named(names: set[str]) -> int:
-    """2 if a name is one of boilerplate, 1 if a part of one is."""
-    return 2 if names & BOILERPLATE_NAMES else int(any(w in BOILERPLATE_NAMES for x in names for w in _WORD.findall(x)))
+class Element(NamedTuple):
+    name: str
+    number: int
+    main: bool = False
+    sure: int = 0  # what speaks against the text in it
+    named: int = 0  # the same, from signs that main text inside, or most of the page's text, can outweigh
+
+
+def _named(attributes: str) -> tuple[int, int, bool]:
+    """What class, id and role say against an element's text, surely and perhaps, and whether they name main text.
+
+    A name of several words is taken for what its last known word says, as in ``entry-footer`` and ``sidebar-content``.
+    """
+    sure = perhaps = 0
+    main = False
+    for found in _ATTRIBUTE.finditer(attributes):
+        key, value = found[1].lower(), (found[2] or "").strip("\"'")
+        if key == "hidden" and value != "until-found" or key == "style" and _UNSEEN.search(value):
+            sure = NEVER
+        if key not in {"class", "id", "role"}:
+            continue
+        for name in value.split():
+            words, name = [w.lower() for w in _WORD.findall(name)], name.lower()
+            known = [w for w in words if w in NAMES or w in MAIN_NAMES]
+            if _SUBJECT.match(name):
+                continue
+            if COMMENTS.intersection(words):
+                sure = max(sure, BESIDE)
+            elif name in NAMES:
+                cost = NAMES[name]
+                sure, perhaps = max(sure, cost * (cost == BESIDE)), max(perhaps, cost)
+            elif MAIN_NAMES.intersection(known) and _LAYOUT.fullmatch(name) or known and known[-1] in MAIN_NAMES:
+                main = True
+            elif known:
+                perhaps = max(perhaps, NAMES[known[-1]])
+    return sure, perhaps, main
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single spaces."""
-    out: list[Block] = []
-    open_: list[tuple[str, int, bool, bool, int]] = []  # name, number, inside main text, inside boilerplate, inside a boilerplate name
+    out: list[tuple[str, int, list[Element]]] = []
+    open_: list[Element] = []
     parts: list[str] = []
     linked = number = at = 0
 
@@ -79,10 +119,7 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            inner = [x for x in open_ if x[0] in BLOCKS]
-            within = inner[-1][0] if inner else "body"
-            last = open_[-1] if open_ else ("", 0, False, False, 0)
-            out.append(Block(text, linked, tuple(x[1] for x in inner), last[2], last[3], last[4], within in {"h1", "h2", "h3", "h4", "h5", "h6"}, within in PARAGRAPHS))
+            out.append((text, linked, open_.copy()))
         parts.clear()
         linked = 0
 
@@ -91,7 +128,7 @@ def page_blocks(page: str) -> list[Block]:
         if text:
             text = html.unescape(text)
             parts.append(text)
-            if any(x[0] == "a" for x in open_):
+            if any(x.name == "a" for x in open_):
                 linked += len(text)
 
     for token in _TOKEN.finditer(page):
@@ -105,48 +142,65 @@ def page_blocks(page: str) -> list[Block]:
         elif name == "br":
             parts.append(" ")
         if token[2]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None and (name in BLOCKS or not any(x[0] in BLOCKS for x in open_[depth:])):
+            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i].name == name), None)
+            if depth is not None and (name in BLOCKS or not any(x.name in BLOCKS for x in open_[depth:])):
                 del open_[depth:]
             continue
         if name in VOID:
             continue
-        if name in BLOCKS and (p := next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] in BLOCKS), None)) is not None:
-            if open_[p][0] == "p" or open_[p][0] in CLOSES.get(name, ()):
+        if name in BLOCKS and (p := next((i for i in range(len(open_) - 1, -1, -1) if open_[i].name in BLOCKS), None)) is not None:
+            if open_[p].name == "p" or open_[p].name in CLOSES.get(name, ()):
                 del open_[p:]
         number += 1
-        _, _, main, boilerplate, named = open_[-1] if open_ else ("", 0, False, False, 0)
-        names: set[str] = set()
-        if token[4] and name not in {"html", "body"}:
-            names = {x for m in _NAMES.finditer(token[4]) for x in (m[1] or m[2]).lower().strip("\"'").split()}
-        own = _named({x for x in names if not _ASIDE.fullmatch(x)}) if names else 0
-        text = name in {"article", "main"}
-        called = any(w in MAIN_NAMES for x in names for w in _WORD.findall(x))
-        # Main text may stand in a wrapper that is named after a part beside it.
-        if not own and not main and (text or called and named == 1):
-            named = 0
-        boilerplate |= name in BOILERPLATE or name == "header" and not main
-        main |= text or called
-        open_.append((name, number, main, boilerplate, max(named, own)))
+        sure, named, called = _named(token[4]) if token[4] and name not in {"html", "body"} else (0, 0, False)
+        within = any(x.main for x in open_)
+        if name in ELEMENTS and not (name == "header" and within):
+            cost = ELEMENTS[name]
+            sure, named = max(sure, cost * (name != "form")), max(named, cost)
+        open_.append(Element(name, number, name in {"article", "main"} or called, sure, named))
     said(page[at:])
     flush()
-    return out
+
+    # Text that is not linked in each element that may be beside the main text, and on the whole page.
+    prose: dict[int, int] = {}
+    total = 0
+    for text, links, around in out:
+        if not any(x.sure for x in around):
+            total += len(text) - links
+            for x in around:
+                if x.named:
+                    prose[x.number] = prose.get(x.number, 0) + len(text) - links
+    return [_block(text, links, around, {k for k, n in prose.items() if 2 * n > total}) for text, links, around in out]
+
+
+def _block(text: str, linked: int, around: list[Element], outweighed: set[int]) -> Block:
+    """A block with what the elements around it say; ``outweighed`` are those that hold most of the page's text."""
+    main, named = False, 0
+    for x in around:
+        if x.main and not x.sure and (x.name in {"article", "main"} or named <= PERHAPS):
+            main, named = True, 0  # main text may stand in a wrapper that is named after a part beside it
+        elif x.number not in outweighed:
+            named = max(named, x.named)
+    inner = [x for x in around if x.name in BLOCKS]
+    within = inner[-1].name if inner else "body"
+    against = max(named, max((x.sure for x in around), default=0))
+    return Block(text, linked, tuple(x.number for x in inner), main, against, within in {"h1", "h2", "h3", "h4", "h5", "h6"}, within in PARAGRAPHS)
 
 
 def block_cost(block: Block) -> int:
     """Cost of calling a block boilerplate, less that of calling it content, in hundredths."""
     words = block.text.count(" ") + 1
-    score = -150 + 10 * min(words, 40) - 400 * block.linked // max(1, len(block.text))
-    return score + 500 * block.main + 100 * block.heading - 1000 * (block.named > 0) - 5000 * block.boilerplate
+    score = -150 + 10 * min(words, 40) - 600 * block.linked // max(1, len(block.text))
+    return score + 500 * block.main * (block.against < BESIDE) + 100 * block.heading - block.against
 
 
 def block_costs(blocks: list[Block]) -> list[int]:
     """The cost of each block.  On a page that marks no main text, paragraphs without links are content whatever their length."""
     costs = [block_cost(b) for b in blocks]
-    if any(b.main and not b.boilerplate and not b.named for b in blocks):
+    if any(b.main and not b.against for b in blocks):
         return costs
     # 500 is more than all edges of a block together.
-    return [max(c, 500) if b.paragraph and not (b.linked or b.boilerplate or b.named) else c for b, c in zip(blocks, costs, strict=True)]
+    return [max(c, 500) if b.paragraph and not (b.linked or b.against) else c for b, c in zip(blocks, costs, strict=True)]
 
 
 def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
@@ -163,36 +217,68 @@ def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
 def minimum_cut(costs: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
     """Whether each node is on the side of the source, whose capacity to it is its cost; a negative cost is one to the sink.
 
-    Flow is sent along shortest paths until none is left.
+    A node whose cost outweighs all its edges is settled at once, and its edges then count as costs of its neighbours.
+    For the others, flow is sent along all shortest paths of a length at a time until none is left.
     """
-    left: list[dict[int, int]] = [{} for _ in costs]
+    costs, left = list(costs), [{} for _ in costs]
     for a, b, capacity in edges:
-        left[a][b] = left[a].get(b, 0) + capacity
-        left[b][a] = left[b].get(a, 0) + capacity
-    supply, demand = [max(0, c) for c in costs], [max(0, -c) for c in costs]
+        if capacity:
+            left[a][b] = left[a].get(b, 0) + capacity
+            left[b][a] = left[b].get(a, 0) + capacity
+    side: list[bool | None] = [None] * len(costs)
+    around = [sum(x.values()) for x in left]
+    waiting = list(range(len(costs)))
+    while waiting:
+        i = waiting.pop()
+        if side[i] is None and (costs[i] > around[i] or -costs[i] >= around[i]):
+            side[i] = costs[i] > around[i]
+            for j, capacity in left[i].items():
+                if side[j] is None:
+                    costs[j] += capacity if side[i] else -capacity
+                    around[j] -= capacity
+                    del left[j][i]
+                    waiting.append(j)
+
+    rest = [i for i, x in enumerate(side) if x is None]
     while True:
-        came: dict[int, int] = {i: -1 for i, s in enumerate(supply) if s}
-        queue, end = deque(came), None
+        level = {i: 0 for i in rest if costs[i] > 0}
+        queue, end = deque(level), None
         while queue:
             i = queue.popleft()
-            if demand[i]:
-                end = i
+            if end is not None and level[i] >= end:
                 break
             for j, capacity in left[i].items():
-                if capacity and j not in came:
-                    came[j] = i
+                if capacity and j not in level:
+                    level[j] = level[i] + 1
                     queue.append(j)
+                    if costs[j] < 0:
+                        end = level[j]
         if end is None:
-            return [i in came for i in range(len(costs))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(demand[end], supply[path[-1]], *(left[a][b] for b, a in zip(path, path[1:], strict=False)))
-        demand[end] -= flow
-        supply[path[-1]] -= flow
-        for b, a in zip(path, path[1:], strict=False):
-            left[a][b] -= flow
-            left[b][a] += flow
+            return [i in level if x is None else x for i, x in enumerate(side)]
+        arcs, at = {i: list(left[i]) for i in level}, dict.fromkeys(level, 0)
+        for source in [i for i, x in level.items() if not x]:
+            path = [source]
+            while path and costs[source] > 0:
+                i = path[-1]
+                if costs[i] < 0:
+                    steps = list(zip(path, path[1:], strict=False))
+                    flow = min(costs[source], -costs[i], *(left[a][b] for a, b in steps))
+                    costs[source] -= flow
+                    costs[i] += flow
+                    for a, b in steps:
+                        left[a][b] -= flow
+                        left[b][a] += flow
+                    path = [source]
+                elif at[i] == len(arcs[i]):
+                    path.pop()
+                    if path:
+                        at[path[-1]] += 1
+                else:
+                    j = arcs[i][at[i]]
+                    if level.get(j) == level[i] + 1 and left[i][j]:
+                        path.append(j)
+                    else:
+                        at[i] += 1
 
 
 def main_text(page: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -264,6 +265,57 @@ def test_short_paragraphs_of_a_page_without_marked_main_text():
     assert main_text.main_text(page) == "Who is there?\n\nNobody.\n\nOh."
 
 
+ARTICLE = (
+    "<p>The river rose again in the night, and by morning the lower road was under water.</p>"
+    "<p>Nobody in the village had seen it so high since the spring of the long rains.</p>"
+    "<p>They carried the sheep over the bridge, two at a time, and counted them on the other side.</p>"
+)
+MENU = '<nav><ul><li><a href="/">Home</a></li><li><a href="/news">News and weather</a></li></ul></nav>'
+READERS = '<div class="comments"><h3>Comments</h3><div class="comment-body"><p>What a flood that was, I still remember how my uncle lost his barn.</p></div></div>'
+
+
+# Layouts made up after common ones; each holds the three paragraphs of ARTICLE as its main text.
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body><form id="aspnetForm"><input type="hidden">{MENU}<div id="MainContent">{ARTICLE}</div></form><footer>Contact us</footer></body>',
+        f'<form id="form1"><div class="header">Site</div>{ARTICLE}</form>',
+        f'{MENU}<article style="overflow:hidden">{ARTICLE}</article>',
+        f'<article aria-hidden="false">{ARTICLE}</article>{READERS}',
+        f'<article data-x="hidden gems">{ARTICLE}</article>',
+        f'<div class="elementor-widget elementor-widget-theme-post-content"><div class="elementor-widget-container">{ARTICLE}</div></div><div class="widget">Tags: rain</div>',
+        f'<article><svg class="icon"/>{ARTICLE}</article><aside><svg><path d="M0"/></svg>Other stories</aside>',
+        f'<div class="content-sidebar-wrap"><main class="content">{ARTICLE}</main><aside class="sidebar">Subscribe to our letter today</aside></div>',
+        f'<div id="page"><div id="content"><div class="post hentry">{ARTICLE}<div class="post-navigation"><a href="1">Older</a></div></div></div>{READERS}</div>',
+        f'<table><tr><td width="120"><a href="a">Archive</a><br><a href="b">Links</a></td><td>{ARTICLE}</td></tr></table>',
+        f'<div class="storyBody">{ARTICLE}</div><div class="shareTools">Share this page with all your friends</div>',
+        f'<div class="container"><div class="row"><div class="col-md-8">{ARTICLE}</div><div class="col-md-4 sidebar"><p>About the author of these pages</p></div></div></div>',
+        f'<section role="main">{ARTICLE}</section><section role="complementary"><p>More from the region, every day at eight.</p></section>',
+        f'<div class="has-cookie-notice"><div class="cookie-notice">We use cookies for many good reasons. <button>Accept</button></div><div class="text">{ARTICLE}</div></div>',
+        f'<article class="post tag-search category-comments no-sidebar">{ARTICLE}</article>',
+        f'<div class="page-with-sidebar"><div class="entry-content">{ARTICLE}</div><div class="entry-footer">Posted in weather by the editor</div></div>',
+        f'<!-- <article>old</article> --><div>{ARTICLE}</div><script>document.write("<p>Buy now</p>")</script><noscript>Please enable scripts</noscript>',
+        f'<main><header><a href="/rain">Rain</a></header>{ARTICLE}<footer>Filed under weather</footer></main>',
+        f'<body class="modal-open">{MENU}{ARTICLE}<div class="modal" style="display: none"><p>Sign up now and never miss any story from the village again.</p></div></body>',
+        f'<div class="widget-area"><div class="article-body">{ARTICLE}</div></div><div class="related-posts"><a href="x">The day the bridge fell</a></div>',
+        f'<div hidden>Draft of a text that nobody should read, not even the editors.</div><article>{ARTICLE}</article>',
+        f'<section class="banner-layout">{ARTICLE}</section><ul class="pagination"><li><a href="2">2</a></li></ul>',
+        f"<article>{ARTICLE}</article><section class='reader-comments'><article><p>I was there, and it was even worse than you say here.</p></article></section>",
+    ],
+)
+def test_main_text_of_common_layouts(page):
+    assert main_text.main_text(page) == ARTICLE.removeprefix("<p>").removesuffix("</p>").replace("</p><p>", "\n\n")
+
+
+def test_large_pages_take_time_in_proportion():
+    """Blocks of all lengths and kinds, so that many of them are left for the flow."""
+    rng = random.Random(3)
+    cells = [rng.choice(["<td>%s</td>", "<li><a>%s</a></li>", "<p>%s</p>", "<div>%s</div></div><div>"]) % _prose(rng, rng.randint(1, 40)) for _ in range(8000)]
+    start = time.process_time()
+    assert main_text.main_text("".join(cells))
+    assert time.process_time() - start < 5
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(50):
