@@ -32,6 +32,19 @@ def post_tags(posts: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def carried_tags(posts: DataFrame, **at: Column) -> DataFrame:
+    """Every hashtag of each post id with every value of ``at``: ``(post_id, hashtag, *at)``, each combination once.
+
+    A post carries the lower-cased tags of any of its rows, at the times (or users) of any of its rows.  Both are
+    gathered with one shuffle on the post id.
+    """
+    values = F.struct(*(c.alias(name) for name, c in at.items()))
+    per_post = posts.groupBy(F.col("id").alias("post_id")).agg(
+        F.array_distinct(F.flatten(F.collect_set(lower_tags("hashtag_entities")))).alias("tags"), F.collect_set(values).alias("at")
+    )
+    return per_post.select("post_id", F.explode("tags").alias("hashtag"), "at").select("post_id", "hashtag", F.inline("at"))
+
+
 def tag_pairs(tags: Column) -> Column:
     """All unordered pairs ``(tag_a < tag_b)`` of one post's distinct tags, as an array of structs.
 

@@ -8,6 +8,9 @@ user name, so parsing flags rows that do not convert in ``_corrupt_record``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,31 +97,13 @@ def _int(field: Column, kind: str = "int") -> Column:
     return F.when(field.rlike(_INTEGER), field.try_cast(kind))
 
 
-def delimited_fields(value: Column) -> dict[str, Column]:
-    """Named raw fields of a delimited value: 1-18 trimmed of spaces, 19 (text) as is."""
-    parts = F.split(value, DELIMITER, FIELD_COUNT)
-    raw = {i: F.get(parts, i - 1) for i in range(1, FIELD_COUNT + 1)}
-    trimmed = {i: F.trim(raw[i]) for i in range(1, FIELD_COUNT)}
-    trimmed[FIELD_COUNT] = raw[FIELD_COUNT]
-    trimmed[0] = F.size(parts)
-    return trimmed
-
-
 def _null_word(c: Column) -> Column:
     return F.when(c != F.lit("null"), c)
 
 
-def parse_delimited(df: DataFrame, value_col: str = "value", with_reason: bool = False) -> DataFrame:
-    """Delimited values to typed enriched columns plus ``_corrupt_record``.
-
-    The value is split at ', ' into at most 19 fields, the last keeping the
-    rest, so commas inside the text survive.  A value with fewer than 19 fields,
-    or a non-empty field that fails its conversion, is kept whole in
-    ``_corrupt_record`` and its failed fields are NULL.  ``with_reason`` adds
-    ``reason``: 'short' or 'bad_field' for corrupt rows, NULL otherwise.
-    """
-    f = delimited_fields(F.col(value_col))
-    converted = {
+def _typed_fields(f: dict[int, Column]) -> dict[str, tuple[Column | None, Column]]:
+    """The enriched columns up to the hashtags from the raw fields 1 to 15; with a field, if its conversion can fail."""
+    return {
         "created_at": (f[1], tp.parse_legacy_time(f[1])),
         "post_id": (f[2], _int(f[2], "bigint")),
         "user_id": (f[3], _int(f[3], "bigint")),
@@ -134,26 +119,66 @@ def parse_delimited(df: DataFrame, value_col: str = "value", with_reason: bool =
         "user_created_month": (f[13], F.try_add(_int(f[13]), F.lit(1))),
         "user_created_year": (f[14], F.try_add(_int(f[14]), F.lit(1900))),
         "hashtags": (None, F.when(f[15].isNotNull(), unpack_tags(f[15]))),
-        "user_name": (None, f[17]),
-        "retweet_count": (f[18], _int(f[18])),
-        "text": (None, f[19]),
     }
-    failures = [
-        (src.isNotNull() & (src != F.lit("")) & out.isNull())
-        for src, out in converted.values()
-        if src is not None
-    ]
-    bad = F.lit(False)
-    for x in failures:
-        bad = bad | x
-    short = f[0] < FIELD_COUNT
+
+
+def _bound(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with new columns that are computed once, however often later columns and filters use them.
+
+    Filters are not pushed below a generator, so they can't take copies of these expressions with them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
+def _converted(df: DataFrame, fields: dict[str, tuple[Column | None, Column]], **more: Column) -> DataFrame:
+    """``df`` with the typed columns of ``fields``, ``more``, and ``bad``: whether a non-empty field failed its conversion."""
+    given = F.array(*(F.coalesce(src != "", F.lit(False)) for src, _ in fields.values() if src is not None))
+    out = _bound(df, {name: c for name, (_, c) in fields.items()} | more | {"__given": given})
+    failed = [F.get("__given", i) & F.col(name).isNull() for i, name in enumerate(n for n, (src, _) in fields.items() if src is not None)]
+    return out.withColumn("bad", reduce(or_, failed)).drop("__given")
+
+
+def parse_delimited(df: DataFrame, value_col: str = "value", with_reason: bool = False) -> DataFrame:
+    """Delimited values to typed enriched columns plus ``_corrupt_record``.
+
+    The value is split at ', ' into at most 19 fields, the last keeping the
+    rest, so commas inside the text survive.  A value with fewer than 19 fields,
+    or a non-empty field that fails its conversion, is kept whole in
+    ``_corrupt_record`` and its failed fields are NULL.  ``with_reason`` adds
+    ``reason``: 'short' or 'bad_field' for corrupt rows, NULL otherwise.
+    """
+    others = [c for c in df.columns if c != value_col]
+    rows = df.select(*others, F.col(value_col).alias("__value"), F.split(value_col, DELIMITER, FIELD_COUNT).alias("__parts"))
+    f = {i: F.trim(F.get("__parts", i - 1)) for i in range(1, FIELD_COUNT)}
+    fields = _typed_fields(f) | {"user_name": (None, f[17]), "retweet_count": (f[18], _int(f[18])), "text": (None, F.get("__parts", FIELD_COUNT - 1))}
+    rows = _converted(rows, fields, __size=F.size("__parts"))
+    reason = F.when(F.col("__size") < FIELD_COUNT, F.lit("short")).when(F.col("bad"), F.lit("bad_field"))
+    rows = rows.withColumn("reason", reason).withColumn("_corrupt_record", F.when(F.col("reason").isNotNull(), F.col("__value")))
+    return rows.select(*others, *fields, "_corrupt_record", *["reason"] * with_reason)
+
+
+def repair_shifted(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Delimited values whose last fields a comma in the user name has shifted, as typed enriched rows.
+
+    The value is split at every ', '.  It is repaired if its first 15 parts convert, part 16 repeats the post id, and
+    exactly one part after the 18th, the last one excepted, can be the retweet count.  The name then reaches from part 17
+    to that count, and the text is all that follows it.  Other values give no row: those that are sound and those
+    that could be read in several ways.
+    """
     others = [c for c in df.columns if c != value_col]
-    reason = F.when(short, F.lit("short")).when(bad, F.lit("bad_field"))
-    cols = [F.col(c) for c in others] + [out.alias(name) for name, (_, out) in converted.items()]
-    cols.append(F.when(short | bad, F.col(value_col)).alias("_corrupt_record"))
-    if with_reason:
-        cols.append(reason.alias("reason"))
-    return df.select(*cols)
+    rows = df.select(*others, F.split(value_col, DELIMITER, -1).alias("__parts"))
+    rows = rows.where(F.size("__parts") > FIELD_COUNT)
+    f = {i: F.trim(F.get("__parts", i - 1)) for i in range(1, FIELD_COUNT)}
+    fields = _typed_fields(f)
+    places = F.sequence(F.lit(FIELD_COUNT - 1), F.size("__parts") - 2)  # from 0, without the last part
+    counts = F.filter(places, lambda i: F.trim(F.get("__parts", i)).rlike("^[0-9]+$") & F.trim(F.get("__parts", i)).try_cast("int").isNotNull())
+    rows = _converted(rows, fields, __again=_int(f[16], "bigint"), __shifted=_int(f[18]).isNull(), __counts=counts)
+    rows = rows.where(~F.col("bad") & (F.col("__again") == F.col("post_id")) & F.col("__shifted") & (F.size("__counts") == 1))
+    at = F.get("__counts", 0)
+    name = F.trim(F.array_join(F.slice("__parts", 17, at - 16), DELIMITER))
+    text = F.array_join(F.slice("__parts", at + 2, F.size("__parts")), DELIMITER)
+    count = F.trim(F.get("__parts", at)).cast("int")
+    return rows.select(*others, *fields, name.alias("user_name"), count.alias("retweet_count"), text.alias("text"))
 
 
 def parse_records(df: DataFrame, wire: str = "json", value_col: str = "value") -> DataFrame:

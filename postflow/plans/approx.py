@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions import timeparts as tp
-from postflow.operators.hashtags import post_tags
+from postflow.operators.hashtags import carried_tags, post_tags
 from postflow.plans import common
 
 
@@ -16,8 +16,7 @@ def approx_hashtag_users(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     Sketches merge map-side, so a hot hashtag reaches the final stage as one
     small sketch per task.
     """
-    pairs = post_tags(common.posts(spark, data_dir), tp.utc_date("created_at").alias("day"),
-                      F.col("user.id").alias("user_id"))
+    pairs = carried_tags(common.posts(spark, data_dir), day=tp.utc_date("created_at"), user_id=F.col("user.id"))
     return pairs.groupBy("day", "hashtag").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
 
 

@@ -7,6 +7,8 @@ hashtag); the hashtag *table* keeps every tag as written.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,12 +16,12 @@ from pyspark.sql import types as T
 from postflow.functions import timeparts as tp
 from postflow.functions.hashtags import entity_tags, lower_tags, unpack_tags
 from postflow.operators.filters import DEFAULT_PHRASES, filter_keywords
-from postflow.operators.hashtags import hashtag_rows, post_tags, tag_pairs
+from postflow.operators.hashtags import carried_tags, hashtag_rows, post_tags, tag_pairs
 from postflow.operators.sentiment import with_post_sentiment
 from postflow.operators.snapshots import latest_rows
 from postflow.plans import common
 from postflow.schema import HASHTAG_TABLE_SCHEMA
-from postflow.session import run_dir, unique_name
+from postflow.session import folder_exists, run_dir, unique_name
 from postflow.sources import tables
 
 
@@ -64,6 +66,64 @@ def build_hashtag_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_hashtag_table(rows, name, out, "overwrite").select("post_hour", "hashtag")
 
 
+_RUNS = "run int, version string, taken_until timestamp, post_date date"
+
+
+def _refresh_runs(spark: SparkSession, path: str) -> DataFrame:
+    """What earlier runs renewed: a row for each run and date."""
+    return spark.read.schema(_RUNS).parquet(f"{path}/runs") if folder_exists(spark, f"{path}/runs") else spark.createDataFrame([], _RUNS)
+
+
+def refresh_hashtags(posts: DataFrame, path: str, until: datetime | None = None) -> list[date]:
+    """Renew the hashtag table at ``path`` for the dates of posts received since the last run, and return these dates.
+
+    Posts received before ``until`` are taken (all, by default).  Each touched date is written anew, from all posts of
+    that date taken so far, to a folder of its own; other dates are neither read nor written.  A run counts once its
+    last file, the list of its dates, is there, so one that was interrupted or repeated adds nothing twice.  Readers
+    of :func:`read_hashtags` see each date as its latest run left it.
+    """
+    spark = posts.sparkSession
+    last = _refresh_runs(spark, path).agg(F.max("run").alias("run"), F.max("taken_until").alias("until")).first()
+    if until is None:
+        newest = posts.agg(F.max("received_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("until")
+        taken = posts.join(F.broadcast(newest.toDF("__until")), F.col("received_at") < F.col("__until")).drop("__until")
+        limit = newest.toDF("until")
+    else:
+        taken = posts.where(F.col("received_at") < F.lit(until))
+        limit = spark.range(1).select(F.lit(until).cast("timestamp").alias("until"))
+    new = taken if last.until is None else taken.where(F.col("received_at") >= F.lit(last.until))
+    day = tp.utc_date("created_at")
+    dates = sorted(r[0] for r in new.select(day.alias("day")).distinct().collect())
+    if not dates:
+        return []
+    version = unique_name("v")
+    first, end = (F.lit(datetime.combine(d, time(), timezone.utc)) for d in (dates[0], dates[-1] + timedelta(days=1)))
+    # The range of times is pushed to the scan.
+    rows = taken.where((F.col("created_at") >= first) & (F.col("created_at") < end) & day.isin(dates))
+    rows = rows.select(day.alias("post_date"), tp.utc_hour("created_at").alias("post_hour"), F.explode(entity_tags()).alias("hashtag"))
+    rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "post_date").parquet(f"{path}/rows")
+    run = (last.run or 0) + 1
+    log = spark.createDataFrame([(run, version, d) for d in dates], "run int, version string, post_date date").crossJoin(limit)
+    log.select("run", "version", F.col("until").alias("taken_until"), "post_date").coalesce(1).write.mode("append").parquet(f"{path}/runs")
+    return dates
+
+
+def read_hashtags(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`refresh_hashtags` keeps: ``(post_date, post_hour, hashtag, last_run)``."""
+    latest = _refresh_runs(spark, path).groupBy("post_date").agg(F.max(F.struct("run", "version")).alias("at"))
+    latest = latest.select("post_date", "at.version", F.col("at.run").alias("last_run"))  # one row for each date
+    rows = spark.read.schema("post_hour int, hashtag string, version string, post_date date").parquet(f"{path}/rows")
+    return rows.join(F.broadcast(latest), ["version", "post_date"]).select("post_date", "post_hour", "hashtag", "last_run")
+
+
+def refresh_hashtag_table(spark: SparkSession, data_dir: str, first_until: datetime = datetime(2026, 3, 8, tzinfo=timezone.utc)) -> DataFrame:
+    """Build the hashtag table from the posts received before ``first_until``, and renew it by the later ones."""
+    path, posts = run_dir(spark, "refreshed_hashtags"), common.posts(spark, data_dir)
+    refresh_hashtags(posts, path, first_until)
+    refresh_hashtags(posts, path)
+    return read_hashtags(spark, path)
+
+
 def legacy_hashtag_rows(legacy: DataFrame) -> DataFrame:
     """Hashtag rows from the old 17-string table: one row per packed tag, hour as an integer."""
     hour = F.when(F.trim(F.col("tweethours")).rlike(r"^[+-]?[0-9]+$"), F.trim(F.col("tweethours")).try_cast("int"))
@@ -106,8 +166,7 @@ def hashtag_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_by_hour(posts: DataFrame) -> DataFrame:
-    pairs = post_tags(posts, tp.utc_hour_start("created_at").alias("hour"))
-    return pairs.groupBy("hour", "hashtag").agg(F.countDistinct("post_id").alias("posts"))
+    return carried_tags(posts, hour=tp.utc_hour_start("created_at")).groupBy("hour", "hashtag").agg(F.count("*").alias("posts"))
 
 
 def top_hashtags_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -116,8 +175,8 @@ def top_hashtags_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     ``row_number() <= k`` lets Spark apply a per-task group limit before the
     shuffle by day, so each day's shuffle carries at most k rows per task.
     """
-    pairs = post_tags(_posts(spark, data_dir), tp.utc_date("created_at").alias("day"))
-    counts = pairs.groupBy("day", "hashtag").agg(F.countDistinct("post_id").alias("posts"))
+    pairs = carried_tags(_posts(spark, data_dir), day=tp.utc_date("created_at"))
+    counts = pairs.groupBy("day", "hashtag").agg(F.count("*").alias("posts"))
     w = Window.partitionBy("day").orderBy(F.col("posts").desc(), F.col("hashtag"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("day", F.col("rank").cast("int"), "hashtag", "posts")
@@ -157,7 +216,7 @@ def hashtag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, and on which post, each hashtag first appeared, and its distinct posts overall."""
-    pairs = post_tags(_posts(spark, data_dir), F.col("created_at"))
+    pairs = carried_tags(_posts(spark, data_dir), created_at=F.col("created_at"))
     per_post = pairs.groupBy("hashtag", "post_id").agg(F.min("created_at").alias("created_at"))
     first = F.min(F.struct("created_at", "post_id"))
     return per_post.groupBy("hashtag").agg(first.alias("__f"), F.count("*").alias("posts")).select(
@@ -170,12 +229,8 @@ def first_seen_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct authors and distinct posts per (UTC day, hashtag)."""
-    posts = _posts(spark, data_dir)
-    rows = posts.select(F.col("id").alias("post_id"), tp.utc_date("created_at").alias("day"), F.col("user.id").alias("user_id")).distinct()
-    # A post carries the tags of any of its rows.
-    return post_tags(posts).distinct().join(rows, "post_id").groupBy("day", "hashtag").agg(
-        F.countDistinct("user_id").alias("users"), F.countDistinct("post_id").alias("posts")
-    )
+    rows = carried_tags(_posts(spark, data_dir), day=tp.utc_date("created_at"), user_id=F.col("user.id"))
+    return rows.groupBy("day", "hashtag").agg(F.countDistinct("user_id").alias("users"), F.countDistinct("post_id").alias("posts"))
 
 
 def retweets_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:

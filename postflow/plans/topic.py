@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.functions import timeparts as tp
-from postflow.operators.records import decode_payload, parse_delimited
+from postflow.operators.records import decode_payload, parse_delimited, repair_shifted
 from postflow.plans import common
-from postflow.schema import PARSED_COLUMNS
-from postflow.session import run_dir
+from postflow.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, MESSAGE_SCHEMA, PARSED_COLUMNS
+from postflow.session import run_dir, unique_name
+from postflow.sources import tables
 
 
 def parsed_messages(messages: DataFrame, with_reason: bool = False) -> DataFrame:
@@ -41,6 +43,34 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return bad.unionByName(nulls)
 
 
+# A message's place in the topic.
+PLACE = ["topic", "partition", "offset"]
+
+
+def repaired_messages(messages: DataFrame) -> DataFrame:
+    """Messages set aside only because a comma in the user name shifted their last fields, with place and typed fields."""
+    return repair_shifted(decode_payload(messages), "value").select(*PLACE, *ENRICHED_COLUMNS)
+
+
+def repair_job(messages: DataFrame, table: str) -> DataFrame:
+    """Add repaired messages to ``table`` and return those that stay in quarantine.
+
+    A message is added once, however often the job runs.  ``table`` has the message's place before the enriched columns.
+    """
+    repaired = repaired_messages(messages)
+    tables.table_append(repaired.dropDuplicates(PLACE).join(messages.sparkSession.table(table).select(*PLACE), PLACE, "left_anti"), table)
+    return quarantine(messages).join(repaired.select(*PLACE), PLACE, "left_anti")
+
+
+def repair_shifted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the topic's shifted messages and read the table that they are added to."""
+    name = unique_name("repaired_posts")
+    schema = T.StructType([*(MESSAGE_SCHEMA[c] for c in PLACE), *ENRICHED_SCHEMA.fields])
+    tables.declare_table(spark, name, schema, run_dir(spark, "repaired_posts"))
+    repair_job(common.messages(spark, data_dir), name)
+    return spark.table(name)
+
+
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string, raw string"
 
 

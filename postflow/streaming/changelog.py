@@ -3,7 +3,7 @@
 File sinks only append, so an update-mode aggregation writes each micro-batch's
 changed rows under ``batch_id=<n>``; a replayed batch whose folder is already
 committed is skipped, which keeps the table exact after a restart.  Readers take, per key, the row
-of the highest batch id.  ``compact`` folds the log into one snapshot.
+of the highest batch id.
 """
 
 from __future__ import annotations
@@ -13,11 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+from postflow.session import folder_exists
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -29,7 +25,7 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id}"
-        if not _committed(batch.sparkSession, folder):
+        if not folder_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
             batch.write.mode("append").parquet(folder)
 
     return write

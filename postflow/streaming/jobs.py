@@ -8,12 +8,19 @@ repeating output.  The ``*_stream`` functions are the pure transforms; the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import timedelta
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postflow.functions import timeparts as tp
 from postflow.functions.hashtags import lower_tags
+from postflow.operators.records import JSON_OPTIONS
 from postflow.operators.sentiment import Lexicon, with_post_sentiment
 from postflow.plans.topic import clean_messages
 from postflow.sources import streams
@@ -43,13 +50,44 @@ def run_update_table(counts: DataFrame, table_path: str, checkpoint: str, interv
 
 # --------------------------------------------------------------- dedupe
 
-def dedupe_stream(posts: DataFrame, forget_after: str = "48 hours") -> DataFrame:
+def _first_receipts(forget_after: int):
+    """Keep each id's first receipt as state, and pass rows on that find none or one over ``forget_after`` microseconds old."""
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ids, times = (np.frombuffer(x, np.int64).tolist() for x in (state.get if state.exists else (b"", b"")))
+        first, passed, forgotten = dict(zip(ids, times, strict=True)), [], state.getCurrentWatermarkMs() * 1000 - forget_after
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches)).sort_values("at")
+            for post, at, row in zip(rows["id"].tolist(), rows["at"].tolist(), rows["row"], strict=True):
+                if post not in first or at > first[post] + forget_after:
+                    first[post] = at
+                    passed.append(row)
+        first = {post: at for post, at in first.items() if at >= forgotten}
+        if first:
+            state.update(tuple(np.fromiter(x, np.int64, len(first)).tobytes() for x in (first.keys(), first.values())))
+            state.setTimeoutTimestamp((min(first.values()) + forget_after) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if passed:
+            yield pd.DataFrame({"row": passed})
+
+    return run
+
+
+def dedupe_stream(posts: DataFrame, forget_after: timedelta = timedelta(hours=48), groups: int = 1024) -> DataFrame:
     """Pass each post id on once; an id is forgotten ``forget_after`` of receipt time after its first receipt.
 
-    State per id expires with the watermark on ``received_at``, so it stays
-    bounded by the ids received within ``forget_after``.
+    The rule holds within a micro-batch as between them, whatever their size.  Ids are dealt to ``groups`` by their hash;
+    a group's state has two numbers for each id, and those that the watermark on ``received_at`` has passed are dropped.
+    Rows received more than ``forget_after`` before the newest one are late and may be dropped too.
     """
-    return posts.withWatermark("received_at", forget_after).dropDuplicatesWithinWatermark(["id"])
+    columns = [F.pmod(F.xxhash64("id"), F.lit(groups)).alias("nth"), "id", "received_at", F.unix_micros("received_at").alias("at")]
+    rows = posts.withWatermark("received_at", f"{forget_after.total_seconds()} seconds")
+    rows = rows.select(*columns, F.to_json(F.struct(*posts.columns), JSON_OPTIONS).alias("row")).groupBy("nth")
+    first = rows.applyInPandasWithState(
+        _first_receipts(forget_after // timedelta(microseconds=1)), "row string", "ids binary, times binary", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return first.select(F.from_json("row", posts.schema, JSON_OPTIONS).alias("post")).select("post.*")
 
 
 def run_append(df: DataFrame, path: str, checkpoint: str, interval: str | None = None, **options) -> StreamingQuery:

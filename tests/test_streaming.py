@@ -9,6 +9,8 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from postflow.operators.enrich import enrich_posts
 from postflow.operators.sentiment import Lexicon
 from postflow.plans.pipelines import land_job, read_landed
@@ -99,6 +101,24 @@ def test_dedupe_passes_each_id_once(spark, tmp_path):
     assert got.count() == 20 and got.select("id").distinct().count() == 20
 
 
+@pytest.mark.parametrize("batches", [[[0, 60, 40, 47]], [[0, 40], [60, 47]], [[0], [48], [49, 96], [98]]])
+def test_dedupe_forgets_an_id_after_48_hours(spark, tmp_path, batches):
+    """Receipts of one made-up post at these hours, in one batch or with restarts between; others keep time moving."""
+    src, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
+    post = _posts(spark, 0, 1).drop("received_at")
+    start = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    for hours in batches:
+        _land(spark, post.crossJoin(spark.createDataFrame([(start + dt.timedelta(hours=h),) for h in hours], "received_at timestamp")), src)
+        streams.run_to_end(jobs.run_append(jobs.dedupe_stream(streams.source_posts(spark, src, streaming=True)), out, chk))
+    got = sorted(int((r[0] - start.replace(tzinfo=None)).total_seconds() // 3600) for r in spark.read.parquet(out).select("received_at").collect())
+    want, first = [], None
+    for h in (h for hours in batches for h in sorted(hours)):
+        if first is None or h > first + 48:
+            want.append(h)
+            first = h
+    assert got == want and len(got) > 1
+
+
 def _sessions_batch(posts):
     from pyspark.sql import functions as F
 
