@@ -8,15 +8,18 @@ processing-time trigger in production.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.plans import common
 from postflow.plans.pipelines import land_job, read_landed
 from postflow.schema import FEED_NOTICE_SCHEMA, POST_COLUMNS, POST_SCHEMA, STORED_COLUMNS
 from postflow.session import run_dir, unique_name
 from postflow.sources import streams
-from postflow.streaming import jobs
+from postflow.streaming import fanout, jobs
 from postflow.streaming.changelog import read_changelog
 
 
@@ -107,26 +110,18 @@ def stream_topic_to_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ compaction
 
-def compact_files(spark: SparkSession, table: str, source_path: str, target_path: str,
-                  rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite a date-partitioned posts folder into about ``rows_per_file`` rows per file.
+def compact_files(spark: SparkSession, table: str, source_path: str, target_path: str, rows_per_file: int | None = None) -> DataFrame:
+    """Rewrite a date-partitioned posts folder into few, evenly large files.
 
-    Rows are read through the folder's commit log.  Each date gets
-    ceil(rows / rows_per_file) writer tasks (hash-spread by post id), so a large
-    date is split over many tasks instead of one.  The result goes to a new
-    folder and the catalog table is pointed at it, so table readers see the
-    old files or the new ones, never both.  ``target_path`` must not exist yet;
-    nothing is deleted.
+    Rows are read through the folder's commit log.  Adaptive execution splits large dates and joins small ones, so that each
+    task writes about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``; ``rows_per_file`` may set a further limit.
+    The result goes to a new folder and the catalog table is pointed at it, so table readers see the
+    old files or the new ones, never both.  ``target_path`` must not exist yet; nothing is deleted.
     """
-    rows = read_landed(spark, source_path)
-    per_date = rows.groupBy("post_date").agg(F.count("*").alias("__n")).select(
-        "post_date", F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_file))).cast("int").alias("__files")
-    )
-    row_hash = F.xxhash64(*[F.col(c) for c in STORED_COLUMNS if c != "post_date"])
-    spread = rows.join(F.broadcast(per_date), "post_date").withColumn("__slot", F.pmod(row_hash, F.col("__files")))
-    n_tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    out = spread.repartition(n_tasks, "post_date", "__slot").drop("__files", "__slot")
-    out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).partitionBy("post_date").parquet(target_path)
+    writer = read_landed(spark, source_path).hint("rebalance", "post_date").write.mode("errorifexists").partitionBy("post_date")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(target_path)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target_path}'")
     if any(c.isPartition for c in spark.catalog.listColumns(table)):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
@@ -142,3 +137,16 @@ def compact_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
                  table=name, file_glob="posts.parquet", spread=True)
     streams.run_to_end(q)
     return compact_files(spark, name, f"{base}/landed", f"{base}/compacted").select(*STORED_COLUMNS)
+
+
+# -------------------------------------------------- one pass, several tables
+
+def route_posts_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the posts about each tracked topic to a table of its own in one pass, and read all these tables."""
+    base, topics = run_dir(spark, "posts_by_topic"), fanout.topic_phrases(common.track_phrases(spark, data_dir))
+    writer = _posts_stream(spark, data_dir).writeStream.foreachBatch(fanout.topic_writer(POST_COLUMNS, topics, f"{base}/topics"))
+    streams.run_to_end(streams.stream_trigger(streams.stream_recovery(writer, f"{base}/checkpoint")).start())
+    tables = [
+        fanout.read_batches(spark, fanout.topic_path(f"{base}/topics", t), POST_SCHEMA).select(F.lit(t).alias("topic"), *POST_COLUMNS) for t in topics
+    ]
+    return reduce(DataFrame.unionByName, tables, spark.createDataFrame([], T.StructType([T.StructField("topic", T.StringType()), *POST_SCHEMA.fields])))

@@ -135,8 +135,10 @@ def sink_topic(
 
 def _print_batch(rows: int):
     def show(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # counted and shown, but evaluated once
         print(f"-------- batch {batch_id}: {batch.count()} rows, {rows} shown at most --------", flush=True)
         batch.show(rows, truncate=False)
+        batch.unpersist()
 
     return show
 
