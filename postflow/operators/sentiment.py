@@ -43,6 +43,13 @@ class Lexicon:
         return S.token_score(tokens(text), self.weights) + 2
 
 
+class NegationLexicon(Lexicon):
+    """A lexicon scorer for which 'not good' is negative and 'very bad' very negative."""
+
+    def __call__(self, text: Column) -> Column:
+        return S.negated_score(tokens(text), self.weights) + 2
+
+
 def with_post_sentiment(df: DataFrame, scorer: Scorer, text_col: str = "text", out: str = "sentiment") -> DataFrame:
     """Add the post label: the last sentence's class, or '' when there is no sentence."""
     last = F.try_element_at(sentences(text_col), F.lit(-1))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.sentiment import with_post_sentiment
+from postflow.operators.sentiment import Scorer, with_post_sentiment
 from postflow.operators.snapshots import latest_rows
 from postflow.plans import common
 from postflow.schema import SENTIMENT_LABELS
@@ -63,12 +65,21 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("annotator", "posts", "agreed", (F.col("agreed") / F.col("posts")).cast("double").alias("rate"))
 
 
+def scorer_confusion(posts: DataFrame, labels: DataFrame, scorer: Scorer) -> DataFrame:
+    """How often a scorer gives each class to posts of each majority label: ``(true_label, predicted, posts)``."""
+    m = majority(votes(labels)).where(F.col("label").isNotNull()).select("post_id", F.col("label").alias("true_label"))
+    latest = latest_rows(posts.join(m.select(F.col("post_id").alias("id")), "id", "left_semi"), ["text"])
+    predicted = with_post_sentiment(latest, scorer).select(F.col("id").alias("post_id"), F.col("sentiment").alias("predicted"))
+    return m.join(predicted, "post_id").groupBy("true_label", "predicted").agg(F.count("*").alias("posts"))
+
+
+def scorer_accuracy(posts: DataFrame, labels: DataFrame, scorers: dict[str, Scorer]) -> DataFrame:
+    """The share of labelled posts that each scorer gets right: ``(scorer, posts, right, rate)``."""
+    right = F.sum(F.when(F.col("true_label") == F.col("predicted"), F.col("posts")).otherwise(0))
+    parts = [scorer_confusion(posts, labels, x).agg(F.sum("posts").alias("posts"), right.alias("right")).withColumn("scorer", F.lit(name)) for name, x in scorers.items()]
+    return reduce(DataFrame.unionByName, parts).select("scorer", "posts", "right", (F.col("right") / F.col("posts")).alias("rate"))
+
+
 def lexicon_scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of lexicon labels (latest snapshot) against human majority labels."""
-    m = label_majority(spark, data_dir).where(F.col("label").isNotNull()).select(
-        "post_id", F.col("label").alias("true_label")
-    )
-    posts = common.posts(spark, data_dir, text_heavy=True).join(m.select(F.col("post_id").alias("id")), "id", "left_semi")
-    latest = with_post_sentiment(latest_rows(posts, ["text"]), common.lexicon(spark, data_dir))
-    j = m.join(latest.select(F.col("id").alias("post_id"), F.col("sentiment").alias("predicted")), "post_id")
-    return j.groupBy("true_label", "predicted").agg(F.count("*").alias("posts"))
+    return scorer_confusion(common.posts(spark, data_dir, text_heavy=True), common.post_labels(spark, data_dir), common.lexicon(spark, data_dir))
