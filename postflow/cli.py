@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime
 
 from pyspark.sql import SparkSession, functions as F
 
@@ -22,6 +23,13 @@ def _session(name: str) -> SparkSession:
     return SparkSession.builder.appName(f"postflow-{name}").getOrCreate()
 
 
+def _time(text: str) -> datetime:
+    at = datetime.fromisoformat(text)
+    if at.tzinfo is None:
+        raise argparse.ArgumentTypeError("give the time with its zone")
+    return at
+
+
 def _lexicon(spark: SparkSession, path: str) -> Lexicon:
     return Lexicon(spark.read.parquet(path))
 
@@ -49,6 +57,11 @@ def cmd_ingest(a) -> None:
                          messages_path=a.messages, file_glob=a.glob, interval=a.interval, source_options=dict(a.option))
 
 
+def cmd_replay(a) -> None:
+    _wait(pipelines.replay_job(_session("replay"), a.out, a.checkpoint, a.start_time, a.interval, topic=a.topic, servers=a.servers,
+                               path=a.messages, file_glob=a.glob, **dict(a.option)))
+
+
 def cmd_land(a) -> None:
     spark = _session("land")
     _wait(pipelines.land_job(spark, a.posts, _lexicon(spark, a.lexicon), a.out, a.checkpoint, table=a.table,
@@ -105,6 +118,15 @@ def main(argv=None) -> None:
     stream_opts(s)
     s.set_defaults(fn=cmd_ingest)
 
+    s = sub.add_parser("replay", help="topic from a given time or offset on -> typed rows with their place in the topic")
+    s.add_argument("--out", required=True)
+    s.add_argument("--start-time", type=_time, help="such as 2026-03-08T00:00:00+00:00; or give --option startingOffsets=...")
+    s.add_argument("--messages", help="message folder (file transport)")
+    s.add_argument("--glob")
+    topic_opts(s)
+    stream_opts(s)
+    s.set_defaults(fn=cmd_replay)
+
     s = sub.add_parser("land", help="posts -> enriched posts table partitioned by post date")
     s.add_argument("--posts", required=True)
     s.add_argument("--glob")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+import math
+from functools import partial, reduce
+from operator import add
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.sentiment import Scorer, with_post_sentiment
 from postflow.operators.snapshots import latest_rows
 from postflow.plans import common
 from postflow.schema import SENTIMENT_LABELS
+from postflow.session import reliable_checkpoint
 
 
 def canonical_label(c) -> F.Column:
@@ -52,6 +57,61 @@ def label_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     return majority(votes(common.post_labels(spark, data_dir)))
 
 
+class Consensus(NamedTuple):
+    labels: DataFrame  # post_id, label, probability
+    rates: DataFrame  # annotator, true_label, given_label, rate
+
+
+def consensus(v: DataFrame, rounds: int = 20) -> Consensus:
+    """Each post's most likely class, and how often each annotator gives each class to posts of each true one.
+
+    ``v`` is what :func:`votes` returns.  Expectation-maximisation: the classes follow from the annotators' rates, and
+    these from the classes, ``rounds`` times, starting from each class's share of a post's votes.  Posts with the same
+    votes of the same annotators are one row in this work.  The rates (25 numbers for each annotator) pass through the
+    driver.
+    """
+    spark, classes = v.sparkSession, range(len(SENTIMENT_LABELS))
+    number = F.array_position(F.array(*map(F.lit, SENTIMENT_LABELS)), F.col("label")).cast("int") - 1
+    posts = v.groupBy("post_id").agg(F.sort_array(F.collect_list(F.struct("annotator", number.alias("given")))).alias("votes"))
+    patterns = reliable_checkpoint(posts.groupBy("votes").agg(F.count("*").alias("n")))
+
+    def shares(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("q", F.transform(F.array(*map(F.lit, classes)), lambda c: F.size(F.filter("votes", lambda x: x["given"] == c)) / F.size("votes")))
+
+    def likely(rows: DataFrame, means: list[float], rates: dict[str, list[list[float]]]) -> DataFrame:
+        """``rows`` with ``q``, the probability of each class from its mean and the rates of those who voted."""
+        table = F.from_json(F.lit(json.dumps(rates)), "map<string,array<array<double>>>")
+        given = F.transform("votes", lambda x: F.transform(F.try_element_at(table, x["annotator"]), lambda row: F.ln(F.get(row, x["given"]))))
+        start = F.array(*(F.lit(math.log(max(m, 1e-300))) for m in means))
+        rows = rows.withColumn("given", given).withColumn("odds", F.aggregate("given", start, lambda s, x: F.zip_with(s, x, add)))
+        rows = rows.withColumn("weights", F.transform("odds", lambda x: F.exp(x - F.array_max("odds"))))
+        total = F.aggregate("weights", F.lit(0.0), add)
+        return rows.withColumn("q", F.transform("weights", lambda x: x / total)).drop("given", "odds", "weights")
+
+    current = shares
+    rates: dict[str, list[list[float]]] = {}
+    for _ in range(rounds):
+        # A vote of nobody stands for the sum over all posts.
+        nobody = F.array(F.struct(F.lit(None).cast("string").alias("annotator"), F.lit(-1).alias("given")))
+        rows = current(patterns).select("n", "q", F.inline(F.concat("votes", nobody)))
+        sums = {(r[0], r[1]): r[2:] for r in rows.groupBy("annotator", "given").agg(*(F.sum(F.col("n") * F.col("q")[c]) for c in classes)).collect()}
+        if not sums:
+            break
+        total = sums.pop((None, -1))
+        given = {a: [sums.get((a, k), [0.0] * len(total)) for k in classes] for a, _ in sums}
+        rates = {a: [[(0.1 + x[k][c]) / (0.5 + sum(y[c] for y in x)) for k in classes] for c in classes] for a, x in given.items()}
+        current = partial(likely, means=total, rates=rates)
+    q = current(posts).select("post_id", "q", F.array_max("q").alias("probability"))
+    labels = q.select("post_id", F.element_at(F.array(*map(F.lit, SENTIMENT_LABELS)), F.array_position("q", F.col("probability")).cast("int")).alias("label"), "probability")
+    found = [(a, SENTIMENT_LABELS[c], SENTIMENT_LABELS[k], x[c][k]) for a, x in rates.items() for c in classes for k in classes]
+    return Consensus(labels, spark.createDataFrame(found, "annotator string, true_label string, given_label string, rate double"))
+
+
+def label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most likely class of each labelled post, weighing annotators by how reliable they prove to be."""
+    return consensus(votes(common.post_labels(spark, data_dir))).labels
+
+
 def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each annotator's vote equals the majority, on posts with two or more annotators."""
     v = votes(common.post_labels(spark, data_dir))

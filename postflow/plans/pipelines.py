@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.functions.hashtags import unpack_tags
 from postflow.functions.timeparts import parse_stripped_time
@@ -23,7 +24,7 @@ from postflow.operators.records import cast_fields, encode_records, parse_json,
 from postflow.operators.sentiment import Lexicon
 from postflow.plans import common
 from postflow.plans.topic import clean_messages, ingested_rows, parsed_messages, quarantine
-from postflow.schema import ENRICHED_COLUMNS, LEGACY_COLUMNS, PARSED_COLUMNS, PARSED_SCHEMA, STORED_SCHEMA
+from postflow.schema import ENRICHED_COLUMNS, LEGACY_COLUMNS, MESSAGE_SCHEMA, PARSED_COLUMNS, PARSED_SCHEMA, STORED_SCHEMA
 from postflow.session import run_dir, unique_name
 from postflow.sources import streams, tables
 
@@ -158,17 +159,27 @@ def pipeline_ingest(messages: DataFrame, wire: str = "delimited") -> DataFrame:
 REPLAY_START = datetime(2026, 3, 8, tzinfo=timezone.utc)
 
 
-def replay_topic_from_time(spark: SparkSession, data_dir: str, start_time: datetime = REPLAY_START, **options) -> DataFrame:
-    """Ingest the topic again from ``start_time`` on, with each message's place in the topic.
+def replay_job(spark: SparkSession, out_path: str, checkpoint: str, start_time: datetime | None = None, interval: str | None = None, **source):
+    """Ingest the topic again from ``start_time`` (or ``startingOffsets``) on, with each message's place in the topic.
 
-    ``options`` go to the topic's reader.  A query that resumes from its checkpoint ignores the start time.
+    ``source`` goes to the topic's reader.  A replay that was stopped goes on where it ended, not at the start, when it is
+    started again with the same ``checkpoint``.
     """
+    rows = parsed_messages(streams.source_topic(spark, start_time=start_time, **source)).select("topic", "partition", "offset", *PARSED_COLUMNS)
+    return streams.stream_trigger(streams.sink_files(rows, out_path, checkpoint), interval).start()
+
+
+def read_replay(spark: SparkSession, path: str) -> DataFrame:
+    place = [MESSAGE_SCHEMA[c] for c in ("topic", "partition", "offset")]
+    return spark.read.schema(T.StructType([*place, *PARSED_SCHEMA.fields])).parquet(path)
+
+
+def replay_topic_from_time(spark: SparkSession, data_dir: str, start_time: datetime = REPLAY_START, **options) -> DataFrame:
+    """Replay the topic once from ``start_time`` on and read the rows; ``options`` go to the topic's reader."""
     base = run_dir(spark, "replay")
     source = {"path": data_dir, "file_glob": "topic_messages.parquet", "spread": True} | options
-    rows = parsed_messages(streams.source_topic(spark, start_time=start_time, **source))
-    rows = rows.select("topic", "partition", "offset", *PARSED_COLUMNS)
-    streams.run_to_end(streams.stream_trigger(streams.sink_files(rows, f"{base}/rows", f"{base}/checkpoint")).start())
-    return spark.read.schema(rows.schema).parquet(f"{base}/rows")
+    streams.run_to_end(replay_job(spark, f"{base}/rows", f"{base}/checkpoint", start_time, **source))
+    return read_replay(spark, f"{base}/rows")
 
 
 # --------------------------------------------------------------- CSV table

@@ -8,10 +8,13 @@ runs and can be tested without a broker.
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -66,6 +69,15 @@ def source_posts(
     return _spread_files(df, spark, POST_SCHEMA, fmt, path, file_glob) if spread else df
 
 
+def _from_offsets(offsets: str) -> Column:
+    """Whether a message is at or after its partition's start in ``offsets``; partitions not named there have no messages."""
+    starts = [(topic, int(part), first) for topic, parts in json.loads(offsets).items() for part, first in parts.items()]
+    if any(first < -2 or first == -1 for *_, first in starts):
+        raise ValueError("a message folder can start at offsets or at -2, its start")
+    here = [(F.col("topic") == topic) & (F.col("partition") == part) & (F.col("offset") >= first) for topic, part, first in starts]
+    return reduce(or_, here, F.lit(False))
+
+
 def source_topic(
     spark: SparkSession,
     topic: str | None = None,
@@ -83,7 +95,8 @@ def source_topic(
     For Kafka, pass ``minPartitions`` in ``options`` to split offset ranges
     over more tasks; for a folder, ``spread`` spreads few small files over the cores.
     ``start_time`` (with a time zone) starts each partition at its first offset whose message is not older; a Kafka
-    partition without one starts at its end.  For Kafka, ``startingOffsets`` names offsets instead.
+    partition without one starts at its end.  ``startingOffsets`` names offsets instead: ``earliest``, or JSON such as
+    ``{"posts": {"0": 23, "1": -2}}``, where -2 is a partition's start.  A folder takes no other options.
     """
     if servers:
         r = (spark.readStream if streaming else spark.read).format("kafka")
@@ -94,8 +107,13 @@ def source_topic(
         return r.options(**options).load()
     if path is None:
         raise ValueError("give Kafka servers or a message folder path")
+    offsets = options.pop("startingOffsets", "earliest")
+    if options:
+        raise ValueError(f"a message folder has no options {sorted(options)}")
     r = _reader(spark, streaming, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
     df = r.parquet(path)
+    if offsets != "earliest":
+        df = df.where(_from_offsets(offsets))
     if start_time:
         log_files = _reader(spark, False, MESSAGE_SCHEMA, file_glob, None).parquet(path)
         first = log_files.where(F.col("timestamp") >= F.lit(start_time)).groupBy("topic", "partition").agg(F.min("offset").alias("first"))

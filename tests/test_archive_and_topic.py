@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
+from postflow import cli
 from postflow.operators.graph import settled_communities
 from postflow.operators.records import cast_fields
 from postflow.plans import archive, common, pipelines, streams, text
@@ -56,6 +59,27 @@ def test_replay_starts_at_first_offset_not_older(spark, tmp_path):
     assert sorted((r.partition, r.offset, r.text) for r in got.collect()) == [(0, 1, "b"), (0, 2, "late")]
 
 
+def test_a_stopped_replay_goes_on_where_it_ended(spark, tmp_path):
+    source, out, args = str(tmp_path / "in"), str(tmp_path / "out"), ["--checkpoint", str(tmp_path / "chk"), "--option"]
+
+    def land(*offsets):
+        spark.createDataFrame([_message(f"m{i}", i, at=T1) for i in offsets], MESSAGE_SCHEMA).write.mode("append").parquet(source)
+
+    def replay(start):
+        cli.main(["replay", "--messages", source, "--out", out, *args, f"startingOffsets={start}"])
+        return sorted(r.offset for r in pipelines.read_replay(spark, out).collect())
+
+    land(0, 1, 2, 3)
+    topic = spark.read.parquet(source).first().topic
+    start = json.dumps({topic: {"0": 2}})
+    assert replay(start) == [2, 3]
+    assert replay(start) == [2, 3]
+    land(4, 5)
+    assert replay(start) == [2, 3, 4, 5]
+    with pytest.raises(ValueError, match="no options"):
+        cli.main(["replay", "--messages", source, "--out", out, *args, "minPartitions=3"])
+
+
 def test_search_scores(spark):
     texts = {1: "deep learning deep", 2: "learning to cook", 3: "nothing here at all", 4: None, 5: "...", 6: "deep sea"}
     posts = spark.createDataFrame(list(texts.items()), "id long, text string")
