@@ -62,7 +62,7 @@ def _sketch(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, offsets = utf8(batch.column("text"))
-            for low, high in row_slices(offsets, 4 * BLOCK):
+            for low, high in row_slices(offsets, BLOCK):
                 part = batch.slice(low, high - low)
                 sets = list(shingle_sets(part.column("text"), width))
                 size = np.array([len(x) for x in sets])
@@ -87,7 +87,7 @@ def _confirm(width: int, percent: int):
         center, base = None, None
         for batch in batches:
             _, offsets = utf8(batch.column("text"))
-            for low, high in row_slices(offsets, 4 * BLOCK):
+            for low, high in row_slices(offsets, BLOCK):
                 part = batch.slice(low, high - low)
                 src, dst = [], []
                 for a, b, one in zip(part.column("a").to_pylist(), part.column("b").to_pylist(), shingle_sets(part.column("text"), width), strict=True):

@@ -74,7 +74,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
-        for low, high in row_slices(offsets, 4 * BLOCK):
+        for low, high in row_slices(offsets, BLOCK):
             yield batch.slice(low, high - low), data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
 
 
