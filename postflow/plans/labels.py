@@ -11,11 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.text import normal_form
 from postflow.operators.sentiment import Scorer, with_post_sentiment
-from postflow.operators.snapshots import latest_rows
+from postflow.operators.snapshots import apply_deletions, latest_rows
 from postflow.plans import common
 from postflow.schema import SENTIMENT_LABELS
-from postflow.session import reliable_checkpoint
+from postflow.session import reliable_checkpoint, unique_name
+from postflow.sources.tables import replace_keyed_table
 
 
 def canonical_label(c) -> F.Column:
@@ -143,3 +145,25 @@ def scorer_accuracy(posts: DataFrame, labels: DataFrame, scorers: dict[str, Scor
 def lexicon_scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of lexicon labels (latest snapshot) against human majority labels."""
     return scorer_confusion(common.posts(spark, data_dir, text_heavy=True), common.post_labels(spark, data_dir), common.lexicon(spark, data_dir))
+
+
+def training_set(posts: DataFrame, labels: DataFrame, notices: DataFrame) -> DataFrame:
+    """Posts with a majority label, split so that no text is in both training and test: ``(post_id, text, label, annotators, split)``.
+
+    Deleted posts and those without text are left out.  Texts that differ only in case or spacing count as equal; they all
+    go to the test split if the smallest id among them is divisible by 5.
+    """
+    m = majority(votes(labels)).where(F.col("label").isNotNull()).select(F.col("post_id").alias("id"), "label", "annotators")
+    texts = latest_rows(apply_deletions(posts, notices).join(m.select("id"), "id", "left_semi"), ["text"])
+    rows = texts.withColumn("form", F.sha2(normal_form("text"), 256)).where(F.col("form").isNotNull()).join(m, "id")
+    # Saved, because either of two tied snapshots may be the latest one: both uses must see the same text.
+    rows = reliable_checkpoint(rows)
+    first = rows.groupBy("form").agg(F.min("id").alias("first"))
+    split = F.when(F.col("first") % 5 == 0, "test").otherwise("train")
+    return rows.join(first, "form").select(F.col("id").alias("post_id"), "text", "label", "annotators", split.alias("split"))
+
+
+def sentiment_training_set(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the labelled data set for sentiment models as a table for joins and lookups by post id, and read it back."""
+    rows = training_set(common.posts(spark, data_dir, text_heavy=True), common.post_labels(spark, data_dir), common.feed_notices(spark, data_dir))
+    return replace_keyed_table(rows, table or unique_name("sentiment_training"), "post_id")

@@ -115,3 +115,33 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     declare_table(df.sparkSession, name, df.schema, run_dir(df.sparkSession, name))
     table_overwrite(df, name)
     return df.sparkSession.table(name)
+
+
+def bucket_count(spark: SparkSession, name: str) -> int | None:
+    """Into how many buckets a catalog table is laid out, or None."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").collect()
+    return int(rows[0]["data_type"]) if rows else None
+
+
+def replace_keyed_table(df: DataFrame, name: str, key: str, buckets: int = 64) -> DataFrame:
+    """Write ``df`` as the rows of table ``name``, laid out for joins and lookups by ``key``, and read it back.
+
+    The key's hash deals the rows to ``buckets`` files, sorted by key and with a Bloom filter on it.  So tables with the
+    same number of buckets are joined on their keys without a shuffle, and a lookup reads only the files and row groups
+    that may hold its keys.  A rerun writes a new folder and points the table at it: readers see the old rows or the
+    new ones, and no file is deleted.  A table keeps the number of buckets that it was made with.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) and bucket_count(spark, name) != buckets:
+        raise ValueError(f"table {name} is not laid out in {buckets} buckets")
+    path, written = run_dir(spark, name), f"{name}_{uuid.uuid4().hex[:12]}"
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+    writer.option(f"parquet.bloom.filter.enabled#{key}", "true").option("path", path).saveAsTable(written)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(df.schema)}) USING parquet "
+        f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    table_drop(spark, written)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -21,7 +21,7 @@ SQL_NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 # comparison runs only where ties agree; ``test_latest_rows_on_ties`` covers the rest.
 TIES_ANY = {
     "latest_post_snapshots", "merge_posts_table", "phrase_daily_sentiment", "post_volume_by_time_zone",
-    "sentiment_by_hashtag", "sentiment_by_hour", "sentiment_by_verified", "top_retweeted_posts_daily",
+    "sentiment_by_hashtag", "sentiment_by_hour", "sentiment_by_verified", "sentiment_training_set", "top_retweeted_posts_daily",
 }
 
 
