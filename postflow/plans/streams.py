@@ -110,33 +110,43 @@ def stream_topic_to_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ compaction
 
-def compact_files(spark: SparkSession, table: str, source_path: str, target_path: str, rows_per_file: int | None = None) -> DataFrame:
-    """Rewrite a date-partitioned posts folder into few, evenly large files.
+def compact_files(spark: SparkSession, view: str, source_path: str, target_path: str, rows_per_file: int | None = None) -> DataFrame:
+    """Rewrite a date-partitioned posts folder into few, evenly large files, while a stream may go on adding to it.
 
     Rows are read through the folder's commit log.  Adaptive execution splits large dates and joins small ones, so that each
     task writes about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``; ``rows_per_file`` may set a further limit.
-    The result goes to a new folder and the catalog table is pointed at it, so table readers see the
-    old files or the new ones, never both.  ``target_path`` must not exist yet; nothing is deleted.
+    The result goes to a new folder, with the list of files that it replaces beside it.  Then the catalog view is
+    replaced in one step: it shows the new files, and those files of the landing folder that they do not hold, now or later.
+    So its readers see each row once at any time.  ``target_path`` must not exist yet; nothing is deleted.
     """
-    writer = read_landed(spark, source_path).hint("rebalance", "post_date").write.mode("errorifexists").partitionBy("post_date")
+    landed = read_landed(spark, source_path)  # lists the committed files once, for both uses
+    writer = landed.hint("rebalance", "post_date").write.mode("errorifexists").partitionBy("post_date")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(target_path)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target_path}'")
-    if any(c.isPartition for c in spark.catalog.listColumns(table)):
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    files = f"{target_path.rstrip('/')}-replaced-files"
+    landed.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("at")).distinct().write.parquet(files)
+    newest = spark.read.parquet(files).agg(F.unix_micros(F.max("at"))).first()[0] or 0
+    columns = ", ".join(f"`{c}`" for c in STORED_COLUMNS)
+    # A batch's files are written after those of the batches before it.  So files much older than the newest replaced one
+    # need no look; the hour allows for clocks that differ.
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {view} AS
+        SELECT {columns} FROM parquet.`{target_path}`
+        UNION ALL
+        SELECT {columns} FROM (
+            SELECT *, _metadata.file_path AS landed_file FROM parquet.`{source_path}`
+            WHERE _metadata.file_modification_time >= timestamp_micros({newest - 3_600_000_000})
+        ) LEFT ANTI JOIN parquet.`{files}` ON landed_file = file""")
+    return spark.table(view)
 
 
 def compact_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the posts by streaming (many small files), compact them, and read the table back."""
+    """Land the posts by streaming (many small files), compact them, and read the posts back as readers see them."""
     base = run_dir(spark, "compact_posts")
-    name = unique_name("posts_enriched")
-    q = land_job(spark, data_dir, common.lexicon(spark, data_dir), f"{base}/landed", f"{base}/checkpoint",
-                 table=name, file_glob="posts.parquet", spread=True)
+    q = land_job(spark, data_dir, common.lexicon(spark, data_dir), f"{base}/landed", f"{base}/checkpoint", file_glob="posts.parquet", spread=True)
     streams.run_to_end(q)
-    return compact_files(spark, name, f"{base}/landed", f"{base}/compacted").select(*STORED_COLUMNS)
+    return compact_files(spark, unique_name("posts_enriched"), f"{base}/landed", f"{base}/compacted").select(*STORED_COLUMNS)
 
 
 # -------------------------------------------------- one pass, several tables

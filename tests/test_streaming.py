@@ -164,7 +164,6 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     import glob
 
     from postflow.plans.streams import compact_files
-    from postflow.sources import tables
 
     src, landed, chk = str(tmp_path / "in"), str(tmp_path / "landed"), str(tmp_path / "chk")
     lex = Lexicon.from_pairs(spark, [("good", 1)])
@@ -172,7 +171,6 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
         _land(spark, _posts(spark, i * 10, 10).repartition(3), src)
     streams.run_to_end(land_job(spark, src, lex, landed, chk, max_files_per_trigger=1))
     name = f"posts_{os.getpid()}_{int(time.time())}"
-    tables.table_posts(spark, name, landed)
     before = read_landed(spark, landed)
     after = compact_files(spark, name, landed, str(tmp_path / "compacted"))
     assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
@@ -181,6 +179,16 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     assert n_after < n_before
     assert n_after == len(glob.glob(f"{tmp_path}/compacted/post_date=*"))
 
+    # The stream goes on: readers see new posts at once, and each post once after the next compaction too.
+    _land(spark, _posts(spark, 60, 10), src)
+    streams.run_to_end(land_job(spark, src, lex, landed, chk))
+    now = read_landed(spark, landed)
+    assert now.count() == 70
+    for _ in range(2):
+        seen = spark.table(name)
+        assert seen.exceptAll(now).count() == 0 and now.exceptAll(seen).count() == 0
+        compact_files(spark, name, landed, str(tmp_path / f"compacted-{_}"))
+
 
 def test_ingest_sets_bad_messages_aside(spark, tmp_path, sf001):
     from postflow.plans.pipelines import ingest_job
