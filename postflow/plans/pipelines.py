@@ -25,7 +25,7 @@ from postflow.operators.sentiment import Lexicon
 from postflow.plans import common
 from postflow.plans.topic import clean_messages, ingested_rows, parsed_messages, quarantine
 from postflow.schema import ENRICHED_COLUMNS, LEGACY_COLUMNS, MESSAGE_SCHEMA, PARSED_COLUMNS, PARSED_SCHEMA, STORED_SCHEMA
-from postflow.session import run_dir, unique_name
+from postflow.session import run_dir, stream_path, unique_name
 from postflow.sources import streams, tables
 
 
@@ -139,8 +139,7 @@ def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic once over its available messages and read the posts table back."""
     base = run_dir(spark, "ingest")
     name = unique_name("ingested_posts")
-    ingest_job(spark, f"{base}/posts", f"{base}/checkpoint", table=name, messages_path=data_dir,
-               file_glob="topic_messages.parquet", spread=True)
+    ingest_job(spark, f"{base}/posts", f"{base}/checkpoint", table=name, messages_path=stream_path(data_dir, "topic_messages"), spread=True)
     return spark.table(name).select(*PARSED_COLUMNS)
 
 
@@ -177,7 +176,7 @@ def read_replay(spark: SparkSession, path: str) -> DataFrame:
 def replay_topic_from_time(spark: SparkSession, data_dir: str, start_time: datetime = REPLAY_START, **options) -> DataFrame:
     """Replay the topic once from ``start_time`` on and read the rows; ``options`` go to the topic's reader."""
     base = run_dir(spark, "replay")
-    source = {"path": data_dir, "file_glob": "topic_messages.parquet", "spread": True} | options
+    source = {"path": stream_path(data_dir, "topic_messages"), "spread": True} | options
     streams.run_to_end(replay_job(spark, f"{base}/rows", f"{base}/checkpoint", start_time, **source))
     return read_replay(spark, f"{base}/rows")
 
@@ -213,7 +212,7 @@ def read_csv_posts(spark: SparkSession, table: str) -> DataFrame:
 def csv_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's clean messages in a CSV table and read it back."""
     base, name = run_dir(spark, "csv_posts"), unique_name("csv_posts")
-    messages = streams.source_topic(spark, path=data_dir, file_glob="topic_messages.parquet", spread=True)
+    messages = streams.source_topic(spark, path=stream_path(data_dir, "topic_messages"), spread=True)
     streams.run_to_end(csv_job(messages, f"{base}/posts", f"{base}/checkpoint", name))
     return read_csv_posts(spark, name)
 
@@ -253,8 +252,8 @@ def land_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the posts once over the available files and read the table folder back."""
     base = run_dir(spark, "land_posts")
     name = unique_name("posts_enriched")
-    q = land_job(spark, data_dir, common.lexicon(spark, data_dir), f"{base}/posts", f"{base}/checkpoint",
-                 table=name, file_glob="posts.parquet", spread=True)
+    q = land_job(spark, stream_path(data_dir, "posts"), common.lexicon(spark, data_dir), f"{base}/posts", f"{base}/checkpoint",
+                 table=name, spread=True)
     streams.run_to_end(q)
     return read_landed(spark, f"{base}/posts")
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from postflow.plans import common
 from postflow.plans.pipelines import land_job, read_landed
 from postflow.schema import FEED_NOTICE_SCHEMA, POST_COLUMNS, POST_SCHEMA, STORED_COLUMNS
-from postflow.session import run_dir, unique_name
+from postflow.session import run_dir, stream_path, unique_name
 from postflow.sources import streams
 from postflow.streaming import fanout, jobs
 from postflow.streaming.changelog import read_changelog
@@ -102,7 +102,7 @@ def stream_deletion_filter_fixed(spark: SparkSession, data_dir: str) -> DataFram
 def stream_topic_to_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages straight to hashtag rows in one streaming job, appended to a folder."""
     base = run_dir(spark, "stream_topic_hashtags")
-    messages = streams.source_topic(spark, path=data_dir, file_glob="topic_messages.parquet", spread=True)
+    messages = streams.source_topic(spark, path=stream_path(data_dir, "topic_messages"), spread=True)
     q = jobs.run_append(jobs.topic_hashtags_stream(messages), f"{base}/hashtags", f"{base}/checkpoint")
     streams.run_to_end(q)
     return spark.read.schema("post_id bigint, post_hour int, hashtag string").parquet(f"{base}/hashtags")
@@ -144,7 +144,7 @@ def compact_files(spark: SparkSession, view: str, source_path: str, target_path:
 def compact_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the posts by streaming (many small files), compact them, and read the posts back as readers see them."""
     base = run_dir(spark, "compact_posts")
-    q = land_job(spark, data_dir, common.lexicon(spark, data_dir), f"{base}/landed", f"{base}/checkpoint", file_glob="posts.parquet", spread=True)
+    q = land_job(spark, stream_path(data_dir, "posts"), common.lexicon(spark, data_dir), f"{base}/landed", f"{base}/checkpoint", spread=True)
     streams.run_to_end(q)
     return compact_files(spark, unique_name("posts_enriched"), f"{base}/landed", f"{base}/compacted").select(*STORED_COLUMNS)
 

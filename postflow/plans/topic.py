@@ -10,7 +10,7 @@ from postflow.functions import timeparts as tp
 from postflow.operators.records import decode_payload, parse_delimited, repair_shifted
 from postflow.plans import common
 from postflow.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, MESSAGE_SCHEMA, PARSED_COLUMNS
-from postflow.session import run_dir, unique_name
+from postflow.session import run_dir, stream_path, unique_name
 from postflow.sources import tables
 
 
@@ -83,7 +83,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     from postflow.sources import streams
 
     base = run_dir(spark, "quarantine")
-    messages = streams.source_topic(spark, path=data_dir, file_glob="topic_messages.parquet", spread=True)
+    messages = streams.source_topic(spark, path=stream_path(data_dir, "topic_messages"), spread=True)
     writer = streams.sink_files(quarantine(messages), f"{base}/quarantine", f"{base}/checkpoint", max_records_per_file=None)
     streams.run_to_end(streams.stream_trigger(writer).start())
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{base}/quarantine")

@@ -48,6 +48,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The path by which a stream reads a table, be it one file or a folder of files.
+
+    A stream takes a single file only through a pattern, so the name stands in braces.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on any file system that Spark reads."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
