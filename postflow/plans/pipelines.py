@@ -70,8 +70,8 @@ def enrich_job(
 
 def _enrich_to_folder(spark: SparkSession, data_dir: str, wire: str) -> DataFrame:
     base = run_dir(spark, f"enrich_{wire}")
-    q = enrich_job(spark, data_dir, common.lexicon(spark, data_dir), f"{base}/messages", f"{base}/checkpoint",
-                   wire=wire, file_glob="posts.parquet", spread=True)
+    q = enrich_job(spark, stream_path(data_dir, "posts"), common.lexicon(spark, data_dir), f"{base}/messages", f"{base}/checkpoint",
+                   wire=wire, spread=True)
     streams.run_to_end(q)
     return spark.read.parquet(f"{base}/messages").select("key", "value")
 

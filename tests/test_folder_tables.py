@@ -10,7 +10,7 @@ import shutil
 
 import pytest
 
-from postflow.plans import streams
+from postflow.plans import pipelines, streams
 from postflow.schema import FEED_NOTICE_SCHEMA, POST_SCHEMA
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -41,6 +41,7 @@ def folders(spark, tmp_path_factory):
 
 JOBS = [
     streams.compact_post_files,
+    pipelines.enrich_posts_delimited,
 ]
 
 
