@@ -42,6 +42,7 @@ def folders(spark, tmp_path_factory):
 JOBS = [
     streams.compact_post_files,
     pipelines.enrich_posts_delimited,
+    pipelines.enrich_posts_to_messages,
 ]
 
 
