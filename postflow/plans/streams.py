@@ -24,7 +24,7 @@ from postflow.streaming.changelog import read_changelog
 
 
 def _posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.source_posts(spark, data_dir, streaming=True, file_glob="posts.parquet", spread=True)
+    return streams.source_posts(spark, stream_path(data_dir, "posts"), streaming=True, spread=True)
 
 
 def stream_hashtag_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def stream_watermarked_hashtag_counts_fixed(spark: SparkSession, data_dir: str)
 def _undeleted_posts(spark: SparkSession, data_dir: str, hold: str) -> DataFrame:
     """Posts released by a deletion filter, and those that it still holds at the end of its input."""
     base = run_dir(spark, "stream_deletion_filter")
-    notices = spark.readStream.schema(FEED_NOTICE_SCHEMA).option("pathGlobFilter", "feed_notices.parquet").parquet(data_dir)
+    notices = spark.readStream.schema(FEED_NOTICE_SCHEMA).parquet(stream_path(data_dir, "feed_notices"))
     kept = jobs.deletion_filter_stream(_posts_stream(spark, data_dir), notices, hold)
     streams.run_to_end(jobs.run_append(kept, f"{base}/posts", f"{base}/checkpoint"))
     released = spark.read.schema(POST_SCHEMA).parquet(f"{base}/posts")

@@ -43,6 +43,7 @@ JOBS = [
     streams.compact_post_files,
     pipelines.enrich_posts_delimited,
     pipelines.enrich_posts_to_messages,
+    streams.stream_deletion_filter,
 ]
 
 
