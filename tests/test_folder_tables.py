@@ -44,6 +44,7 @@ JOBS = [
     pipelines.enrich_posts_delimited,
     pipelines.enrich_posts_to_messages,
     streams.stream_deletion_filter,
+    streams.stream_deletion_filter_fixed,
 ]
 
 
