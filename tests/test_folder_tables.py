@@ -45,6 +45,7 @@ JOBS = [
     pipelines.enrich_posts_to_messages,
     streams.stream_deletion_filter,
     streams.stream_deletion_filter_fixed,
+    streams.stream_hashtag_counts_hourly,
 ]
 
 
