@@ -46,6 +46,7 @@ JOBS = [
     streams.stream_deletion_filter,
     streams.stream_deletion_filter_fixed,
     streams.stream_hashtag_counts_hourly,
+    streams.stream_sentiment_counts,
 ]
 
 
