@@ -47,6 +47,7 @@ JOBS = [
     streams.stream_deletion_filter_fixed,
     streams.stream_hashtag_counts_hourly,
     streams.stream_sentiment_counts,
+    streams.stream_user_sessions,
 ]
 
 
