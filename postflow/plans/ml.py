@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -163,12 +164,15 @@ def predict_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- topics
 
-def topic_clusters(latest: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
+def topic_clusters(latest: DataFrame, k: int = 12, seed: int = 7, posts_per_task: int = 200_000) -> DataFrame:
     """K-means over L2-normalised TF-IDF vectors of each post's tokens.
 
     Tokens are hashed into 32,768 features, so each broadcast set of centres
-    stays small however large the vocabulary grows.
+    stays small however large the vocabulary grows.  A task holds about ``posts_per_task`` vectors at most.
     """
+    tasks = math.ceil(latest.count() / posts_per_task)
+    if tasks > latest.sparkSession.sparkContext.defaultParallelism:
+        latest = latest.repartition(tasks, "id")
     docs = latest.select(F.col("id").alias("post_id"), tokens("text").alias("tokens")).where(F.size("tokens") > 0)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 15),

@@ -154,3 +154,12 @@ def test_sentiment_model_beats_lexicon_floor(spark, sf001):
     assert preds.count() == test.count()
     assert acc >= lex_acc - 0.02
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_many_posts_are_clustered_in_many_tasks(spark):
+    from postflow.plans.ml import topic_clusters
+
+    posts = spark.createDataFrame([(i, f"{'sun sea' if i % 2 else 'snow ice'} {i % 5}") for i in range(40)], "id bigint, text string")
+    clusters = topic_clusters(posts, k=2, posts_per_task=5)
+    assert clusters.rdd.getNumPartitions() == 8
+    assert clusters.select("post_id").distinct().count() == 40
