@@ -32,11 +32,11 @@ def hashtag_suggestions(posts: DataFrame, k: int = 5, least: int = 3) -> DataFra
     near = pairs.withColumn("place", F.row_number().over(nearest)).join(users, "a").where(F.col("place") <= F.col("most") + k)
     near = near.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("place", F.col("b").alias("hashtag"), (F.col("both") / F.col("n")).alias("score")))).alias("near"))
 
-    found = accounts.select("user_id", "t", F.explode("tags").alias("a")).join(near, "a")
-    found = found.select("user_id", F.explode(F.slice("near", F.lit(1), F.col("t") + k)).alias("x")).select("user_id", "x.hashtag", "x.score")
-    own = accounts.select("user_id", F.explode("tags").alias("hashtag"), F.lit(None).cast("double").alias("score"))
-    new = found.withColumn("own", F.lit(False)).unionByName(own.withColumn("own", F.lit(True)))
-    new = new.groupBy("user_id", "hashtag").agg(F.max("score").alias("score"), F.bool_or("own").alias("own")).where("NOT own")
+    # Of a hashtag's neighbours, only the first k that the account does not use can be among its best k.
+    found = accounts.select("user_id", "tags", "t", F.explode("tags").alias("a")).join(near, "a")
+    unused = F.filter(F.slice("near", F.lit(1), F.col("t") + k), lambda x: ~F.array_contains("tags", x["hashtag"]))
+    found = found.select("user_id", F.explode(F.slice(unused, 1, k)).alias("x")).select("user_id", "x.hashtag", "x.score")
+    new = found.groupBy("user_id", "hashtag").agg(F.max("score").alias("score"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "hashtag")
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "hashtag", "score")
 

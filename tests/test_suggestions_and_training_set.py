@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import os
 from datetime import datetime
 
@@ -67,3 +69,20 @@ def test_keyed_tables_join_without_a_shuffle_and_are_replaced(spark):
     assert sorted(r.id for r in spark.table(a).collect()) == list(range(7))
     with pytest.raises(ValueError):
         replace_keyed_table(rows, a, "id", buckets=8)
+
+
+def test_suggestions_equal_counting_by_hand(spark):
+    # Made-up accounts with up to 9 of 14 hashtags, so that most neighbours of a hashtag are in use already.
+    rng = random.Random(4)
+    uses = {u: set(rng.sample("abcdefghijklmn", rng.randint(1, 9))) for u in range(60)}
+    posts = spark.createDataFrame([((u,), [(t,) for t in sorted(tags)]) for u, tags in uses.items()], "user struct<id:bigint>, hashtag_entities array<struct<text:string>>")
+
+    def n(*tags):
+        return sum(set(tags) <= used for used in uses.values())
+
+    want = set()
+    for u, used in uses.items():
+        score = {b: max((n(a, b) / n(a) for a in used if n(a, b) >= 3), default=0) for b in set("abcdefghijklmn") - used}
+        best = sorted((b for b in score if score[b]), key=lambda b: (-score[b], b))[:5]
+        want |= {(u, i + 1, b, score[b]) for i, b in enumerate(best)}
+    assert {tuple(r) for r in hashtag_suggestions(posts).collect()} == want
