@@ -24,13 +24,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.words import BLOCK, byte_word_hashes, row_slices, utf8
+from postflow.llm.words import byte_word_hashes, row_slices, utf8
 from postflow.session import table_path
 
 # Common English insults.
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "pathetic", "worthless", "disgusting", "clown")
 
 BUCKETS = 1 << 20
+SLICE = 1 << 18  # bytes of text looked at together; the temporary arrays grow with it
 PREFIX = 5
 # For each figure of a document's form: from where a rule calls it good (below) and junk (above).
 FORM = {"symbols": (0.08, 0.15), "capitals": (0.12, 0.3), "repeats": (0.03, 0.1), "bare_symbols": (0.04, 0.1), "double_symbols": (0.02, 0.15)}
@@ -74,7 +75,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
-        for low, high in row_slices(offsets, BLOCK):
+        for low, high in row_slices(offsets, SLICE):
             yield batch.slice(low, high - low), data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
 
 
