@@ -9,8 +9,9 @@ with one symbol left out are stored, so no pair within that distance is missed;
 at similarity 0.8 a pair goes unseen about once in 30,000 times.
 
 Within a key, all documents are first compared with one of them.  Only where
-that leaves more than one connected group are the others compared as well.  Every
-link is confirmed on the full shingle sets.
+that leaves more than one connected group are the others compared as well, each
+with those that share such a key with it or are placed beside them.  Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.blocks import block_pairs
 from postflow.llm.words import BLOCK, mixed, row_slices, seeds, shingle_sets, utf8
 from postflow.operators.graph import connected_components
 from postflow.session import run_dir, table_path
@@ -126,9 +126,11 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _link_groups(width: int, percent: int):
-    """Links that join connected groups among the documents of two blocks."""
+    """Links that join connected groups among the documents of two places."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["component"].nunique() == 1:
+            return pd.DataFrame({"src": [], "dst": []}, dtype=object)
         sets = list(shingle_sets(pa.array(rows["text"].tolist(), pa.string()), width))
         size = np.array([len(x) for x in sets])
         common = common_shingles(sets)
@@ -155,6 +157,23 @@ def _with_key_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).drop("word", "bit", "bits")
 
 
+def compared_groups(keys: DataFrame) -> DataFrame:
+    """The sets that share keys, in groups that a task can compare: ``low``, ``high``, ``set_id`` and ``component``.
+
+    ``keys`` has a row for each ``key`` of each ``set_id``.  A set's place is the most frequent of its keys, or a part of
+    it with about ``PAIR_BLOCK`` sets.  Two sets with a common key meet in the group of their two places (``low`` and
+    ``high``), which has only those sets of a place that share a key with the other place.
+    """
+    sizes = keys.groupBy("key").agg(F.count("*").alias("n"))
+    most = keys.join(sizes, "key").groupBy("set_id").agg(F.max(F.struct("n", "key"))["key"].alias("most"))
+    parts = most.groupBy("most").agg(F.ceil(F.count("*") / PAIR_BLOCK).alias("parts"))
+    places = most.join(parts, "most").select("set_id", F.xxhash64("most", F.pmod(F.xxhash64("set_id"), "parts")).alias("place"))
+    placed = keys.join(places, "set_id").select("key", "set_id", "component", "place")
+    others = placed.select("key", F.col("place").alias("other")).distinct()
+    ends = F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high")
+    return placed.join(others, "key").select(*ends, "set_id", "component").distinct()
+
+
 def _groups(keyed: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The sketch of every row, and the group of every set of shingles that is linked with another."""
     spark, folder = keyed.sparkSession, run_dir(keyed.sparkSession, "near-duplicates")
@@ -194,12 +213,8 @@ def _groups(keyed: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
     apart = saved(labelled.join(apart.where("x <> y and n > 2").select("key"), "key", "left_semi"), "apart")
     if apart.isEmpty():
         return sketch, groups
-    # Documents that such keys connect are compared with each other, in blocks.
-    near = connected_components(apart.select(F.col("set_id").alias("src"), F.col("a").alias("dst")).distinct())
-    rest = apart.select("set_id", "component").distinct().join(near.select(F.col("node").alias("set_id"), F.col("component").alias("near")), "set_id")
-    rest = rest.join(texts, "set_id")
-    tiles = block_pairs(rest, ["near"], F.col("set_id"), PAIR_BLOCK).groupBy("near", "low", "high")
-    more = tiles.applyInPandas(_link_groups(width, percent), "src binary, dst binary")
+    near = compared_groups(apart).join(texts, "set_id").groupBy("low", "high")
+    more = saved(near.applyInPandas(_link_groups(width, percent), "src binary, dst binary"), "more")
     return sketch, connected_components(links.unionByName(more))
 
 

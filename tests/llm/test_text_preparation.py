@@ -153,6 +153,19 @@ def test_links_within_a_crowded_key():
     assert ((near_duplicates.common_shingles(sets) == want) | np.eye(len(sets), dtype=bool)).all()
 
 
+def test_sets_are_compared_with_those_that_share_a_key(spark, monkeypatch):
+    """Made-up sets in a chain, with one key that many of them have: all pairs of a key meet, and few others."""
+    monkeypatch.setattr(near_duplicates, "PAIR_BLOCK", 20)
+    keys = {i: {i, i + 1} | ({-1} if i % 10 == 0 else set()) for i in range(1000)}
+    rows = [(k, bytes([i >> 8, i & 255]), bytes([i >> 8, i & 255])) for i, ks in keys.items() for k in ks]
+    groups = {}
+    for r in near_duplicates.compared_groups(spark.createDataFrame(rows, "key long, set_id binary, component binary")).collect():
+        groups.setdefault((r.low, r.high), set()).add(int.from_bytes(r.set_id))
+    met = {(a, b) for g in groups.values() for a in g for b in g if a < b}
+    assert {(a, b) for a in keys for b in keys if a < b and keys[a] & keys[b]} <= met
+    assert len(met) < 10_000 and max(map(len, groups.values())) < 100
+
+
 def test_token_files(spark, docs, rows, tmp_path):
     path, model = f"{tmp_path}/tokens", tokenizer_path("byte_bpe_50k.json")
     token_files.write_tokens(docs, path, model, end_id=2)
