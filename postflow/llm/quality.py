@@ -149,20 +149,27 @@ def _codes(votes: np.ndarray) -> np.ndarray:
 
 
 class Scorer(NamedTuple):
-    """Weights of a text's hashed words and of its form."""
+    """Weights of a text's hashed words, in the order of the buckets weighed, and of its form."""
 
     words: np.ndarray
     form: np.ndarray
     bias: float
 
-    def scores(self, buckets: np.ndarray, first: np.ndarray, figures: np.ndarray) -> np.ndarray:
-        return _sums(self.words[buckets], first) + _form(figures) @ self.form + self.bias
+    def scores(self, places: np.ndarray, first: np.ndarray, figures: np.ndarray) -> np.ndarray:
+        return _sums(self.words[places], first) + _form(figures) @ self.form + self.bias
 
 
 def _form(figures: np.ndarray) -> np.ndarray:
     return np.concatenate([figures, form_votes(figures) == 1], axis=1)
 
 
+def _marked(buckets: np.ndarray) -> np.ndarray:
+    """For every bucket there is, whether it is among these."""
+    marks = np.zeros(2 * BUCKETS, bool)
+    marks[buckets] = True
+    return marks
+
+
 def _distinct(buckets: np.ndarray, first: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each text's buckets once, in one row for all texts; only those marked in ``wanted``, if given."""
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -201,9 +208,8 @@ def _fitted(rows: DataFrame, buckets: np.ndarray) -> list[Scorer]:
         sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col(kind).alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col(kind)).alias("weight")))
         cases = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).select("features", F.inline(sides))
         model = LogisticRegression(weightCol="weight", regParam=PENALTY, maxIter=100, tol=1e-4).fit(cases)
-        weights, words = model.coefficients.toArray(), np.zeros(2 * BUCKETS, np.float32)
-        words[buckets] = weights[2 * FIGURES :]
-        scorers.append(Scorer(words, weights[: 2 * FIGURES], model.intercept))
+        weights = model.coefficients.toArray()
+        scorers.append(Scorer(weights[2 * FIGURES :].astype(np.float32), weights[: 2 * FIGURES], model.intercept))
     rows.unpersist()
     return scorers
 
@@ -235,41 +241,41 @@ def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     # There are at most 3**5 * 2**3 combinations of votes.
     found = counts.where(F.col("bucket") == 2 * BUCKETS).orderBy("code").collect()
-    scorers = []
+    scorers, weighed = [], np.zeros(0, np.int64)
     if found:
         codes, n = np.array([r.code for r in found]), np.array([r.n for r in found], float)
         votes = codes[:, None] // 3 ** np.arange(rules) % 3 - 1
         likely = np.zeros((3**rules, 2))
         for k, part in enumerate((slice(0, FIGURES), slice(FIGURES, None))):
             likely[codes, k] = rule_posteriors(votes[:, part], n)
-        weighed = np.zeros(2 * BUCKETS, bool)
-        weighed[np.concatenate([_telling_buckets(counts, likely, codes, n), *lists])] = True
+        weighed = np.unique(np.concatenate([_telling_buckets(counts, likely, codes, n), *lists]))
 
         def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted = _marked(weighed)
             for _, data, offsets in _slices(batches):
                 figures, (buckets, first) = form_figures(data, offsets), hashed_words(data, offsets)
                 target = likely[_codes(np.concatenate([form_votes(figures), word_votes(buckets, first, lists)], axis=1))]
-                once, start = _distinct(buckets, first, weighed)
+                once, start = _distinct(buckets, first, wanted)
                 form = pa.FixedSizeListArray.from_arrays(_form(figures).ravel(), 2 * FIGURES).cast(pa.list_(pa.float64()))
                 had = pa.ListArray.from_arrays(start.astype(np.int32), pc.cast(pa.array(once), pa.string()))
                 yield pa.RecordBatch.from_arrays([form, had, *map(pa.array, target.T.copy())], ["form", "words", "junk", "toxic"])
 
         rows = docs.select("text").mapInArrow(features, "form array<double>, words array<string>, junk double, toxic double")
-        scorers = _fitted(rows, np.flatnonzero(weighed))
+        scorers = _fitted(rows, weighed)
     counts.unpersist()
 
-    weighed = np.any([x.words != 0 for x in scorers], axis=0) if scorers else np.zeros(2 * BUCKETS, bool)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = _marked(weighed)
         for rows, data, offsets in _slices(batches):
-            figures, (once, start) = form_figures(data, offsets), _distinct(*hashed_words(data, offsets), weighed)
-            odds = [np.clip(x.scores(once, start, figures), -30, 30) for x in scorers]
+            figures, (once, start) = form_figures(data, offsets), _distinct(*hashed_words(data, offsets), wanted)
+            odds = [np.clip(x.scores(np.searchsorted(weighed, once), start, figures), -30, 30) for x in scorers]
             made = [np.where(np.diff(offsets) > 0, 1 / (1 + np.exp(-x)), 0.0) for x in odds]
-            columns = [rows.column("row"), *map(pa.array, made), pa.array((made[0] < 0.5) & (made[1] < 0.5))]
+            row = pa.StructArray.from_arrays(rows.columns, names=rows.schema.names)
+            columns = [row, *map(pa.array, made), pa.array((made[0] < 0.5) & (made[1] < 0.5))]
             yield pa.RecordBatch.from_arrays(columns, ["row", "junk", "toxic", "accepted"])
 
-    rows = docs.select(F.struct("*").alias("row")).select("row", "row.text")
-    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, junk double, toxic double, accepted boolean")
+    # The rows become structs in Python, so that each text is sent there once.
+    return docs.mapInArrow(score, f"row {docs.schema.simpleString()}, junk double, toxic double, accepted boolean")
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -378,6 +378,13 @@ def test_quality(spark, sf001, docs, empty):
     assert quality.accepted_documents(empty, labels).count() == 0
 
 
+def test_quality_sends_each_text_to_python_once(spark, docs):
+    """Scoring holds a batch of whole rows in memory, so its input has the table's columns and no second copy of the text."""
+    scored = quality.scored_documents(docs, docs.selectExpr("doc_id", "0 AS toxic"))
+    sent = scored._jdf.queryExecution().analyzed().children().head().output()
+    assert [sent.apply(i).name() for i in range(sent.size())] == docs.columns
+
+
 def test_all_telling_words_are_found(spark):
     """Made-up texts, of which the toxic ones share 6,000 words."""
     insults = " ".join(f"{i:04}z" for i in range(6000))
