@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.llm.batches import spaced, without_spaces
 from postflow.llm.encoding import encoder, read_model, text_slices, tokenizer_path
 from postflow.session import run_dir, table_path
 
@@ -81,7 +82,7 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _pieces(model: bytes, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(without_spaces(batches)):
             ids, first = encoder(model).tokens(data, offsets)
             ids, first = np.insert(ids, first[1:], end_id).astype("<u4"), first + np.arange(len(first))
             count = -(-np.diff(first) // capacity)
@@ -106,7 +107,7 @@ def pack_documents(docs: DataFrame, model_path: str, end_id: int, capacity: int
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "packing")
     columns = f"doc_id {dict(docs.dtypes)['doc_id']}, piece int, start long, length long, ids_crc32 long"
-    made = docs.select("doc_id", "text").mapInArrow(_pieces(read_model(model_path), end_id, capacity), columns)
+    made = spaced(docs.select("doc_id", "text")).mapInArrow(_pieces(read_model(model_path), end_id, capacity), columns)
     made.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)  # read back, so that row numbers stay
     pieces = spark.read.schema(columns + ", row long").parquet(path)
     groups = max(1, -(-pieces.count() // GROUP))

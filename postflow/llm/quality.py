@@ -24,6 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.llm.batches import spaced, without_spaces
 from postflow.llm.words import byte_word_hashes, row_slices, utf8
 from postflow.session import table_path
 
@@ -73,7 +74,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in batches:
+    for batch in without_spaces(batches):
         data, offsets = utf8(batch.column("text"))
         for low, high in row_slices(offsets, SLICE):
             yield batch.slice(low, high - low), data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
@@ -95,7 +96,7 @@ def telling_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             bad = np.bincount(at, toxic[each >> 32], len(bucket)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(bad), pa.array(np.bincount(at, minlength=len(bucket)))], ["bucket", "bad", "n"])
 
-    counts = labelled.select("text", "toxic").mapInArrow(count, "bucket long, bad long, n long")
+    counts = spaced(labelled.select("text", "toxic")).mapInArrow(count, "bucket long, bad long, n long")
     counts = counts.groupBy("bucket").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     share = labelled.agg(F.avg("toxic")).first()[0]
     if not share:
@@ -237,7 +238,7 @@ def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_
             each, n = np.unique(np.r_[np.repeat(code, np.diff(start)) << 32 | once, code << 32 | 2 * BUCKETS], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(each >> 32), pa.array(each & 0xFFFFFFFF), pa.array(n)], ["code", "bucket", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "code long, bucket long, n long").groupBy("code", "bucket").agg(F.sum("n").alias("n"))
+    counts = spaced(docs.select("text")).mapInArrow(count, "code long, bucket long, n long").groupBy("code", "bucket").agg(F.sum("n").alias("n"))
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     # There are at most 3**5 * 2**3 combinations of votes.
     found = counts.where(F.col("bucket") == 2 * BUCKETS).orderBy("code").collect()
@@ -260,7 +261,7 @@ def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_
                 had = pa.ListArray.from_arrays(start.astype(np.int32), pc.cast(pa.array(once), pa.string()))
                 yield pa.RecordBatch.from_arrays([form, had, *map(pa.array, target.T.copy())], ["form", "words", "junk", "toxic"])
 
-        rows = docs.select("text").mapInArrow(features, "form array<double>, words array<string>, junk double, toxic double")
+        rows = spaced(docs.select("text")).mapInArrow(features, "form array<double>, words array<string>, junk double, toxic double")
         scorers = _fitted(rows, weighed)
     counts.unpersist()
 
@@ -275,7 +276,7 @@ def scored_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_
             yield pa.RecordBatch.from_arrays(columns, ["row", "junk", "toxic", "accepted"])
 
     # The rows become structs in Python, so that each text is sent there once.
-    return docs.mapInArrow(score, f"row {docs.schema.simpleString()}, junk double, toxic double, accepted boolean")
+    return spaced(docs).mapInArrow(score, f"row {docs.schema.simpleString()}, junk double, toxic double, accepted boolean")
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

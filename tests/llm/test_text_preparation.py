@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.llm import embedding_links, fingerprints, main_text, mixing, near_duplicates, packing, quality, repeated_spans, token_counts, token_files, words
+from postflow.llm import batches, embedding_links, fingerprints, main_text, mixing, near_duplicates, packing, quality, repeated_spans, token_counts, token_files, words
 from postflow.llm.encoding import encoder, read_model, tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -385,6 +385,17 @@ def test_quality_sends_each_text_to_python_once(spark, docs):
     assert [sent.apply(i).name() for i in range(sent.size())] == docs.columns
 
 
+def test_long_texts_come_to_python_in_small_batches(spark):
+    """Made-up texts of up to 60 KB, some of them null or empty; 24 MB in one partition."""
+    table = spark.range(0, 1000, 1, 1).selectExpr("if(id % 7 = 0, null, id) AS doc_id", "if(id % 5 = 0, null, repeat('é', int(id % 11 * 3000))) AS text")
+    sent = batches.spaced(table)
+    assert sent.mapInArrow(batches.without_spaces, table.schema).collect() == table.collect()
+    sizes = sent.mapInArrow(lambda parts: (pa.RecordBatch.from_pydict({"n": [x.nbytes]}) for x in parts), "n long")
+    assert max(r.n for r in sizes.collect()) < 6_000_000
+    scored = quality.scored_documents(table, table.selectExpr("doc_id", "0 AS toxic"))
+    assert "explode" in scored._jdf.queryExecution().analyzed().toString()
+
+
 def test_all_telling_words_are_found(spark):
     """Made-up texts, of which the toxic ones share 6,000 words."""
     insults = " ".join(f"{i:04}z" for i in range(6000))
