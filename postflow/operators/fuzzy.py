fuzzy_phrase_matches: look up a phrase's words in the text instead of shuffling them

Symptom: fuzzy_phrase_matches shuffled several times the size of its posts, and cut every text into words three times.
Evidence: Over 0.05 GB it wrote 268 MB of shuffle, 153 MB of it single words on their way to the few that fit a phrase; the rest regrouped the words by text, phrase and post. It took 1514 CPU seconds a GB.
Fix: The words that fit are saved first, so Spark knows their size and broadcasts them only while they are small. A text meets a phrase at its longest word, and the phrase's other words are looked up in the same row. Only matches are shuffled, once, by post and phrase. Exact and misspelt words are found in one pass.
Effect: at 1 GB of input CPU 1240 -> 474 s, shuffle 2.73 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.58 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 1107 -> 235 MB; at 6 GB of input CPU 5100 -> 1826 s, shuffle 14.86 -> 0.64 GB, spill 2.17 -> 0.00 GB, read 5.19 -> 3.46 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 1745 -> 604 MB; with hot keys, at 1 GB of input CPU 978 -> 451 s, shuffle 2.73 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.58 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1107 -> 235 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import tokens
+from postflow.session import run_dir, saved
 
 LEAST = 5  # characters from which a phrase's word may be misspelt
 
@@ -21,7 +22,7 @@ def _shortened(word: str) -> Column:
     return F.array_distinct(F.concat(F.array(F.col(word)), cut))
 
 
-def _swapped(word: str) -> Column:
+def _swapped(word: Column) -> Column:
     """The word with each two neighbouring characters swapped."""
     places = F.filter(F.sequence(F.lit(1), F.length(word)), lambda i: i < F.length(word))
 
@@ -32,29 +33,45 @@ def _swapped(word: str) -> Column:
     return F.transform(places, swap)
 
 
+def _misspelt(word: Column, term: Column) -> Column:
+    """Whether ``word`` is one edit away from ``term``, and ``term`` long enough for that to count."""
+    edits = F.levenshtein(word, term, 2)  # -1 for more than two
+    return (F.length(term) >= LEAST) & ((edits == 1) | ((edits == 2) & F.array_contains(_swapped(word), term)))
+
+
 def word_fits(words: DataFrame, terms: DataFrame) -> DataFrame:
     """``(word, term, errors)`` for all pairs of distinct ``word`` and ``term`` that are equal (0) or one edit apart (1).
 
     Terms of fewer than five characters only fit equal words.
     """
-    same = words.join(terms, words["word"] == terms["term"]).select("word", "term", F.lit(0).alias("errors"))
-    long = terms.where(F.length("term") >= LEAST).select("term", F.explode(_shortened("term")).alias("rest"))
-    near = words.where(F.length("word") >= LEAST - 1).select("word", F.explode(_shortened("word")).alias("rest")).join(long, "rest")
-    near = near.where("word <> term").select("word", "term").distinct()
-    near = near.where((F.levenshtein("word", "term") == 1) | F.array_contains(_swapped("word"), F.col("term")))
-    return same.unionByName(near.withColumn("errors", F.lit(1)))
+    rests = terms.select("term", F.explode(F.when(F.length("term") >= LEAST, _shortened("term")).otherwise(F.array("term"))).alias("rest"))
+    met = words.select("word", F.explode(_shortened("word")).alias("rest")).join(rests, "rest").select("word", "term").distinct()
+    fits = met.where((F.col("word") == F.col("term")) | _misspelt(F.col("word"), F.col("term")))
+    return fits.withColumn("errors", (F.col("word") != F.col("term")).cast("int"))
 
 
 def fuzzy_matches(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     """``(post_id, phrase_id, errors)`` for each post and active phrase of which some text has all words, misspelt or not.
 
     ``errors`` counts the phrase's distinct words that are misspelt where the fewest are, in any one text of the post.
+
+    Texts meet a phrase only at its longest word, by a join; its other words are then looked up in the text.  The words that
+    fit are saved first, so that Spark knows their size and can send them to the texts instead of shuffling every word.
     """
     terms = phrases.where("active").select("phrase_id", F.array_distinct(tokens("phrase")).alias("terms")).where(F.size("terms") > 0)
-    terms = terms.select("phrase_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
-    texts = posts.where("text is not null").select(F.col("id").alias("post_id"), F.xxhash64("text").alias("nth"), F.array_distinct(tokens("text")).alias("words"))
-    words = texts.select("post_id", "nth", F.explode("words").alias("word"))
+    # Phrases with the same id and number of words count as one, of whose words a text must have exactly that number.
+    # Such a text has at least one of the longest words, if these are one more than the words that it may lack.
+    terms = terms.groupBy("phrase_id", F.size("terms").alias("n_terms")).agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    by_length = F.reverse(F.array_sort(F.transform("terms", lambda t: F.struct(F.length(t), t.alias("term")))))
+    terms = terms.select("*", F.explode(F.slice(by_length["term"], 1, F.size("terms") - F.col("n_terms") + 1)).alias("term"))
+    terms = terms.withColumn("others", F.array_remove("terms", F.col("term"))).drop("terms")
+
+    texts = posts.where("text is not null").select(F.col("id").alias("post_id"), F.array_distinct(tokens("text")).alias("words"))
+    words = texts.select("*", F.explode_outer("words").alias("word"))  # explode would first cut each text once more, to leave out empty ones
     fits = word_fits(words.select("word").distinct(), terms.select("term").distinct())
-    found = words.join(fits, "word").join(terms, "term").groupBy("post_id", "nth", "phrase_id", "n_terms", "term").agg(F.min("errors").alias("errors"))
-    found = found.groupBy("post_id", "nth", "phrase_id", "n_terms").agg(F.count("*").alias("n"), F.sum("errors").alias("errors")).where("n = n_terms")
-    return found.groupBy("post_id", "phrase_id").agg(F.min("errors").cast("int").alias("errors"))
+    fits = saved(fits, run_dir(posts.sparkSession, "word_fits"))
+    met = words.join(fits, "word").join(terms, "term").withColumn("absent", F.array_except("others", "words"))
+    equal = F.size("others") - F.size("absent")
+    misspelt = F.size(F.filter("absent", lambda t: F.exists("words", lambda w: _misspelt(w, t))))
+    found = met.where(1 + equal + misspelt == F.col("n_terms")).withColumn("errors", F.col("errors") + F.col("n_terms") - 1 - equal)
+    return found.groupBy("post_id", "phrase_id").agg(F.min("errors").alias("errors"))

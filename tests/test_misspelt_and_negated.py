@@ -41,6 +41,28 @@ def test_posts_meet_misspelt_phrases(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 1, 1), (4, 2, 0), (4, 5, 1), (6, 1, 1), (7, 5, 0)]
 
 
+def test_repeated_phrases_and_missing_ids(spark):
+    phrases = [
+        (1, "alpha beta"), (1, "gamma delta"), (1, "gamma delta"), (1, "solo"), (2, "alpha of beta"), (2, "alpha of beta"), (3, None), (None, "omega"), (None, "sigma"),
+    ]
+    posts = [
+        (1, "alpha beta"), (2, "alhpa gamma"), (3, "alpha beta gamma"), (4, "alpha bet gamm delta solo"), (5, "of beta alphas"), (None, "omega"), (None, "omegas"),
+        (None, "sigma omega"), (6, "alph alpha bet"), (6, None), (7, "of"), (8, "gamma gamma delt delta"),
+    ]
+    table = spark.createDataFrame(phrases, "phrase_id int, phrase string").withColumn("active", F.lit(True))
+    got = fuzzy_matches(spark.createDataFrame(posts, "id long, text string"), table)
+    want = {(1, 1, 0), (2, 1, 1), (4, 1, 0), (5, 1, 1), (5, 2, 1), (8, 1, 0), (None, None, 0)}
+    assert {tuple(r) for r in got.collect()} == want and got.count() == len(want)
+
+
+def test_words_of_texts_are_not_shuffled(spark):
+    posts = spark.range(100).select("id", F.concat(F.lit("machine learnin "), "id").alias("text"))
+    phrases = spark.createDataFrame([(1, "machine learning", True)], "phrase_id int, phrase string, active boolean")
+    plan = fuzzy_matches(posts, phrases)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "post_id" in line]
+    assert len(shuffles) == 1 and "SortMergeJoin" not in plan
+
+
 WORDS = {"good": 1, "great": 2, "bad": -1, "awful": -2, "dull": 0}
 
 
