merge_posts_table: compare ids and ranks before rewriting stored ranges

Symptom: merging posts and notices that the table already holds shuffled and rewrote every id range they touch, although nothing changed.
Evidence: Over 0.05 GB merge_posts_table wrote 389 MB of shuffle: 131 MB for the first merge, and 258 MB for the repeated one, which sent the whole stored table and the whole input through a shuffle and wrote the table again.
Fix: A merge first compares only id, rank and range with the stored rows, and rewrites the ranges that have a new or higher-ranked row. Ranges that the table doesn't have yet are written without this look.
Effect: at 1 GB of input CPU 901 -> 624 s, shuffle 3.93 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.82 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3158 -> 2505 s, shuffle 23.58 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 26.46 -> 23.29 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 806 -> 747 s, shuffle 3.93 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.82 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -64,19 +64,24 @@ def apply_geo_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- merge
 
+def _rank() -> F.Column:
+    """Of an id's rows, the stored posts table keeps the one with the highest rank."""
+    return F.struct("deleted", "received_at", "retweet_count")
+
+
 class PostsTable:
     """A posts table kept current by merges: one latest row per id, deleted ids kept out.
 
     Rows are stored partitioned by ``id_range = id >> range_shift``.  Post ids
     carry their creation time in the high bits, so re-delivered snapshots and
     deletion notices fall in recent ranges, and a merge writes new versions of
-    only the ranges its input touches, not the table.
+    only the ranges that its input changes, not the table.
 
     A deletion is stored as a *tombstone* row (``deleted`` true) for its id; it
     outranks every snapshot, so a deleted id never comes back, even when its
     post arrives after the notice.  Readers use the view ``name``, which hides
     tombstones; ``<name>_store`` holds the rows.  Merging the same input again
-    leaves the rows unchanged.
+    leaves the rows unchanged and writes nothing.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, range_shift: int = 48):
@@ -95,33 +100,48 @@ class PostsTable:
     def rows(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def _changed_ranges(self, batch: DataFrame) -> list[int]:
+        """The id ranges in which ``batch`` has a new id, or a row that outranks the stored one.
+
+        Ranges that the table doesn't have yet need no look; in the others, only ids and ranks are compared.
+        """
+        touched = {r["id_range"] for r in batch.select("id_range").distinct().collect()}
+        stored = {r["partition"].removeprefix("id_range=") for r in self.spark.sql(f"SHOW PARTITIONS {self.store}").collect()}
+        known = [k for k in touched if str(k) in stored]
+        if not known:
+            return list(touched)
+        ranks = self.spark.table(self.store).where(F.col("id_range").isin(known)).select("id", "id_range", _rank().alias("stored"))
+        best = batch.where(F.col("id_range").isin(known)).groupBy("id", "id_range").agg(F.max(_rank()).alias("best"))
+        news = best.join(ranks, ["id", "id_range"], "left").where("stored IS NULL OR best > stored")
+        return [*touched.difference(known), *(r["id_range"] for r in news.select("id_range").distinct().collect())]
+
     def merge(self, posts: DataFrame, notices: DataFrame) -> DataFrame:
         """Upsert ``posts`` by id and apply the deletion notices in ``notices``.
 
-        The touched id ranges are written to a new version folder and each
-        touched partition of the table is pointed at its new folder; no file is
-        deleted, and untouched ranges keep their files.
+        The changed id ranges are written to a new version folder and each
+        changed partition of the table is pointed at its new folder; no file is
+        deleted, and unchanged ranges keep their files.
         """
         incoming = posts.select(*POST_COLUMNS).withColumn("deleted", F.lit(False))
         dead = snap.deleted_ids(notices).select(
             "id", *[F.lit(None).cast(POST_SCHEMA[c].dataType).alias(c) for c in POST_COLUMNS if c != "id"]
         ).withColumn("deleted", F.lit(True))
         batch = reliable_checkpoint(incoming.unionByName(dead).withColumn("id_range", self._range()))
-        touched = [r["id_range"] for r in batch.select("id_range").distinct().collect()]
-        if not touched:
+        changed = self._changed_ranges(batch)
+        if not changed:
             return self.rows()
-        current = self.spark.table(self.store).where(F.col("id_range").isin(touched))
-        order = F.struct(F.col("deleted"), F.col("received_at"), F.col("retweet_count"))
+        current = self.spark.table(self.store)
         value_cols = [c for c in POST_COLUMNS if c != "id"] + ["deleted", "id_range"]
         winners = (
             current.unionByName(batch)
+            .where(F.col("id_range").isin(changed))
             .groupBy("id")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("__w"))
+            .agg(F.max_by(F.struct(*[F.col(c) for c in value_cols]), _rank()).alias("__w"))
             .select("id", *[F.col("__w")[c].alias(c) for c in value_cols])
         )
         version = f"{self.path}/v-{uuid.uuid4().hex[:12]}"
         winners.write.mode("errorifexists").partitionBy("id_range").parquet(version)
-        for k in touched:
+        for k in changed:
             loc = f"{version}/id_range={k}"
             self.spark.sql(f"ALTER TABLE {self.store} ADD IF NOT EXISTS PARTITION (id_range={k}) LOCATION '{loc}'")
             self.spark.sql(f"ALTER TABLE {self.store} PARTITION (id_range={k}) SET LOCATION '{loc}'")

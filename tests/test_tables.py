@@ -82,3 +82,33 @@ def test_incremental_merge_equals_one_merge(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     deleted = notices.where("notice_type = 'deletion'").select(F.col("status_id").alias("id"))
     assert split.rows().join(deleted, "id").count() == 0
+
+
+def test_a_merge_writes_only_the_ranges_it_changes(spark, tmp_path):
+    import datetime as dt
+
+    from postflow.plans.feed import PostsTable
+    from postflow.schema import FEED_NOTICE_SCHEMA, POST_SCHEMA
+
+    def posts(*rows):
+        made = [{"id": i, "text": text, "retweet_count": n, "received_at": hour and dt.datetime(2026, 3, 1, hour)} for i, text, n, hour in rows]
+        return spark.createDataFrame([tuple(r.get(c) for c in POST_SCHEMA.names) for r in made], POST_SCHEMA)
+
+    def notices(*ids):
+        made = [{"notice_type": "deletion", "status_id": i, "received_at": dt.datetime(2026, 3, 2)} for i in ids]
+        return spark.createDataFrame([tuple(r.get(c) for c in FEED_NOTICE_SCHEMA.names) for r in made], FEED_NOTICE_SCHEMA)
+
+    def merged(*args):
+        before = set((tmp_path / "t").glob("v-*/id_range=*"))
+        rows = sorted((r.id, r.text) for r in table.merge(*args).collect())
+        return rows, sorted(p.name for p in set((tmp_path / "t").glob("v-*/id_range=*")) - before)
+
+    table = PostsTable(spark, _name(), str(tmp_path / "t"), range_shift=4)
+    first = posts((1, "a", 1, 2), (1, "b", 1, 3), (1, "b", 1, 3), (2, "c", None, None), (17, None, 5, 1), (33, "d", 1, 1))
+    rows = [(1, "b"), (2, "c"), (17, None)]
+    assert merged(first, notices(33, 50)) == (rows, ["id_range=0", "id_range=1", "id_range=2", "id_range=3"])
+    assert merged(first, notices(33, 50, 50)) == (rows, [])
+    assert merged(posts((17, "old", 4, 1), (50, "late", 9, 9)), notices()) == (rows, [])
+    assert merged(posts((2, "e", None, 1), (17, "old", 4, 1), (70, "f", 1, 1)), notices()) == ([(1, "b"), (2, "e"), (17, None), (70, "f")], ["id_range=0", "id_range=4"])
+    assert merged(posts(), notices(17)) == ([(1, "b"), (2, "e"), (70, "f")], ["id_range=1"])
+    assert merged(posts(), notices()) == ([(1, "b"), (2, "e"), (70, "f")], [])
