@@ -64,12 +64,14 @@ def topic_phrases(phrases: DataFrame) -> dict[str, list[str]]:
 def with_topics(posts: DataFrame, topics: Mapping[str, list[str]]) -> DataFrame:
     """Posts about any topic, with the new column ``topics``: those of which the text has all tokens of a phrase."""
 
-    def found(words):
-        return F.array_compact(F.array(F.lit(None).cast("string"), *(F.when(matches_phrases(words, phrases), F.lit(topic)) for topic, phrases in topics.items())))
+    none = F.lit(None).cast("string")
 
-    # The generator binds the tokens once for all phrases.
+    def found(words):  # drops nulls by array_except: with array_compact, Spark would not compile the tests of the phrases
+        return F.array_except(F.array(none, *(F.when(matches_phrases(words, phrases), F.lit(topic)) for topic, phrases in topics.items())), F.array(none))
+
+    # The generators bind the tokens once for all phrases, and the topics once for the filter and the result.
     rows = posts.select("*", F.explode(F.array(F.coalesce(tokens("text"), F.array().cast("array<string>")))).alias("__words"))
-    return rows.withColumn("topics", found(F.col("__words"))).drop("__words").where(F.size("topics") > 0)
+    return rows.select("*", F.explode(F.array(found(F.col("__words")))).alias("topics")).drop("__words").where(F.size("topics") > 0)
 
 
 def topic_path(path: str, topic: str) -> str:

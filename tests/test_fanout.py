@@ -46,6 +46,19 @@ def test_a_crash_between_two_tables_loses_and_repeats_nothing(spark, tmp_path):
     assert passes.value >= 3
 
 
+def test_each_text_is_matched_once_for_all_topics(spark):
+    topics = {"money": ["bitcoin", "Crypto coin"], "ai": ["robots", "AI"], "none": ["!!"]}
+    texts = ["AI buys bitcoin", "coin of CRYPTO", "crypto", "robots, robots and AI", None, "", "bitcoin"]
+    posts = spark.createDataFrame([*enumerate(texts), (6, "bitcoin"), (None, "ai")], "id long, text string")
+    rows = fanout.with_topics(posts, topics)
+    assert rows.columns == ["id", "text", "topics"]
+    got = sorted(((r.id, r.topics) for r in rows.collect()), key=str)
+    assert got == [(0, ["money", "ai"]), (1, ["money"]), (3, ["ai"]), (6, ["money"]), (6, ["money"]), (None, ["ai"])]
+    assert fanout.with_topics(posts, {}).count() == 0
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("bitcoin)") == 1
+
+
 def test_figures_of_a_batch_survive_a_stop_after_its_rows(spark, tmp_path):
     rows, report = str(tmp_path / "rows"), str(tmp_path / "report")
     sound = "Sun Mar 01 00:00:00 UTC 2026, 7, 5, Paris, 10, true, Mon Jan 05 10:00:00 UTC 2015, null, Neutral, 0, 25, 36, 0, 115, ai|, 7, Ann, 4, hello"
